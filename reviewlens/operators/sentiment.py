@@ -43,13 +43,15 @@ def with_sentiment(df: DataFrame, lexicon: DataFrame, text: str = "text", max_in
         def count_in(words: list[str]):
             if not words:
                 return F.lit(0)
-            return F.size(F.filter(toks, lambda t: t.isin(*words)))
+            return F.size(F.filter(F.col("_tok"), lambda t: t.isin(*words)))
 
-        scored = df.withColumn("_tok", toks).select(
-            "*",
-        ).withColumn("n_tokens", F.size("_tok")).withColumn(
-            "n_positive", count_in(pos)
-        ).withColumn("n_negative", count_in(neg)).drop("_tok")
+        scored = (
+            df.withColumn("_tok", toks)
+            .withColumn("n_tokens", F.size("_tok"))
+            .withColumn("n_positive", count_in(pos))
+            .withColumn("n_negative", count_in(neg))
+            .drop("_tok")
+        )
     else:
         if key is None:
             raise ValueError("a unique key column is needed to score against a large lexicon")

@@ -92,13 +92,13 @@ ratings AS (
 )"""
 
 
-def scored(source: str) -> str:
-    """CTE `scored`: rows of `source` (needing review_id, text) with token and lexicon counts.
+def scored(source: str, key: str = "review_id") -> str:
+    """CTE `scored`: rows of `source` (needing `key` and text) with token and lexicon counts.
 
-    `source` must be unique on review_id. The CTE `lexicon` must be defined.
+    `source` must be unique on `key`. The CTE `lexicon` must be defined.
     """
     return f"""review_tokens AS (
-    SELECT review_id, unnest({tokens('text')}) AS token FROM {source}
+    SELECT {key} AS review_id, unnest({tokens('text')}) AS token FROM {source}
 ),
 token_hits AS (
     SELECT t.review_id,
@@ -114,5 +114,5 @@ scored AS (
            CASE WHEN len({tokens('s.text')}) > 0
                 THEN (coalesce(h.n_positive, 0) - coalesce(h.n_negative, 0)) / len({tokens('s.text')}) END
                AS sentiment
-    FROM {source} s LEFT JOIN token_hits h ON s.review_id = h.review_id
+    FROM {source} s LEFT JOIN token_hits h ON s.{key} = h.review_id
 )"""
