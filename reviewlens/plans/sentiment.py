@@ -24,18 +24,24 @@ def review_sentiment_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored_current(spark, base_dir).select("review_id", "n_tokens", "n_positive", "n_negative", "sentiment")
 
 
-def monthly_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean sentiment and mean stars per month name over every typed review row, all years pooled."""
-    loaded = inputs.loaded_reviews(spark, base_dir).select(
-        F.monotonically_increasing_id().alias("_rid"), "stars", "review_date", "text"
+def monthly_sentiment_from(loaded: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Mean sentiment and mean stars per month name of typed review rows, all years pooled."""
+    rows = with_sentiment(
+        loaded.select(F.monotonically_increasing_id().alias("_rid"), "stars", "review_date", "text"),
+        lexicon,
+        key="_rid",
     )
-    rows = with_sentiment(loaded, inputs.lexicon(spark, base_dir), key="_rid")
     return (
         rows.groupBy(month_name("review_date").alias("month"))
         .agg(F.avg("sentiment").alias("avg_sentiment"), F.avg("stars").alias("avg_stars"))
     )
 
 
+def monthly_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean sentiment and mean stars per month name over every typed review row, all years pooled."""
+    return monthly_sentiment_from(inputs.loaded_reviews(spark, base_dir), inputs.lexicon(spark, base_dir))
+
+
 def monthly_sentiment_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reviews, mean sentiment and mean stars per calendar year and month."""
     rows = scored_current(spark, base_dir).where(F.col("review_date").isNotNull())

@@ -126,3 +126,7 @@ ranked AS (
     FROM scored
 )
 SELECT user_id, CAST(rank AS INTEGER) AS rank, business_id, score, n_neighbors FROM ranked WHERE rank <= 10"""
+
+BASKET_TEXT_EXPORT_SQL = f"""WITH {RATINGS}
+SELECT user_id || chr(9) || string_agg(business_id || ',' || CAST(stars AS VARCHAR), ' ' ORDER BY business_id) AS line
+FROM ratings GROUP BY user_id"""
