@@ -2,20 +2,20 @@
 
 Rating prediction uses a regularized baseline (global mean plus user and
 business offsets, fitted by alternating grouped aggregates) refined by
-MLlib's ALS on the residuals. Text polarity uses MLlib's hashed term
-frequencies, IDF and logistic regression over the review tokens.
+MLlib's ALS on the residuals. Text polarity uses MLlib's logistic
+regression over opinion-word rates computed from the review text.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.columns import tokens
+from reviewlens.operators.sentiment import with_sentiment
 
 
 def md5_prefix_in(c: Column, prefixes: str) -> Column:
@@ -53,19 +53,41 @@ def predict_ratings(train: DataFrame, test: DataFrame, user: str = "user_id", it
     return scored.select(user, item, F.col(r).alias("actual"), pred.alias("predicted"))
 
 
-def polarity_pipeline(num_features: int = 1 << 18, reg: float = 0.01) -> Pipeline:
-    """Hashed token counts -> IDF -> logistic regression on `tokens`, label `label`."""
+OPINION_FEATURES = ("positive_rate", "negative_rate", "n_positive", "n_negative")
+
+
+def opinion_features(scored: DataFrame) -> DataFrame:
+    """Text features from lexicon-scored rows: opinion-word rates and counts."""
+    n = F.greatest(F.col("n_tokens"), F.lit(1))
+    return scored.withColumns({
+        "positive_rate": F.col("n_positive") / n,
+        "negative_rate": F.col("n_negative") / n,
+        "n_positive": F.col("n_positive").cast("double"),
+        "n_negative": F.col("n_negative").cast("double"),
+    })
+
+
+def polarity_pipeline(reg: float = 0.0) -> Pipeline:
+    """Opinion-word features -> logistic regression, label column `label`."""
     return Pipeline(stages=[
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        VectorAssembler(inputCols=list(OPINION_FEATURES), outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100),
     ])
 
 
-def classify_polarity(train: DataFrame, test: DataFrame, text: str = "text") -> DataFrame:
-    """Fit the text pipeline on `train` (label column `label`) and label `test`."""
-    model = polarity_pipeline().fit(train.withColumn("tokens", tokens(text)))
-    out = model.transform(test.withColumn("tokens", tokens(text)))
+def classify_polarity(train: DataFrame, test: DataFrame, lexicon: DataFrame, text: str = "text",
+                      key: str = "review_id") -> DataFrame:
+    """Fit on `train` (label column `label`) and label `test`, both seen only through `text`.
+
+    Each text is scored against the opinion lexicon (counts of positive and
+    negative words among its tokens); the classifier learns how those counts
+    separate the labels.
+    """
+    def featurize(df: DataFrame) -> DataFrame:
+        return opinion_features(with_sentiment(df, lexicon, text=text, key=key))
+
+    model = polarity_pipeline().fit(featurize(train))
+    out = model.transform(featurize(test))
     return out.select(
         "*",
         F.col("prediction").cast("int").alias("predicted"),

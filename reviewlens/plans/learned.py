@@ -24,14 +24,18 @@ def learned_rating_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def review_polarity_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Text-only positive/negative labels for held-out current reviews (md5 of review_id starts 0 or 1)."""
+    """Text-only positive/negative labels for held-out current reviews (md5 of review_id starts 0 or 1).
+
+    Labels: 1 for stars >= 4, 0 for stars <= 2; the model sees only the text,
+    through its opinion-word counts.
+    """
     cur = inputs.current(spark, base_dir)
     labeled = cur.where((F.col("stars") >= 4) | (F.col("stars") <= 2)).select(
         "review_id", "text", (F.col("stars") >= 4).cast("int").alias("label")
     )
     held = md5_prefix_in(F.col("review_id"), "01")
-    train = labeled.where(~held).select(F.col("label").cast("double").alias("label"), "text")
+    train = labeled.where(~held).select("review_id", F.col("label").cast("double").alias("label"), "text")
     test = labeled.where(held)
-    out = classify_polarity(train, test.drop("label").join(test.select("review_id", "label"), "review_id"))
+    out = classify_polarity(train, test, inputs.lexicon(spark, base_dir))
     return out.select("review_id", F.col("label").cast("int").alias("label"), "predicted",
                       F.col("p1").alias("probability"))
