@@ -21,7 +21,7 @@ from reviewlens.functions.columns import parse_mdy_date
 from reviewlens.plans import inputs
 from reviewlens.plans.loading import FEED_FIELDS
 from reviewlens.plans.sql_common import mdy_date
-from reviewlens.sources import feed
+from reviewlens.sources import feed, fs
 
 IDENTITY = ("user_id", "business_id", "tip_date", "text")
 STORE_COLUMNS = (*IDENTITY, "likes", "n_copies")
@@ -59,24 +59,11 @@ def tip_store_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _versions(spark: SparkSession, store_path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(store_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_COMMITTED")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
-def _mark_committed(spark: SparkSession, folder: str) -> None:
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(folder, "_COMMITTED")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(marker, True).close()
+    """Committed version numbers of the store, oldest first."""
+    return sorted(
+        int(v) for v in fs.partition_values(spark, store_path, "version")
+        if fs.exists(spark, f"{store_path}/version={v}/_COMMITTED")
+    )
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
@@ -112,7 +99,7 @@ def merge_delivery(spark: SparkSession, store_path: str, delivery: str, rows: Da
     spark.createDataFrame([(d,) for d in sorted(done | {delivery})], "delivery string").coalesce(1).write.mode(
         "overwrite"
     ).parquet(f"{target}/deliveries")
-    _mark_committed(spark, target)
+    fs.touch(spark, f"{target}/_COMMITTED")
     return True
 
 
