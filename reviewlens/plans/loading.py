@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens.operators import cleaning
 from reviewlens.plans import inputs
 from reviewlens.plans.sql_common import CLEAN_BUSINESSES, CLEAN_WORDS, CURRENT_REVIEWS, LEXICON, LOADED_REVIEWS, mdy_date
+from reviewlens.plans.sql_common import stars_value, valid_id
 from reviewlens.sources import feed
 
 
@@ -20,6 +21,11 @@ def unusable_star_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.unusable_star_reviews(inputs.table(spark, base_dir, "reviews"))
 
 
+def quarantined_businesses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw business rows left out by load_businesses, with the reason (invalid_id or ambiguous_id)."""
+    return cleaning.ambiguous_businesses(inputs.table(spark, base_dir, "businesses"))
+
+
 def load_businesses(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per unambiguous valid business id, plus the normalized city."""
     return inputs.clean_businesses(spark, base_dir)
@@ -68,6 +74,16 @@ CURRENT_REVIEWS_SQL = f"WITH {CURRENT_REVIEWS} SELECT * FROM current_reviews"
 
 LOAD_BUSINESSES_SQL = f"WITH {CLEAN_BUSINESSES} SELECT * FROM clean_businesses"
 
+UNUSABLE_STAR_REVIEWS_SQL = f"""SELECT * FROM reviews WHERE {stars_value('stars')} IS NULL"""
+
+QUARANTINED_BUSINESSES_SQL = f"""WITH business_distinct AS (
+    SELECT DISTINCT * FROM businesses WHERE {valid_id('business_id')}
+)
+SELECT *, 'invalid_id' AS reason FROM businesses WHERE NOT {valid_id('business_id')}
+UNION ALL
+SELECT *, 'ambiguous_id' AS reason FROM business_distinct
+WHERE business_id IN (SELECT business_id FROM business_distinct GROUP BY business_id HAVING count(*) > 1)"""
+
 LOAD_LEXICON_SQL = f"WITH {LEXICON} SELECT word, polarity FROM lexicon"
 
 LEXICON_CONFLICTS_SQL = f"""WITH {CLEAN_WORDS},

@@ -13,6 +13,8 @@ CASES = [
     (loading.load_tip_lines, loading.LOAD_TIP_LINES_SQL),
     (loading.rejected_tip_lines, loading.REJECTED_TIP_LINES_SQL),
     (loading.feed_file_summary, loading.FEED_FILE_SUMMARY_SQL),
+    (loading.unusable_star_reviews, loading.UNUSABLE_STAR_REVIEWS_SQL),
+    (loading.quarantined_businesses, loading.QUARANTINED_BUSINESSES_SQL),
 ]
 
 
@@ -30,3 +32,9 @@ def test_every_line_loaded_or_rejected(spark):
     bad = loading.rejected_tip_lines(spark, base).select("line_id")
     assert ok.count() + bad.count() == lines.count()
     assert ok.join(bad, "line_id").count() == 0
+
+
+def test_reviews_split_into_loaded_and_set_aside(spark):
+    base = data_dir("odd")
+    raw = spark.read.parquet(f"{base}/reviews.parquet").count()
+    assert loading.load_reviews(spark, base).count() + loading.unusable_star_reviews(spark, base).count() == raw
