@@ -1,7 +1,7 @@
 """Batch jobs: read the exports from an input folder, write stages and results to an output folder.
 
-Run one with `spark-submit -m reviewlens.jobs <job> --input DIR --output DIR`
-(or `python -m reviewlens.jobs ...`). Every output is written in overwrite
+Run one with `python -m reviewlens.jobs <job> --input DIR --output DIR`, or pass
+`reviewlens/jobs.py` with the same arguments to `spark-submit` (the package on `--py-files`). Every output is written in overwrite
 mode, so a rerun after a failure replaces earlier output instead of adding to it.
 """
 
@@ -89,6 +89,13 @@ def sample_lines_job(spark: SparkSession, input_dir: str, output_dir: str, fract
     write_lines(bernoulli_sample(lines, fraction), f"{output_dir}/sample")
 
 
+def tip_store_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Merge the tips table and the raw export into the de-duplicated tip store at `<output>/tip_store`."""
+    from reviewlens.plans.stores import tip_store_job as merge
+
+    merge(spark, input_dir, f"{output_dir}/tip_store")
+
+
 JOBS: dict[str, Callable[..., None]] = {
     "top_cities": top_cities_job,
     "top_city_first_words": lambda s, i, o: top_cities_job(s, i, o, first_words=True),
@@ -98,6 +105,7 @@ JOBS: dict[str, Callable[..., None]] = {
     "tips_archive": tips_archive_job,
     "reviews_archive": reviews_archive_job,
     "sample_lines": sample_lines_job,
+    "tip_store": tip_store_job,
 }
 
 

@@ -1,8 +1,8 @@
 """Learned models trained and applied as Spark jobs.
 
 Rating prediction uses a regularized baseline (global mean plus user and
-business offsets, fitted by alternating grouped aggregates) refined by
-MLlib's ALS on the residuals. Text polarity uses MLlib's logistic
+business offsets, fitted by alternating grouped aggregates). Text
+polarity uses MLlib's logistic
 regression over opinion-word rates computed from the review text.
 """
 
