@@ -74,13 +74,13 @@ def user_activity_job(spark: SparkSession, input_dir: str, output_dir: str) -> N
 
 def tips_archive_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Accepted raw tip lines in a year-partitioned Parquet archive, replaced as a whole on rerun."""
-    write_by_year(archives.tips_by_year_archive(spark, input_dir), f"{output_dir}/tips_by_year")
+    write_by_year(archives.tips_by_year_archive(spark, input_dir), f"{output_dir}/tips_by_year", ["line_id"])
 
 
 def reviews_archive_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Typed reviews in a year-partitioned Parquet archive; a rerun replaces the years it writes."""
     write_by_year(archives.reviews_by_year_archive(spark, input_dir), f"{output_dir}/reviews_by_year",
-                  replace="partitions")
+                  ["review_id", "ingested_at"], replace="partitions")
 
 
 def sample_lines_job(spark: SparkSession, input_dir: str, output_dir: str, fraction: float = 0.8) -> None:

@@ -18,24 +18,31 @@ from reviewlens.plans.sentiment import token_counts
 from reviewlens.plans.sql_common import CLEAN_BUSINESSES, CURRENT_REVIEWS, valid_id
 from reviewlens.plans.sql_common import tokens as sql_tokens
 
-# Relative standard deviation asked of the distinct-count sketch (2^14 registers).
-DISTINCT_RSD = 0.01
+# HyperLogLog sketches with 2^14 buckets: relative standard error about 0.8%.
+HLL_LG_K = 14
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_reviewers_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct valid reviewers of each normalized city's businesses."""
+    """Estimated distinct valid reviewers of each normalized city's businesses.
+
+    One HyperLogLog sketch of user ids is built per business (partial sketches
+    per task, so the hot business ships one sketch per task, not its rows);
+    the sketches of a city's businesses are then unioned and estimated. Only
+    the small per-business sketches meet the business table.
+    """
     cities = inputs.clean_businesses(spark, base_dir).where(F.col("city_norm").isNotNull()).select(
         "business_id", F.col("city_norm").alias("city")
     )
-    reviews = inputs.current(spark, base_dir).select(
-        "business_id", F.when(is_valid_id("user_id"), F.col("user_id")).alias("user_id")
+    users = F.when(is_valid_id("user_id"), F.col("user_id"))
+    per_business = inputs.current(spark, base_dir).groupBy("business_id").agg(
+        F.hll_sketch_agg(users, HLL_LG_K).alias("_sketch")
     )
     return (
-        reviews.join(cities, "business_id", "inner")
+        per_business.join(cities, "business_id", "inner")
         .groupBy("city")
-        .agg(F.approx_count_distinct("user_id", DISTINCT_RSD).cast("long").alias("approx_users"))
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("long").alias("approx_users"))
     )
 
 

@@ -2,8 +2,7 @@
 
 `write.partitionBy("year")` gives one folder per year plus the default
 partition for an unknown (NULL) year, so a later read filtered on one year
-prunes to that folder. Rows are first clustered by year so each task writes
-few files.
+prunes to that folder.
 """
 
 from __future__ import annotations
@@ -12,15 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_by_year(df: DataFrame, path: str, fmt: str = "parquet", replace: str = "all") -> None:
+def write_by_year(df: DataFrame, path: str, spread: list[str], fmt: str = "parquet", replace: str = "all",
+                  partitions: int | None = None) -> None:
     """Write `df` partitioned by its `year` column.
 
-    replace="all" replaces the whole archive (a rerun after a stop leaves no
-    stale output); replace="partitions" replaces only the years being written.
+    Rows are range-partitioned on (year, *spread): tasks get balanced slices
+    however uneven the years are, and each task holds one or a few adjacent
+    years, so it writes few files. replace="all" replaces the whole archive (a
+    rerun after a stop leaves no stale output); replace="partitions" replaces
+    only the years being written.
     """
     mode = "static" if replace == "all" else "dynamic"
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
     (
-        df.repartition("year")
+        df.repartitionByRange(n, "year", *spread)
         .sortWithinPartitions("year")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)

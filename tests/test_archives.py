@@ -48,8 +48,8 @@ def test_year_archive_round_trip_and_pruning(spark, tmp_out):
     base = data_dir("odd")
     rows = archives.tips_by_year_archive(spark, base)
     path = f"{tmp_out}/tips_archive"
-    write_by_year(rows, path)
-    write_by_year(rows, path)  # a rerun replaces, never adds
+    write_by_year(rows, path, ["line_id"])
+    write_by_year(rows, path, ["line_id"])  # a rerun replaces, never adds
     back = spark.read.parquet(path)
     assert back.count() == rows.count()
     assert back.select("line_id", "year", "line").exceptAll(rows).count() == 0
