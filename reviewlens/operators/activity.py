@@ -35,16 +35,20 @@ def trailing_window_stats(df: DataFrame, key: str, date_col: str, value: str, da
 
 
 def cohort_retention(activity: DataFrame, user: str, date_col: str) -> DataFrame:
-    """Users grouped by the year of their first activity, active counts per later year."""
-    years = activity.select(user, F.year(date_col).cast("int").alias("active_year")).distinct()
-    cohorts = years.groupBy(user).agg(F.min("active_year").alias("cohort_year"))
-    sizes = cohorts.groupBy("cohort_year").agg(F.count(F.lit(1)).cast("long").alias("cohort_size"))
-    active = (
-        years.join(cohorts, user, "inner")
-        .groupBy("cohort_year", "active_year")
-        .agg(F.count(F.lit(1)).cast("long").alias("n_active"))
+    """Users grouped by the year of their first activity, active counts per later year.
+
+    Each user's distinct active years are collected once (at most one entry per
+    calendar year, combined map-side, so a very active user stays small); the
+    cohort is the smallest of them. A cohort's size is its number of users
+    active in the cohort year itself.
+    """
+    years = activity.groupBy(user).agg(F.array_distinct(F.collect_set(F.year(date_col).cast("int"))).alias("_y"))
+    per_user = years.select(F.array_min("_y").alias("cohort_year"), F.explode("_y").alias("active_year"))
+    counts = per_user.groupBy("cohort_year", "active_year").agg(F.count(F.lit(1)).cast("long").alias("n_active"))
+    size = F.max(F.when(F.col("active_year") == F.col("cohort_year"), F.col("n_active"))).over(
+        Window.partitionBy("cohort_year")
     )
-    return active.join(sizes, "cohort_year", "inner").select(
-        "cohort_year", "active_year", "cohort_size", "n_active",
-        (F.col("n_active") / F.col("cohort_size")).alias("retention"),
+    return counts.select(
+        "cohort_year", "active_year", size.alias("cohort_size"), "n_active",
+        (F.col("n_active") / size).alias("retention"),
     )

@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.session import checkpoint_root
+
 
 def signatures(members: DataFrame, item: str, member: str, n_hashes: int) -> DataFrame:
     """(item, n_members, sig: array<bigint>) with sig[i] = min over members of hash_i(member)."""
@@ -76,18 +78,21 @@ def similar_sets(members: DataFrame, item: str = "business_id", member: str = "u
     signature values is at least `threshold - estimate_margin` (over three
     standard deviations below the threshold with 144 hashes).
     """
-    members = members.select(item, member)
-    sigs = signatures(members, item, member, bands * rows)
+    checkpoint_root(members.sparkSession)
+    # Members feed the signatures and both sides of the exact check, and the
+    # signatures feed the banding and the estimate filter: each is computed once.
+    members = members.select(item, member).checkpoint()
+    sigs = signatures(members, item, member, bands * rows).checkpoint()
     cands = candidate_pairs(sigs, item, bands, rows, threshold, estimate_margin)
     ma = members.select(F.col(item).alias("item_a"), F.col(member).alias("_m"))
     mb = members.select(F.col(item).alias("item_b"), F.col(member).alias("_m"))
     inter = (
         cands.join(ma, "item_a")
         .join(mb, ["item_b", "_m"], "left_semi")
-        .groupBy("item_a", "item_b")
+        .groupBy("item_a", "item_b", "n_a", "n_b")
         .agg(F.count(F.lit(1)).alias("_inter"))
     )
-    scored = cands.join(inter, ["item_a", "item_b"]).select(
+    scored = inter.select(
         "item_a", "item_b",
         (F.col("_inter") / (F.col("n_a") + F.col("n_b") - F.col("_inter"))).alias("jaccard"),
     )

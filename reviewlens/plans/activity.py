@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import is_valid_id, parse_mdy_date
@@ -108,10 +108,9 @@ def star_distribution_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = per_business.join(cities, "business_id", "inner").groupBy("city", "stars").agg(
         F.sum("_n").cast("long").alias("n_reviews")
     )
-    totals = counts.groupBy("city").agg(F.sum("n_reviews").alias("_total"))
-    return counts.join(totals, "city", "inner").select(
-        "city", "stars", "n_reviews", (F.col("n_reviews") / F.col("_total")).alias("share")
-    )
+    # A city has one row per star value, so its window partition is a handful of rows.
+    total = F.sum("n_reviews").over(Window.partitionBy("city"))
+    return counts.select("city", "stars", "n_reviews", (F.col("n_reviews") / total).alias("share"))
 
 
 def listed_vs_observed_rating(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewlens.operators import similarity as sim
 from reviewlens.operators.relational import top_k, top_k_per_group
 from reviewlens.plans import inputs
+from reviewlens.session import checkpoint_root
 from reviewlens.plans.sql_common import CLEAN_BUSINESSES, RATINGS
 from reviewlens.sources.text import basket_entries, basket_lines
 
@@ -67,8 +68,14 @@ def similar_businesses_same_city(spark: SparkSession, base_dir: str, k: int = 5)
 
 
 def user_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    """Ten best unrated businesses per user, predicted from similar businesses the user rated."""
-    return sim.recommend(inputs.user_ratings(spark, base_dir), supported_business_pairs(spark, base_dir), k)
+    """Ten best unrated businesses per user, predicted from similar businesses the user rated.
+
+    The ratings feed both the pair scores and the predictions, so they are
+    computed once and checkpointed.
+    """
+    checkpoint_root(spark)
+    rated = inputs.user_ratings(spark, base_dir).checkpoint()
+    return sim.recommend(rated, sim.pair_cosine(rated, min_support=10), k)
 
 
 RATING_BASKETS_SQL = f"""WITH {RATINGS}
