@@ -1,6 +1,7 @@
 """Column expressions shared by every loader and analysis."""
 
 from reviewlens.functions.columns import (
+    DEFAULT_INVALID,
     INVALID_ID,
     first_word,
     is_valid_id,
@@ -8,12 +9,15 @@ from reviewlens.functions.columns import (
     n_tokens,
     norm_city,
     parse_int,
+    parse_date,
     parse_mdy_date,
+    parse_mdy_date_lenient,
     parse_stars,
     tokens,
 )
 
 __all__ = [
+    "DEFAULT_INVALID",
     "INVALID_ID",
     "first_word",
     "is_valid_id",
@@ -21,7 +25,9 @@ __all__ = [
     "n_tokens",
     "norm_city",
     "parse_int",
+    "parse_date",
     "parse_mdy_date",
+    "parse_mdy_date_lenient",
     "parse_stars",
     "tokens",
 ]

@@ -25,12 +25,20 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_valid_id(c: str | Column, invalid: tuple[str, ...] = (INVALID_ID,)) -> Column:
-    """True when an id is usable as a key: not NULL, not blank, not a known error value."""
+# Id values that are not usable as keys: "" stands for empty or blank ids.
+DEFAULT_INVALID = ("", INVALID_ID)
+
+
+def is_valid_id(c: str | Column, invalid: tuple[str, ...] = DEFAULT_INVALID) -> Column:
+    """True when an id is usable as a key: not NULL and none of `invalid`.
+
+    `""` in `invalid` rejects ids that are empty after trimming; `invalid=()`
+    keeps every non-NULL id, so corrupted values act as one shared key.
+    """
     c = _col(c)
-    cond = c.isNotNull() & (F.trim(c) != F.lit(""))
+    cond = c.isNotNull()
     for bad in invalid:
-        cond = cond & (c != F.lit(bad))
+        cond = cond & ((F.trim(c) != F.lit("")) if bad == "" else (c != F.lit(bad)))
     return cond
 
 
@@ -40,6 +48,24 @@ def parse_mdy_date(c: str | Column) -> Column:
     return F.when(s.rlike(MDY_PATTERN), F.try_to_date(s, "M/d/yyyy"))
 
 
+def parse_mdy_date_lenient(c: str | Column) -> Column:
+    """Parse `M/d/yyyy` text letting fields overflow: `2/30/2009` is 2 March, `13/5/2012` is 5 January 2013.
+
+    Out-of-range months and days roll over into the next months and years, as
+    a lenient calendar does; text not made of three numbers gives NULL.
+    """
+    s = F.trim(_col(c))
+    parts = F.split(s, "/")
+    m, d, y = (parts.getItem(i).try_cast("int") for i in range(3))
+    rolled = F.date_add(F.add_months(F.make_date(y, F.lit(1), F.lit(1)), m - 1), d - 1)
+    return F.when(s.rlike(MDY_PATTERN), rolled)
+
+
+def parse_date(c: str | Column, lenient: bool = False) -> Column:
+    """`parse_mdy_date`, or `parse_mdy_date_lenient` when `lenient`."""
+    return parse_mdy_date_lenient(c) if lenient else parse_mdy_date(c)
+
+
 def parse_stars(c: str | Column) -> Column:
     """Read a star rating as a double in [1, 5]; anything else gives NULL."""
     s = F.trim(_col(c))

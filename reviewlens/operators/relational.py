@@ -11,33 +11,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions.columns import first_word, is_valid_id
+from reviewlens.functions.columns import DEFAULT_INVALID, first_word, is_valid_id
 
 
-def business_tip_join(businesses: DataFrame, tips: DataFrame, key: str = "business_id") -> DataFrame:
+def business_tip_join(businesses: DataFrame, tips: DataFrame, key: str = "business_id",
+                      invalid: tuple[str, ...] = DEFAULT_INVALID) -> DataFrame:
     """Every (business row, tip row) pair with the same valid id: business_id, city, text.
 
     Repeated rows on either side are kept. The businesses side is a dimension;
     adaptive execution broadcasts it when its measured size is under the
     broadcast threshold and falls back to a skew-split sort-merge join otherwise.
     """
-    b = businesses.where(is_valid_id(key)).select(key, "city")
-    t = tips.where(is_valid_id(key)).select(key, "text")
+    b = businesses.where(is_valid_id(key, invalid)).select(key, "city")
+    t = tips.where(is_valid_id(key, invalid)).select(key, "text")
     return b.join(t, key, "inner").select(key, "city", "text")
 
 
-def tips_per_business(tips: DataFrame, key: str = "business_id") -> DataFrame:
+def tips_per_business(tips: DataFrame, key: str = "business_id",
+                      invalid: tuple[str, ...] = DEFAULT_INVALID) -> DataFrame:
     """Tip rows per valid business id (partial aggregation happens before the shuffle)."""
-    return tips.where(is_valid_id(key)).groupBy(key).agg(F.count(F.lit(1)).alias("_tips"))
+    return tips.where(is_valid_id(key, invalid)).groupBy(key).agg(F.count(F.lit(1)).alias("_tips"))
 
 
-def joined_counts_by(businesses: DataFrame, tips: DataFrame, group: Column, key: str = "business_id") -> DataFrame:
+def joined_counts_by(businesses: DataFrame, tips: DataFrame, group: Column, key: str = "business_id",
+                     invalid: tuple[str, ...] = DEFAULT_INVALID) -> DataFrame:
     """Number of matched (business row, tip row) pairs per `group` of the business row.
 
     Equals counting the rows of `business_tip_join` grouped by `group`.
     """
-    per_business = tips_per_business(tips, key)
-    b = businesses.where(is_valid_id(key)).select(key, group.alias("city"))
+    per_business = tips_per_business(tips, key, invalid)
+    b = businesses.where(is_valid_id(key, invalid)).select(key, group.alias("city"))
     return (
         b.join(per_business, key, "inner")
         .groupBy("city")
@@ -45,15 +48,16 @@ def joined_counts_by(businesses: DataFrame, tips: DataFrame, group: Column, key:
     )
 
 
-def city_tip_counts(businesses: DataFrame, tips: DataFrame) -> DataFrame:
+def city_tip_counts(businesses: DataFrame, tips: DataFrame, invalid: tuple[str, ...] = DEFAULT_INVALID) -> DataFrame:
     """Tips per business city as stored, over the full join; NULL or empty cities left out."""
-    counts = joined_counts_by(businesses, tips, F.col("city"))
+    counts = joined_counts_by(businesses, tips, F.col("city"), invalid=invalid)
     return counts.where(F.col("city").isNotNull() & (F.col("city") != F.lit("")))
 
 
-def first_word_tip_counts(businesses: DataFrame, tips: DataFrame) -> DataFrame:
+def first_word_tip_counts(businesses: DataFrame, tips: DataFrame,
+                          invalid: tuple[str, ...] = DEFAULT_INVALID) -> DataFrame:
     """Tips per first word of the business city (case kept); empty keys left out."""
-    counts = joined_counts_by(businesses, tips, first_word(F.col("city")))
+    counts = joined_counts_by(businesses, tips, first_word(F.col("city")), invalid=invalid)
     return counts.where(F.col("city").isNotNull() & (F.col("city") != F.lit("")))
 
 

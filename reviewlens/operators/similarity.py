@@ -12,20 +12,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.columns import is_valid_id
+from reviewlens.functions.columns import DEFAULT_INVALID, is_valid_id
+from reviewlens.session import checkpoint_root
 
 PAIR_SCHEMA_COLS = ("item_a", "item_b", "support", "cosine")
 
 
-def ratings(loaded_reviews: DataFrame, user: str = "user_id", item: str = "business_id") -> DataFrame:
+def ratings(loaded_reviews: DataFrame, user: str = "user_id", item: str = "business_id",
+            invalid: tuple[str, ...] = DEFAULT_INVALID) -> DataFrame:
     """One mean rating per valid (user, business): user_id, business_id, stars."""
     return (
-        loaded_reviews.where(is_valid_id(user) & is_valid_id(item))
+        loaded_reviews.where(is_valid_id(user, invalid) & is_valid_id(item, invalid))
         .groupBy(user, item)
         .agg(F.avg("stars").alias("stars"))
     )
 
 
+def rating_entries(loaded_reviews: DataFrame, user: str = "user_id", item: str = "business_id",
+                   invalid: tuple[str, ...] = DEFAULT_INVALID) -> DataFrame:
+    """Every rating row of valid ids kept as its own basket entry, with a unique `_entry` id.
+
+    The ids are assigned once and checkpointed, so both sides of a self-join
+    see the same ones.
+    """
+    checkpoint_root(loaded_reviews.sparkSession)
+    valid = loaded_reviews.where(is_valid_id(user, invalid) & is_valid_id(item, invalid))
+    return valid.select(user, item, "stars", F.monotonically_increasing_id().alias("_entry")).checkpoint()
+
+
+def co_rated_entry_pairs(entries: DataFrame, owner: str = "user_id", item: str = "business_id",
+                         r: str = "stars") -> DataFrame:
+    """Every owner's pairs of distinct entries, item_a <= item_b; a repeated item pairs with itself."""
+    a = entries.select(owner, F.col(item).alias("item_a"), F.col(r).alias("stars_a"), F.col("_entry").alias("_ea"))
+    b = entries.select(owner, F.col(item).alias("item_b"), F.col(r).alias("stars_b"), F.col("_entry").alias("_eb"))
+    ordered = (F.col("item_a") < F.col("item_b")) | (
+        (F.col("item_a") == F.col("item_b")) & (F.col("_ea") < F.col("_eb"))
+    )
+    return a.join(b, owner, "inner").where(ordered).drop("_ea", "_eb")
+
+
 def rating_baskets(rated: DataFrame, user: str = "user_id", item: str = "business_id") -> DataFrame:
     """One row per user: items, (business_id, stars) structs in business_id binary order.
 
@@ -74,7 +99,11 @@ def pair_cosine(
     0 when the denominator is 0, rounded to `decimals`.
     """
     pruned = prune_rare_items(rated, min_support, item)
-    pairs = co_rated_pairs(pruned, owner, item, r)
+    return score_pairs(co_rated_pairs(pruned, owner, item, r), min_support, decimals)
+
+
+def score_pairs(pairs: DataFrame, min_support: int = 10, decimals: int = 6) -> DataFrame:
+    """Support and rounded cosine per (item_a, item_b) of co-rating rows, kept at support >= min_support."""
     stats = pairs.groupBy("item_a", "item_b").agg(
         F.count(F.lit(1)).alias("support"),
         F.sum(F.col("stars_a") * F.col("stars_b")).alias("_ab"),
