@@ -55,12 +55,19 @@ def connected_components(pairs: DataFrame, a: str = "item_a", b: str = "item_b",
     )
 
 
-def pagerank(pairs: DataFrame, weight: str = "support", damping: float = 0.85, tol: float = 1e-9,
+def pagerank(pairs: DataFrame, weight: str = "support", damping: float = 0.85, tol: float = 1e-8,
              max_rounds: int = 500, rounds_per_check: int = 10, a: str = "item_a", b: str = "item_b") -> DataFrame:
     """(node, rank): weighted PageRank over undirected pairs, each pair an edge both ways.
 
-    rank(v) = (1 - d) / N + d * sum_u rank(u) * w(u, v) / W(u); iterated until
-    the largest change of a rank, relative to it, is below `tol`.
+    rank(v) = (1 - d) / N + d * sum_u rank(u) * w(u, v) / W(u), by power
+    iteration until the largest change of a rank, relative to it, is below
+    `tol` (the distance to the fixed point is then below about tol * d / (1 - d)).
+
+    Every node of an undirected edge list receives rank from its neighbours,
+    so a round is one join and one grouped sum. The transition table is
+    hash-partitioned by source once and checkpointed with that layout; the
+    ranks come out of the grouped sum partitioned by node, so each round
+    shuffles only the contributions, never the edges.
     """
     spark = pairs.sparkSession
     checkpoint_root(spark)
@@ -69,6 +76,7 @@ def pagerank(pairs: DataFrame, weight: str = "support", damping: float = 0.85, t
     transitions = (
         edges.join(out_weight, "src")
         .select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
+        .repartition("src")
         .checkpoint()
     )
     nodes = transitions.select(F.col("src").alias("node")).distinct()
@@ -81,11 +89,10 @@ def pagerank(pairs: DataFrame, weight: str = "support", damping: float = 0.85, t
     while done < max_rounds:
         prev = ranks
         for _ in range(rounds_per_check):
-            contrib = transitions.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(
-                F.col("dst").alias("node")
-            ).agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
-            ranks = nodes.join(contrib, "node", "left").select(
-                "node", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")
+            ranks = (
+                transitions.join(ranks.withColumnRenamed("node", "src"), "src")
+                .groupBy(F.col("dst").alias("node"))
+                .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("rank") * F.col("p"))).alias("rank"))
             )
         ranks = ranks.checkpoint()
         done += rounds_per_check

@@ -52,3 +52,15 @@ def test_pagerank_matches_dense_power_iteration(spark):
 def test_business_pagerank_sums_to_one(spark):
     ranks = graph.business_pagerank(spark, data_dir("sf0.01")).collect()
     assert abs(sum(r.rank for r in ranks) - 1.0) < 1e-9
+
+
+def test_business_pagerank_matches_dense_iteration(spark):
+    base = data_dir("sf0.01")
+    from reviewlens.plans import inputs
+
+    edges = [(r.item_a, r.item_b, r.support) for r in inputs.supported_pairs(spark, base).collect()]
+    want = _brute_pagerank(edges)
+    got = {r.business_id: r.rank for r in graph.business_pagerank(spark, base).collect()}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert abs(got[k] - v) <= 1e-6 * v
