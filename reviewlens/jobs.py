@@ -17,11 +17,11 @@ from reviewlens.operators import relational as rel
 from reviewlens.operators import similarity as sim
 from reviewlens.operators.activity import first_last_count
 from reviewlens.operators.sampling import bernoulli_sample
-from reviewlens.plans import archives, inputs, sentiment
+from reviewlens.plans import archives, inputs, loading, sentiment, similarity, stores
 from reviewlens.plans.activity import user_tips
 from reviewlens.sources.archive import write_by_year
 from reviewlens.sources.tables import read_table
-from reviewlens.sources.text import basket_lines, tsv_line, write_lines
+from reviewlens.sources.text import basket_lines, read_lines, tsv_line, write_lines
 
 
 def top_cities_job(spark: SparkSession, input_dir: str, output_dir: str, k: int = 25, first_words: bool = False) -> None:
@@ -40,7 +40,8 @@ def similar_businesses_job(spark: SparkSession, input_dir: str, output_dir: str,
     """Basket lines stage, all supported pairs, and the k best as `a,b<TAB>support<TAB>cosine` lines."""
     rated = sim.ratings(inputs.loaded_reviews(spark, input_dir))
     write_lines(basket_lines(sim.rating_baskets(rated)), f"{output_dir}/baskets")
-    pairs = sim.pair_cosine(rated, min_support)
+    # The second stage starts from the saved basket lines, as a separate job would.
+    pairs = similarity.pairs_from_lines(read_lines(spark, f"{output_dir}/baskets"), min_support)
     pairs.write.mode("overwrite").parquet(f"{output_dir}/pairs")
     best = rel.top_k(spark.read.parquet(f"{output_dir}/pairs"), k, sim.similarity_order())
     line = tsv_line(F.concat_ws(",", "item_a", "item_b"), "support", "cosine")
@@ -91,9 +92,33 @@ def sample_lines_job(spark: SparkSession, input_dir: str, output_dir: str, fract
 
 def tip_store_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Merge the tips table and the raw export into the de-duplicated tip store at `<output>/tip_store`."""
-    from reviewlens.plans.stores import tip_store_job as merge
+    stores.tip_store_job(spark, input_dir, f"{output_dir}/tip_store")
 
-    merge(spark, input_dir, f"{output_dir}/tip_store")
+
+def review_store_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Upsert the reviews of `input_dir` into the current reviews table at `<output>/current_reviews`."""
+    delivery = f"{input_dir.rstrip('/')}/reviews"
+    stores.upsert_reviews(spark, f"{output_dir}/current_reviews", delivery, read_table(spark, input_dir, "reviews"))
+
+
+def load_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Typed tables of the exports, each next to the quarantined rows it left out.
+
+    reviews (usable stars) and reviews_quarantine (unchanged raw rows);
+    businesses (one row per unambiguous id) and businesses_quarantine (with
+    the reason); tips from the raw export lines and tip_lines_quarantine
+    (with the reason).
+    """
+    outputs = {
+        "reviews": loading.load_reviews(spark, input_dir),
+        "reviews_quarantine": loading.unusable_star_reviews(spark, input_dir),
+        "businesses": loading.load_businesses(spark, input_dir),
+        "businesses_quarantine": loading.quarantined_businesses(spark, input_dir),
+        "tips": loading.load_tip_lines(spark, input_dir),
+        "tip_lines_quarantine": loading.rejected_tip_lines(spark, input_dir),
+    }
+    for name, df in outputs.items():
+        df.write.mode("overwrite").parquet(f"{output_dir}/{name}")
 
 
 JOBS: dict[str, Callable[..., None]] = {
@@ -106,6 +131,8 @@ JOBS: dict[str, Callable[..., None]] = {
     "reviews_archive": reviews_archive_job,
     "sample_lines": sample_lines_job,
     "tip_store": tip_store_job,
+    "review_store": review_store_job,
+    "load": load_job,
 }
 
 

@@ -1,12 +1,12 @@
-"""The de-duplicated tip store: tips from the tips table and from the raw export, keyed by identity.
+"""Keyed stores merged from deliveries: the de-duplicated tip store and the current reviews table.
 
 A tip is identified by (user_id, business_id, tip_date, text), NULLs equal to
 each other. The store holds one row per identity with the largest non-NULL
 likes and the number of delivered rows (copies) carrying it.
 
-The store is a folder of immutable versions (`version=<n>`). Merging a named
-delivery writes the next version as the previous one combined with the
-delivery's rows, together with the list of deliveries it contains; a delivery
+The store, and the current-reviews table keyed by review_id, are versioned
+tables (`sources.versioned`): merging a named delivery writes the next
+version as the previous one combined with the delivery's rows; a delivery
 already listed is skipped, so rerunning a merge with the same inputs adds
 nothing, and a merge stopped half-way leaves the previous version intact.
 """
@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.functions.columns import parse_mdy_date
+from reviewlens.operators.cleaning import load_reviews
+from reviewlens.operators.versions import latest_versions
 from reviewlens.plans import inputs
 from reviewlens.plans.loading import FEED_FIELDS
 from reviewlens.plans.sql_common import mdy_date
-from reviewlens.sources import feed, fs
+from reviewlens.sources import feed, versioned
 
 IDENTITY = ("user_id", "business_id", "tip_date", "text")
 STORE_COLUMNS = (*IDENTITY, "likes", "n_copies")
@@ -58,48 +60,59 @@ def tip_store_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return combine(rows)
 
 
-def _versions(spark: SparkSession, store_path: str) -> list[int]:
-    """Committed version numbers of the store, oldest first."""
-    return sorted(
-        int(v) for v in fs.partition_values(spark, store_path, "version")
-        if fs.exists(spark, f"{store_path}/version={v}/_COMMITTED")
-    )
+STORE_SCHEMA = T.StructType([
+    T.StructField("user_id", T.StringType()), T.StructField("business_id", T.StringType()),
+    T.StructField("tip_date", T.DateType()), T.StructField("text", T.StringType()),
+    T.StructField("likes", T.IntegerType()), T.StructField("n_copies", T.LongType()),
+])
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """The latest committed version of the store (an empty store if there is none)."""
-    versions = _versions(spark, store_path)
-    if not versions:
-        schema = T.StructType([
-            T.StructField("user_id", T.StringType()), T.StructField("business_id", T.StringType()),
-            T.StructField("tip_date", T.DateType()), T.StructField("text", T.StringType()),
-            T.StructField("likes", T.IntegerType()), T.StructField("n_copies", T.LongType()),
-        ])
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{store_path}/version={versions[-1]}/rows")
+    """The latest committed version of the tip store (empty if there is none)."""
+    return versioned.read_latest(spark, store_path, STORE_SCHEMA)
 
 
 def store_deliveries(spark: SparkSession, store_path: str) -> set[str]:
-    """Names of the deliveries merged into the latest version."""
-    versions = _versions(spark, store_path)
-    if not versions:
-        return set()
-    return {r.delivery for r in spark.read.parquet(f"{store_path}/version={versions[-1]}/deliveries").collect()}
+    """Names of the deliveries merged into the tip store."""
+    return versioned.deliveries(spark, store_path)
 
 
 def merge_delivery(spark: SparkSession, store_path: str, delivery: str, rows: DataFrame) -> bool:
     """Merge one named delivery of (identity, likes) rows; False if it was merged before."""
-    versions = _versions(spark, store_path)
     done = store_deliveries(spark, store_path)
     if delivery in done:
         return False
     merged = combine(read_store(spark, store_path).unionByName(rows.withColumn("n_copies", F.lit(1).cast("long"))))
-    target = f"{store_path}/version={(versions[-1] + 1) if versions else 0}"
-    merged.write.mode("overwrite").parquet(f"{target}/rows")
-    spark.createDataFrame([(d,) for d in sorted(done | {delivery})], "delivery string").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(f"{target}/deliveries")
-    fs.touch(spark, f"{target}/_COMMITTED")
+    versioned.commit(spark, store_path, merged, done | {delivery})
+    return True
+
+
+REVIEW_STORE_SCHEMA = T.StructType([
+    T.StructField("review_id", T.StringType()), T.StructField("user_id", T.StringType()),
+    T.StructField("business_id", T.StringType()), T.StructField("stars", T.DoubleType()),
+    T.StructField("review_date", T.DateType()), T.StructField("text", T.StringType()),
+    T.StructField("ingested_at", T.TimestampNTZType()),
+])
+
+
+def read_review_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """The current reviews table: one row per review_id, the winning version."""
+    return versioned.read_latest(spark, store_path, REVIEW_STORE_SCHEMA)
+
+
+def upsert_reviews(spark: SparkSession, store_path: str, delivery: str, reviews: DataFrame) -> bool:
+    """Merge a named delivery of raw review rows into the current reviews table keyed by review_id.
+
+    The winner per id is the maximum of the version order (latest arrival,
+    then stars, text, date, user, business), so an older version arriving
+    later never replaces a newer one, and merging the same rows twice changes
+    nothing. Returns False when the delivery was merged before.
+    """
+    done = versioned.deliveries(spark, store_path)
+    if delivery in done:
+        return False
+    merged = latest_versions(read_review_store(spark, store_path).unionByName(load_reviews(reviews)))
+    versioned.commit(spark, store_path, merged.select(*REVIEW_STORE_SCHEMA.fieldNames()), done | {delivery})
     return True
 
 

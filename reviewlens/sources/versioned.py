@@ -1,0 +1,51 @@
+"""Keyed tables kept as a folder of immutable versions, for batch merges that must be safe to rerun.
+
+A merge writes the whole next version (`version=<n>/rows`) next to the list
+of deliveries it contains (`version=<n>/deliveries`) and then a `_COMMITTED`
+marker; readers take the newest committed version. A merge stopped half-way
+leaves only an uncommitted folder, which readers ignore and the next merge
+overwrites, and a delivery already listed is not merged again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from reviewlens.sources import fs
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Committed version numbers, oldest first."""
+    return sorted(
+        int(v) for v in fs.partition_values(spark, path, "version")
+        if fs.exists(spark, f"{path}/version={v}/_COMMITTED")
+    )
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of the newest committed version; an empty table of `schema` if there is none."""
+    versions = committed_versions(spark, path)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/version={versions[-1]}/rows")
+
+
+def deliveries(spark: SparkSession, path: str) -> set[str]:
+    """Names of the deliveries merged into the newest committed version."""
+    versions = committed_versions(spark, path)
+    if not versions:
+        return set()
+    return {r.delivery for r in spark.read.parquet(f"{path}/version={versions[-1]}/deliveries").collect()}
+
+
+def commit(spark: SparkSession, path: str, rows: DataFrame, merged: set[str]) -> int:
+    """Write `rows` as the next version listing the deliveries `merged`; returns its number."""
+    versions = committed_versions(spark, path)
+    number = versions[-1] + 1 if versions else 0
+    target = f"{path}/version={number}"
+    rows.write.mode("overwrite").parquet(f"{target}/rows")
+    listed = spark.createDataFrame([(d,) for d in sorted(merged)], "delivery string")
+    listed.coalesce(1).write.mode("overwrite").parquet(f"{target}/deliveries")
+    fs.touch(spark, f"{target}/_COMMITTED")
+    return number

@@ -48,3 +48,37 @@ def test_archive_and_sample_jobs(spark, tmp_out):
     jobs.sample_lines_job(spark, base, tmp_out)
     jobs.user_activity_job(spark, base, tmp_out)
     assert len(_lines(spark, f"{tmp_out}/activity")) == archives.user_activity_text_export(spark, base).count()
+
+
+def test_review_store_upsert_is_idempotent_and_keeps_newest(spark, tmp_out):
+    from reviewlens.plans import loading, stores
+    from tests.conftest import rows_of_spark
+
+    base = data_dir("odd")
+    raw = spark.read.parquet(f"{base}/reviews.parquet")
+    newest = raw.agg(F.max("ingested_at")).first()[0]
+    late, early = raw.where(F.col("ingested_at") >= F.lit(newest) - F.expr("INTERVAL 400 DAYS")), raw.where(
+        F.col("ingested_at") < F.lit(newest) - F.expr("INTERVAL 400 DAYS"))
+    store = f"{tmp_out}/current"
+    # Newer deliveries first, then the older ones: older versions must not win.
+    assert stores.upsert_reviews(spark, store, "late", late)
+    assert stores.upsert_reviews(spark, store, "early", early)
+    assert not stores.upsert_reviews(spark, store, "early", early)
+    want = rows_of_spark(loading.current_reviews(spark, base))
+    assert rows_of_spark(stores.read_review_store(spark, store)) == want
+    jobs.review_store_job(spark, base, tmp_out)
+    jobs.review_store_job(spark, base, tmp_out)
+    assert rows_of_spark(stores.read_review_store(spark, f"{tmp_out}/current_reviews")) == want
+
+
+def test_load_job_writes_tables_and_quarantines(spark, tmp_out):
+    base = data_dir("odd")
+    jobs.load_job(spark, base, tmp_out)
+    raw = spark.read.parquet(f"{base}/reviews.parquet").count()
+    assert spark.read.parquet(f"{tmp_out}/reviews").count() + spark.read.parquet(
+        f"{tmp_out}/reviews_quarantine").count() == raw
+    lines = spark.read.parquet(f"{base}/tip_feed_lines.parquet").count()
+    assert spark.read.parquet(f"{tmp_out}/tips").count() + spark.read.parquet(
+        f"{tmp_out}/tip_lines_quarantine").count() == lines
+    assert {r.reason for r in spark.read.parquet(f"{tmp_out}/businesses_quarantine").collect()} <= {
+        "invalid_id", "ambiguous_id"}
