@@ -141,10 +141,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--input", required=True, help="folder holding the exported <table>.parquet files")
     parser.add_argument("--output", required=True, help="folder for stages and results")
+    parser.add_argument("--master", default=None, help="Spark master when not launched by spark-submit, e.g. local[8]")
     args = parser.parse_args(argv)
     from reviewlens.session import build_session
 
-    spark = build_session(f"reviewlens-{args.job}")
+    spark = build_session(f"reviewlens-{args.job}", master=args.master)
     JOBS[args.job](spark, args.input, args.output)
 
 
