@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.operators.sentiment import with_sentiment
+from reviewlens.session import checkpoint_root
 
 
 def md5_prefix_in(c: Column, prefixes: str) -> Column:
@@ -75,19 +76,20 @@ def polarity_pipeline(reg: float = 0.0) -> Pipeline:
     ])
 
 
-def classify_polarity(train: DataFrame, test: DataFrame, lexicon: DataFrame, text: str = "text",
+def classify_polarity(labeled: DataFrame, held_out: Column, lexicon: DataFrame, text: str = "text",
                       key: str = "review_id") -> DataFrame:
-    """Fit on `train` (label column `label`) and label `test`, both seen only through `text`.
+    """Fit on the rows of `labeled` (label column `label`) not `held_out`, and label the held-out rows.
 
-    Each text is scored against the opinion lexicon (counts of positive and
-    negative words among its tokens); the classifier learns how those counts
-    separate the labels.
+    Each text is scored once against the opinion lexicon (counts of positive
+    and negative words among its tokens) and the scores are checkpointed, so
+    the optimizer's passes over the training rows never rescore texts; the
+    classifier sees nothing but those text features.
     """
-    def featurize(df: DataFrame) -> DataFrame:
-        return opinion_features(with_sentiment(df, lexicon, text=text, key=key))
-
-    model = polarity_pipeline().fit(featurize(train))
-    out = model.transform(featurize(test))
+    checkpoint_root(labeled.sparkSession)
+    scored = opinion_features(with_sentiment(labeled.withColumn("_held", held_out), lexicon, text=text, key=key))
+    scored = scored.checkpoint()
+    model = polarity_pipeline().fit(scored.where(~F.col("_held")))
+    out = model.transform(scored.where(F.col("_held")))
     return out.select(
         "*",
         F.col("prediction").cast("int").alias("predicted"),

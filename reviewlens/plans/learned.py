@@ -33,9 +33,7 @@ def review_polarity_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     labeled = cur.where((F.col("stars") >= 4) | (F.col("stars") <= 2)).select(
         "review_id", "text", (F.col("stars") >= 4).cast("int").alias("label")
     )
-    held = md5_prefix_in(F.col("review_id"), "01")
-    train = labeled.where(~held).select("review_id", F.col("label").cast("double").alias("label"), "text")
-    test = labeled.where(held)
-    out = classify_polarity(train, test, inputs.lexicon(spark, base_dir))
+    labeled = labeled.withColumn("label", F.col("label").cast("double"))
+    out = classify_polarity(labeled, md5_prefix_in(F.col("review_id"), "01"), inputs.lexicon(spark, base_dir))
     return out.select("review_id", F.col("label").cast("int").alias("label"), "predicted",
                       F.col("p1").alias("probability"))
