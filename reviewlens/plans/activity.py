@@ -191,3 +191,75 @@ SELECT b.business_id, b.stars AS listed_stars, avg(r.stars) AS observed_stars,
        CAST(count(*) AS BIGINT) AS n_reviews, avg(r.stars) - b.stars AS gap
 FROM clean_businesses b JOIN current_reviews r USING (business_id)
 GROUP BY b.business_id, b.stars"""
+
+
+def tip_review_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users who both tipped and reviewed the same business, with how far apart the first of each came.
+
+    One row per valid (user_id, business_id) with at least one tip and one
+    current review: n_tips (tip rows), n_reviews, first_tip_date and
+    first_review_date (earliest non-NULL dates, NULL if none) and days_apart =
+    first_review_date - first_tip_date (NULL if either is NULL). Both sides are
+    reduced to one row per (user, business) before they meet, so a hot
+    business never brings its rows into one join task.
+    """
+    valid = is_valid_id("user_id") & is_valid_id("business_id")
+    tips = (
+        inputs.table(spark, base_dir, "tips").where(valid)
+        .groupBy("user_id", "business_id")
+        .agg(F.count(F.lit(1)).cast("long").alias("n_tips"), F.min(parse_mdy_date("tip_date")).alias("first_tip_date"))
+    )
+    reviews = (
+        inputs.current(spark, base_dir).where(valid)
+        .groupBy("user_id", "business_id")
+        .agg(F.count(F.lit(1)).cast("long").alias("n_reviews"), F.min("review_date").alias("first_review_date"))
+    )
+    both = tips.join(reviews, ["user_id", "business_id"], "inner")
+    return both.select(
+        "user_id", "business_id", "n_tips", "n_reviews", "first_tip_date", "first_review_date",
+        F.datediff("first_review_date", "first_tip_date").cast("int").alias("days_apart"),
+    )
+
+
+def quarterly_rating_shifts(spark: SparkSession, base_dir: str, min_reviews: int = 5) -> DataFrame:
+    """Per valid business and calendar quarter: current reviews, mean stars, and the change from its previous quarter.
+
+    Quarters with fewer than `min_reviews` dated reviews are left out; the
+    previous quarter is the business's latest earlier quarter kept (not
+    necessarily adjacent), and change is NULL for its first one. The window
+    runs over one business's quarters, a few dozen rows however hot it is.
+    """
+    dated = inputs.current(spark, base_dir).where(is_valid_id("business_id") & F.col("review_date").isNotNull())
+    per_quarter = (
+        dated.groupBy(
+            "business_id",
+            F.year("review_date").cast("int").alias("year"),
+            F.quarter("review_date").cast("int").alias("quarter"),
+        )
+        .agg(F.count(F.lit(1)).cast("long").alias("n_reviews"), F.avg("stars").alias("avg_stars"))
+        .where(F.col("n_reviews") >= min_reviews)
+    )
+    w = Window.partitionBy("business_id").orderBy("year", "quarter")
+    previous = F.lag("avg_stars").over(w)
+    return per_quarter.select(
+        "business_id", "year", "quarter", "n_reviews", "avg_stars", (F.col("avg_stars") - previous).alias("change")
+    )
+
+
+TIP_REVIEW_OVERLAP_SQL = f"""WITH {CURRENT_REVIEWS},
+t AS (SELECT user_id, business_id, count(*) AS n_tips, min({mdy_date('tip_date')}) AS first_tip_date
+      FROM tips WHERE {valid_id('user_id')} AND {valid_id('business_id')} GROUP BY 1, 2),
+r AS (SELECT user_id, business_id, count(*) AS n_reviews, min(review_date) AS first_review_date
+      FROM current_reviews WHERE {valid_id('user_id')} AND {valid_id('business_id')} GROUP BY 1, 2)
+SELECT user_id, business_id, CAST(n_tips AS BIGINT) AS n_tips, CAST(n_reviews AS BIGINT) AS n_reviews,
+       first_tip_date, first_review_date, CAST(first_review_date - first_tip_date AS INTEGER) AS days_apart
+FROM t JOIN r USING (user_id, business_id)"""
+
+QUARTERLY_RATING_SHIFTS_SQL = f"""WITH {CURRENT_REVIEWS},
+q AS (SELECT business_id, CAST(year(review_date) AS INTEGER) AS year, CAST(quarter(review_date) AS INTEGER) AS quarter,
+             CAST(count(*) AS BIGINT) AS n_reviews, avg(stars) AS avg_stars
+      FROM current_reviews WHERE {valid_id('business_id')} AND review_date IS NOT NULL
+      GROUP BY 1, 2, 3 HAVING count(*) >= 5)
+SELECT business_id, year, quarter, n_reviews, avg_stars,
+       avg_stars - lag(avg_stars) OVER (PARTITION BY business_id ORDER BY year, quarter) AS change
+FROM q"""

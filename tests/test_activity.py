@@ -13,6 +13,8 @@ CASES = [
     (activity.top_businesses_per_city, activity.TOP_BUSINESSES_PER_CITY_SQL),
     (activity.star_distribution_by_city, activity.STAR_DISTRIBUTION_BY_CITY_SQL),
     (activity.listed_vs_observed_rating, activity.LISTED_VS_OBSERVED_RATING_SQL),
+    (activity.tip_review_overlap, activity.TIP_REVIEW_OVERLAP_SQL),
+    (activity.quarterly_rating_shifts, activity.QUARTERLY_RATING_SHIFTS_SQL),
 ]
 
 
