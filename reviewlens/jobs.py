@@ -41,7 +41,7 @@ def similar_businesses_job(spark: SparkSession, input_dir: str, output_dir: str,
     rated = sim.ratings(inputs.loaded_reviews(spark, input_dir))
     write_lines(basket_lines(sim.rating_baskets(rated)), f"{output_dir}/baskets")
     # The second stage starts from the saved basket lines, as a separate job would.
-    pairs = similarity.pairs_from_lines(read_lines(spark, f"{output_dir}/baskets"), min_support)
+    pairs = similarity.pairs_from_lines(read_lines(spark, f"{output_dir}/baskets"), min_support, unique_entries=True)
     pairs.write.mode("overwrite").parquet(f"{output_dir}/pairs")
     best = rel.top_k(spark.read.parquet(f"{output_dir}/pairs"), k, sim.similarity_order())
     line = tsv_line(F.concat_ws(",", "item_a", "item_b"), "support", "cosine")

@@ -73,6 +73,31 @@ def co_rated_pairs(rated: DataFrame, owner: str = "user_id", item: str = "busine
     return a.join(b, owner, "inner").where(F.col("item_a") < F.col("item_b"))
 
 
+def positional_pairs(entries: DataFrame, owner: str = "owner", orientation: str = "sorted") -> DataFrame:
+    """Every owner's pairs of entries at different positions (pos_a < pos_b) with both ratings.
+
+    orientation="sorted" names the smaller business item_a (a repeated
+    business pairs with itself); orientation="basket" keeps basket order, so
+    (A, B) and (B, A) from differently ordered baskets stay separate pairs.
+    """
+    a = entries.select(owner, F.col("pos").alias("pa"), F.col("business_id").alias("ba"), F.col("stars").alias("sa"))
+    b = entries.select(owner, F.col("pos").alias("pb"), F.col("business_id").alias("bb"), F.col("stars").alias("sb"))
+    pairs = a.join(b, owner, "inner").where(F.col("pa") < F.col("pb"))
+    if orientation == "basket":
+        return pairs.select(owner, F.col("ba").alias("item_a"), F.col("bb").alias("item_b"),
+                            F.col("sa").alias("stars_a"), F.col("sb").alias("stars_b"))
+    if orientation != "sorted":
+        raise ValueError(f"orientation must be 'sorted' or 'basket', not {orientation!r}")
+    swap = F.col("bb") < F.col("ba")
+    return pairs.select(
+        owner,
+        F.when(swap, F.col("bb")).otherwise(F.col("ba")).alias("item_a"),
+        F.when(swap, F.col("ba")).otherwise(F.col("bb")).alias("item_b"),
+        F.when(swap, F.col("sb")).otherwise(F.col("sa")).alias("stars_a"),
+        F.when(swap, F.col("sa")).otherwise(F.col("sb")).alias("stars_b"),
+    )
+
+
 def prune_rare_items(rated: DataFrame, min_support: int, item: str = "business_id") -> DataFrame:
     """Keep ratings of items with at least `min_support` rating rows.
 

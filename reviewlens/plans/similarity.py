@@ -40,15 +40,29 @@ def basket_text_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return basket_lines(rating_baskets(spark, base_dir))
 
 
-def pairs_from_lines(lines: DataFrame, min_support: int = 10) -> DataFrame:
-    """Supported pairs scored from saved basket text lines."""
-    entries = basket_entries(lines).select(F.col("owner"), "pos", "business_id", "stars")
-    return sim.pair_cosine(entries, min_support=min_support, owner="owner")
+def pairs_from_lines(lines: DataFrame, min_support: int = 10, orientation: str = "sorted",
+                     unique_entries: bool = False) -> DataFrame:
+    """Supported pairs scored from saved basket text lines.
+
+    Each line contributes every pair of its entries at different positions.
+    Lines written from mean baskets list each business once, so this equals
+    scoring the ratings directly. orientation="basket" keeps the order the
+    entries have on the line, as pairing file-ordered baskets did.
+
+    `unique_entries=True` promises that no line lists a business twice (true
+    of the lines `basket_text_export` writes); a pair's support then never
+    exceeds either business's entry count, so businesses with fewer than
+    `min_support` entries are dropped before pairing without changing the result.
+    """
+    entries = basket_entries(lines).select("owner", "pos", "business_id", "stars")
+    if unique_entries:
+        entries = sim.prune_rare_items(entries, min_support)
+    return sim.score_pairs(sim.positional_pairs(entries, "owner", orientation), min_support)
 
 
 def pairs_from_basket_lines(spark: SparkSession, base_dir: str, min_support: int = 10) -> DataFrame:
     """Supported pairs re-scored from the basket text lines derived from the reviews."""
-    return pairs_from_lines(basket_text_export(spark, base_dir), min_support)
+    return pairs_from_lines(basket_text_export(spark, base_dir), min_support, unique_entries=True)
 
 
 def similar_businesses_same_city(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:

@@ -57,3 +57,12 @@ def test_basket_lines_skip_malformed_entries(spark):
     )
     got = similarity.pairs_from_lines(lines).collect()
     assert [(r.item_a, r.item_b, r.support) for r in got] == [("a", "b", 11)]
+
+
+def test_basket_line_orientation_and_repeats(spark):
+    # Made-up file-ordered baskets: u1 lists b before a, u2 lists a before b, u3 repeats a.
+    lines = spark.createDataFrame([("u1\tb,4.0 a,2.0",), ("u2\ta,3.0 b,1.0",), ("u3\ta,2.0 a,4.0",)], "line string")
+    sorted_pairs = {(r.item_a, r.item_b): (r.support, r.cosine) for r in similarity.pairs_from_lines(lines, 1).collect()}
+    assert sorted_pairs == {("a", "b"): (2, round((8 + 3) / ((4 + 9) ** 0.5 * (16 + 1) ** 0.5), 6)), ("a", "a"): (1, 1.0)}
+    basket = {(r.item_a, r.item_b): r.support for r in similarity.pairs_from_lines(lines, 1, "basket").collect()}
+    assert basket == {("b", "a"): 1, ("a", "b"): 1, ("a", "a"): 1}
