@@ -99,3 +99,37 @@ def test_tip_ingest_and_user_activity_survive_restart(spark, tmp_out):
     assert rows_of_spark(quarantined) == rows_of_spark(loading.rejected_tip_lines(spark, base))
     got = jobs.read_user_activity(spark, f"{tmp_out}/activity")
     assert rows_of_spark(got) == rows_of_spark(activity.user_tip_activity(spark, base))
+
+
+def test_snapshot_and_window_jobs_resume_after_stop(spark, tmp_out):
+    from reviewlens.operators.cleaning import load_lexicon
+    from reviewlens.plans import cities
+
+    base = data_dir("odd")
+    reviews, tips = read_table(spark, base, "reviews"), read_table(spark, base, "tips")
+    businesses = read_table(spark, base, "businesses")
+    lexicon = load_lexicon(read_table(spark, base, "positive_words"), read_table(spark, base, "negative_words"))
+    rsrc, tsrc, staging = f"{tmp_out}/reviews", f"{tmp_out}/tips", f"{tmp_out}/staging"
+    os.makedirs(rsrc)
+    os.makedirs(tsrc)
+    rchunks, tchunks = _chunks(reviews, "ingested_at", 3), _chunks(tips, "ingested_at", 3)
+    rstream = spark.readStream.schema(reviews.schema).option("maxFilesPerTrigger", "1")
+    tstream = spark.readStream.schema(tips.schema).option("maxFilesPerTrigger", "1")
+    published = []
+    for step in range(3):
+        _deliver(spark, rchunks[step], rsrc, staging, f"r{step}")
+        _deliver(spark, tchunks[step], tsrc, staging, f"t{step}")
+        jobs.run_to_end(jobs.start_city_tip_counts(tstream.parquet(tsrc), businesses, f"{tmp_out}/cities",
+                                                   f"{tmp_out}/ck1"))
+        jobs.run_to_end(jobs.start_monthly_sentiment(rstream.parquet(rsrc), lexicon, f"{tmp_out}/months",
+                                                     f"{tmp_out}/ck2"))
+        jobs.run_to_end(jobs.start_hourly_arrivals(rstream.parquet(rsrc), f"{tmp_out}/hours", f"{tmp_out}/ck3"))
+        published.append({r.city: r.n for r in jobs.read_latest_snapshot(spark, f"{tmp_out}/cities").collect()})
+    # Counts never decrease from one published snapshot to the next.
+    for before, after in zip(published, published[1:]):
+        assert all(after.get(city, 0) >= n for city, n in before.items())
+    assert rows_of_spark(jobs.read_latest_snapshot(spark, f"{tmp_out}/cities")) == rows_of_spark(
+        cities.city_tip_counts(spark, base))
+    con = duck(base)
+    assert_same(jobs.read_latest_snapshot(spark, f"{tmp_out}/months"), con, jobs.STREAMING_MONTHLY_SENTIMENT_SQL)
+    assert_same(jobs.read_hourly_arrivals(spark, f"{tmp_out}/hours"), con, jobs.STREAMING_HOURLY_REVIEW_ARRIVALS_SQL)
