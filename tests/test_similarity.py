@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from reviewlens.operators import similarity as sim
 from reviewlens.plans import similarity
