@@ -79,12 +79,17 @@ def pagerank(pairs: DataFrame, weight: str = "support", damping: float = 0.85, t
         .repartition("src")
         .checkpoint()
     )
-    nodes = transitions.select(F.col("src").alias("node")).distinct()
-    n = nodes.count()
+    n = out_weight.count()
     if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("rank"))
+        return out_weight.select(F.col("src").alias("node"), F.lit(0.0).alias("rank"))
     base = (1.0 - damping) / n
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
+    # Start from the teleport share plus the random walk's stationary share
+    # W(v) / sum W, the fixed point without teleporting; it is much closer to
+    # the answer than uniform ranks, so fewer rounds are needed.
+    total = out_weight.agg(F.sum("_W")).first()[0]
+    ranks = out_weight.select(
+        F.col("src").alias("node"), (F.lit(base) + F.lit(damping) * F.col("_W") / F.lit(total)).alias("rank")
+    ).checkpoint()
     done = 0
     while done < max_rounds:
         prev = ranks
