@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.functions.columns import is_valid_id, parse_mdy_date
@@ -31,6 +32,7 @@ from reviewlens.plans.activity import USER_TIP_ACTIVITY_SQL
 from reviewlens.plans.cities import CITY_TIP_COUNTS_SQL
 from reviewlens.plans.loading import CURRENT_REVIEWS_SQL, LOAD_TIP_LINES_SQL
 from reviewlens.plans.sql_common import LEXICON, LOADED_REVIEWS, scored
+from reviewlens.plans.stores import REVIEW_STORE_SCHEMA
 from reviewlens.session import scratch_path
 from reviewlens.sources import feed, fs
 from reviewlens.sources.tables import SCHEMAS, read_table, table_path
@@ -38,6 +40,34 @@ from reviewlens.streaming.tables import read_appended, read_changelog, read_late
 
 RUN_TO_END = {"availableNow": True}
 
+# Schemas of what the jobs publish, for reading back outputs no batch has written to yet.
+INGESTED_TIPS = T.StructType([
+    T.StructField("line_id", T.LongType()), T.StructField("source_file", T.StringType()),
+    T.StructField("line_no", T.LongType()), T.StructField("user_id", T.StringType()),
+    T.StructField("business_id", T.StringType()), T.StructField("tip_date", T.DateType()),
+    T.StructField("likes", T.IntegerType()), T.StructField("text", T.StringType()),
+    T.StructField("type", T.StringType()),
+])
+QUARANTINED_LINES = T.StructType([
+    T.StructField("line_id", T.LongType()), T.StructField("source_file", T.StringType()),
+    T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType()),
+    T.StructField("reason", T.StringType()),
+])
+CITY_COUNTS = T.StructType([T.StructField("city", T.StringType()), T.StructField("n", T.LongType())])
+ARRIVALS_PER_ID = T.StructType([
+    T.StructField("window_start", T.TimestampNTZType()), T.StructField("review_id", T.StringType()),
+    T.StructField("n", T.LongType()),
+])
+MONTHS = T.StructType([
+    T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
+    T.StructField("n_reviews", T.LongType()), T.StructField("avg_sentiment", T.DoubleType()),
+    T.StructField("avg_stars", T.DoubleType()),
+])
+USER_ACTIVITY = T.StructType([
+    T.StructField("user_id", T.StringType()), T.StructField("first_date", T.DateType()),
+    T.StructField("last_date", T.DateType()), T.StructField("n", T.LongType()),
+])
+
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of one exported table as they arrive.
@@ -87,11 +117,11 @@ def start_tip_ingest(lines: DataFrame, out: str, checkpoint: str, trigger: dict
 
 
 def read_ingested_tips(spark: SparkSession, out: str) -> DataFrame:
-    return read_appended(spark, f"{out}/tips")
+    return read_appended(spark, f"{out}/tips", INGESTED_TIPS)
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return read_appended(spark, f"{out}/quarantine")
+    return read_appended(spark, f"{out}/quarantine", QUARANTINED_LINES)
 
 
 # --- city tip counts ----------------------------------------------------------------------------------------------
@@ -126,7 +156,7 @@ def start_review_upsert(reviews: DataFrame, out: str, checkpoint: str, trigger:
 
 
 def read_current_reviews(spark: SparkSession, out: str) -> DataFrame:
-    return read_changelog(spark, out, ["review_id"])
+    return read_changelog(spark, out, ["review_id"], REVIEW_STORE_SCHEMA)
 
 
 # --- hourly arrivals ----------------------------------------------------------------------------------------------
@@ -140,7 +170,7 @@ def start_hourly_arrivals(reviews: DataFrame, out: str, checkpoint: str, trigger
 
 
 def read_hourly_arrivals(spark: SparkSession, out: str) -> DataFrame:
-    per_id = read_changelog(spark, out, ["window_start", "review_id"])
+    per_id = read_changelog(spark, out, ["window_start", "review_id"], ARRIVALS_PER_ID)
     return per_id.groupBy("window_start").agg(
         F.sum("n").cast("long").alias("n_rows"), F.count(F.lit(1)).cast("long").alias("n_review_ids")
     )
@@ -173,7 +203,7 @@ def start_user_activity(tips: DataFrame, out: str, checkpoint: str, trigger: dic
 
 
 def read_user_activity(spark: SparkSession, out: str) -> DataFrame:
-    return read_changelog(spark, out, ["user_id"]).select("user_id", "first_date", "last_date", "n")
+    return read_changelog(spark, out, ["user_id"], USER_ACTIVITY).select("user_id", "first_date", "last_date", "n")
 
 
 # --- runs over a table folder -------------------------------------------------------------------------------------
@@ -199,7 +229,7 @@ def streaming_city_tip_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     query = start_city_tip_counts(table_stream(spark, base_dir, "tips"), read_table(spark, base_dir, "businesses"),
                                   f"{run}/out", f"{run}/checkpoint")
     run_to_end(query)
-    return read_latest_snapshot(spark, f"{run}/out")
+    return read_latest_snapshot(spark, f"{run}/out", CITY_COUNTS)
 
 
 def streaming_review_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -223,7 +253,7 @@ def streaming_monthly_sentiment(spark: SparkSession, base_dir: str) -> DataFrame
     query = start_monthly_sentiment(table_stream(spark, base_dir, "reviews"), lexicon, f"{run}/out",
                                     f"{run}/checkpoint")
     run_to_end(query)
-    return read_latest_snapshot(spark, f"{run}/out")
+    return read_latest_snapshot(spark, f"{run}/out", MONTHS)
 
 
 def streaming_user_activity(spark: SparkSession, base_dir: str) -> DataFrame:

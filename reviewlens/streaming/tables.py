@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlens.sources import fs
 
@@ -36,23 +37,32 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_changelog(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def _published(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
+    """All published rows with their batch_id; an empty table of `schema` if no batch wrote any."""
+    if fs.partition_values(spark, path, BATCH) or schema is None:
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
+
+
+def read_changelog(spark: SparkSession, path: str, keys: list[str], schema: T.StructType | None = None) -> DataFrame:
     """The current table of a changelog: for each key, its row from the latest batch."""
-    log = spark.read.parquet(path)
+    log = _published(spark, path, schema)
     values = [c for c in log.columns if c not in keys and c != BATCH]
     latest = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in values])).alias("_v")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+def read_latest_snapshot(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """The rows of the latest complete snapshot; only that batch's partition is read."""
     batches = [int(b) for b in fs.partition_values(spark, path, BATCH)]
     if not batches:
+        if schema is not None:
+            return spark.createDataFrame([], schema)
         raise FileNotFoundError(f"no snapshot has been published under {path}")
     snap = spark.read.parquet(path).where(F.col(BATCH) == F.lit(max(batches)))
     return snap.drop(BATCH)
 
 
-def read_appended(spark: SparkSession, path: str) -> DataFrame:
+def read_appended(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """All rows appended by every batch."""
-    return spark.read.parquet(path).drop(BATCH)
+    return _published(spark, path, schema).drop(BATCH)

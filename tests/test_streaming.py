@@ -133,3 +133,25 @@ def test_snapshot_and_window_jobs_resume_after_stop(spark, tmp_out):
     con = duck(base)
     assert_same(jobs.read_latest_snapshot(spark, f"{tmp_out}/months"), con, jobs.STREAMING_MONTHLY_SENTIMENT_SQL)
     assert_same(jobs.read_hourly_arrivals(spark, f"{tmp_out}/hours"), con, jobs.STREAMING_HOURLY_REVIEW_ARRIVALS_SQL)
+
+
+def test_outputs_no_batch_wrote_read_as_empty_tables(spark, tmp_out):
+    # Made-up export lines, all loadable, so nothing is quarantined.
+    lines = spark.createDataFrame(
+        [(1, "f.csv", 1, "u1,b1,5/8/2009,0,good soup,tip"), (2, "f.csv", 2, "u2,b2,6/9/2010,3,ok,tip")],
+        read_table(spark, data_dir("odd"), "tip_feed_lines").schema,
+    )
+    src, staging = f"{tmp_out}/lines", f"{tmp_out}/staging"
+    os.makedirs(src)
+    _deliver(spark, lines, src, staging, "only")
+    stream = spark.readStream.schema(lines.schema).parquet(src)
+    jobs.run_to_end(jobs.start_tip_ingest(stream, f"{tmp_out}/ingest", f"{tmp_out}/ck"))
+    assert jobs.read_ingested_tips(spark, f"{tmp_out}/ingest").count() == 2
+    assert jobs.read_quarantine(spark, f"{tmp_out}/ingest").count() == 0
+    # No tips delivered at all: the activity table is empty, not missing.
+    empty = f"{tmp_out}/no_tips"
+    os.makedirs(empty)
+    tips = spark.readStream.schema(read_table(spark, data_dir("odd"), "tips").schema).parquet(empty)
+    jobs.run_to_end(jobs.start_user_activity(tips, f"{tmp_out}/activity", f"{tmp_out}/ck2"))
+    got = jobs.read_user_activity(spark, f"{tmp_out}/activity")
+    assert got.count() == 0 and got.columns == ["user_id", "first_date", "last_date", "n"]
