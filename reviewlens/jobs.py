@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from reviewlens.operators import relational as rel
 from reviewlens.operators import similarity as sim
 from reviewlens.operators.activity import first_last_count
+from reviewlens.operators.cleaning import load_lexicon
 from reviewlens.operators.sampling import bernoulli_sample
 from reviewlens.plans import archives, inputs, loading, sentiment, similarity, stores
 from reviewlens.plans.activity import user_tips
 from reviewlens.sources.archive import write_by_year
-from reviewlens.sources.tables import read_table
+from reviewlens.sources.tables import WORD_LIST, read_table
 from reviewlens.sources.text import basket_lines, read_lines, tsv_line, write_lines
 
 
@@ -52,9 +53,6 @@ def monthly_sentiment_job(spark: SparkSession, input_dir: str, output_dir: str,
                           positive_path: str | None = None, negative_path: str | None = None) -> None:
     """`month<TAB>avg_sentiment<TAB>avg_stars` lines ordered by month; word lists may come from other folders."""
     if positive_path or negative_path:
-        from reviewlens.operators.cleaning import load_lexicon
-        from reviewlens.sources.tables import WORD_LIST
-
         pos = spark.read.schema(WORD_LIST).parquet(positive_path or f"{input_dir}/positive_words.parquet")
         neg = spark.read.schema(WORD_LIST).parquet(negative_path or f"{input_dir}/negative_words.parquet")
         lexicon = load_lexicon(pos, neg)

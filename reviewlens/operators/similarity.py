@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import DEFAULT_INVALID, is_valid_id
+from reviewlens.operators.relational import top_k_per_group
 from reviewlens.session import checkpoint_root
 
 PAIR_SCHEMA_COLS = ("item_a", "item_b", "support", "cosine")
@@ -160,21 +161,20 @@ def recommend(rated: DataFrame, pairs: DataFrame, k: int = 10, decimals: int = 6
     score(u, b) = sum(cos(a, b) * r(u, a)) / sum(cos(a, b)) over rated neighbors a,
     kept when the denominator is positive; k best per user.
     """
-    from reviewlens.operators.relational import top_k_per_group
-
     edges = both_directions(pairs).select(F.col("src").alias("business_id"), "dst", "cosine")
     reached = rated.join(edges, "business_id", "inner").select(
         "user_id", F.col("dst").alias("candidate"), "cosine", "stars"
     )
     already = rated.select("user_id", F.col("business_id").alias("candidate"))
-    fresh = reached.join(already, ["user_id", "candidate"], "left_anti")
+    # Sums per (user, candidate) combine map-side first; only those sums meet
+    # the user's own ratings in the anti-join.
+    sums = reached.groupBy("user_id", "candidate").agg(
+        F.sum(F.col("cosine") * F.col("stars")).alias("_num"),
+        F.sum("cosine").alias("_den"),
+        F.count(F.lit(1)).alias("n_neighbors"),
+    )
     scored = (
-        fresh.groupBy("user_id", "candidate")
-        .agg(
-            F.sum(F.col("cosine") * F.col("stars")).alias("_num"),
-            F.sum("cosine").alias("_den"),
-            F.count(F.lit(1)).alias("n_neighbors"),
-        )
+        sums.join(already, ["user_id", "candidate"], "left_anti")
         .where(F.col("_den") > 0)
         .select(
             "user_id",

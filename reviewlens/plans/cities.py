@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions.columns import is_valid_id
+from reviewlens.functions.columns import is_valid_id, norm_city, parse_mdy_date
 from reviewlens.operators import relational as rel
 from reviewlens.plans.inputs import clean_businesses, table
-from reviewlens.plans.sql_common import CLEAN_BUSINESSES, mdy_date, norm_city, valid_id
+from reviewlens.plans.sql_common import CLEAN_BUSINESSES, mdy_date, valid_id
+from reviewlens.plans.sql_common import norm_city as sql_norm_city
 
 
 def business_tip_join(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,8 +43,6 @@ def _cities(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def yearly_city_tips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tips per normalized city and tip year (NULL year for unparseable dates)."""
-    from reviewlens.functions.columns import parse_mdy_date
-
     tips = _valid_tips(spark, base_dir).select(
         "business_id", F.year(parse_mdy_date("tip_date")).cast("int").alias("year")
     )
@@ -90,8 +89,6 @@ def category_tip_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def city_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normalized cities spelled in two or more raw ways across business rows."""
-    from reviewlens.functions.columns import norm_city
-
     rows = table(spark, base_dir, "businesses").where(is_valid_id("business_id")).select(
         "business_id", "city", norm_city("city").alias("city_norm")
     ).where(F.col("city_norm").isNotNull())
@@ -152,7 +149,7 @@ FROM tips t JOIN cats c ON t.business_id = c.business_id
 GROUP BY c.category"""
 
 CITY_NAME_VARIANTS_SQL = f"""WITH rows AS (
-    SELECT business_id, city, {norm_city('city')} AS city_norm FROM businesses WHERE {valid_id('business_id')}
+    SELECT business_id, city, {sql_norm_city('city')} AS city_norm FROM businesses WHERE {valid_id('business_id')}
 )
 SELECT city_norm, CAST(count(DISTINCT city) AS INTEGER) AS n_variants,
        list_sort(list_distinct(list(city))) AS variants,
