@@ -42,7 +42,7 @@ def cohort_retention(activity: DataFrame, user: str, date_col: str) -> DataFrame
     cohort is the smallest of them. A cohort's size is its number of users
     active in the cohort year itself.
     """
-    years = activity.groupBy(user).agg(F.array_distinct(F.collect_set(F.year(date_col).cast("int"))).alias("_y"))
+    years = activity.groupBy(user).agg(F.collect_set(F.year(date_col).cast("int")).alias("_y"))
     per_user = years.select(F.array_min("_y").alias("cohort_year"), F.explode("_y").alias("active_year"))
     counts = per_user.groupBy("cohort_year", "active_year").agg(F.count(F.lit(1)).cast("long").alias("n_active"))
     size = F.max(F.when(F.col("active_year") == F.col("cohort_year"), F.col("n_active"))).over(

@@ -111,11 +111,12 @@ def businesses_without_activity(spark: SparkSession, base_dir: str) -> DataFrame
 def business_review_share(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
     """Skew report: the k business id values with the most raw review rows and their share."""
     raw = inputs.table(spark, base_dir, "reviews")
-    total = raw.count()
+    # The total is a scalar subquery of the same plan, computed by its own partial count.
+    total = raw.select(F.count(F.lit(1)).cast("double")).scalar()
     counts = raw.groupBy("business_id").agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
     top = ranked(counts, [F.col("n_rows").desc(), F.col("business_id").asc()], k)
     return top.select(
-        "business_id", "n_rows", (F.col("n_rows") / F.lit(float(max(total, 1)))).alias("share"),
+        "business_id", "n_rows", (F.col("n_rows") / total).alias("share"),
         F.col("rank").cast("int").alias("rank"),
     )
 

@@ -134,9 +134,9 @@ def learned_word_polarity(spark: SparkSession, base_dir: str, min_reviews: int =
     labeled = cur.where((F.col("stars") >= 4) | (F.col("stars") <= 2)).select(
         (F.col("stars") >= 4).cast("int").alias("pos"), "text"
     )
-    totals = labeled.agg(F.sum("pos").alias("p"), F.count(F.lit(1)).alias("n")).first()
-    p_total = int(totals["p"] or 0)
-    n_total = int((totals["n"] or 0) - p_total)
+    # P and N are scalar subqueries of the same plan.
+    p_total = labeled.select(F.coalesce(F.sum("pos"), F.lit(0)).cast("double")).scalar()
+    n_total = labeled.select((F.count(F.lit(1)) - F.coalesce(F.sum("pos"), F.lit(0))).cast("double")).scalar()
     per_token = (
         labeled.select("pos", F.explode(F.array_distinct(tokens("text"))).alias("token"))
         .groupBy("token")
@@ -144,9 +144,7 @@ def learned_word_polarity(spark: SparkSession, base_dir: str, min_reviews: int =
         .where(F.col("_all") >= min_reviews)
     )
     neg = (F.col("_all") - F.col("pos_reviews")).cast("long")
-    log_odds = F.log((F.col("pos_reviews") + 1) / F.lit(float(p_total + 2))) - F.log(
-        (neg + 1) / F.lit(float(n_total + 2))
-    )
+    log_odds = F.log((F.col("pos_reviews") + 1) / (p_total + 2)) - F.log((neg + 1) / (n_total + 2))
     return per_token.select("token", "pos_reviews", neg.alias("neg_reviews"), log_odds.alias("log_odds"))
 
 
