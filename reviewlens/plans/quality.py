@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.columns import INVALID_ID, is_valid_id
 from reviewlens.operators.relational import ranked
 from reviewlens.plans import inputs
-from reviewlens.plans.sql_common import CLEAN_BUSINESSES, CURRENT_REVIEWS, valid_id
+from reviewlens.plans.sql_common import CLEAN_BUSINESSES, CURRENT_REVIEWS, LOADED_REVIEWS, valid_id
 
 
 def _blank(c: Column) -> Column:
@@ -170,3 +170,40 @@ BUSINESS_REVIEW_SHARE_SQL = """WITH counts AS (
 SELECT business_id, CAST(n_rows AS BIGINT) AS n_rows, n_rows / (SELECT count(*) FROM reviews) AS share,
        CAST(row_number() OVER (ORDER BY n_rows DESC, business_id) AS INTEGER) AS rank
 FROM counts ORDER BY n_rows DESC, business_id LIMIT 100"""
+
+
+def review_edit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review ids delivered more than once with usable stars: how the versions differ.
+
+    Per review_id with two or more typed rows: n_rows; first_ingested_at and
+    last_ingested_at; first_stars, the stars of the earliest arrival (ties by
+    lower stars, then smaller text), and current_stars, those of the current
+    version; stars_changed and text_changed, whether the rows disagree on
+    stars or on text (a NULL text next to a non-NULL one counts as a change).
+    Every figure is a plain aggregate that combines map-side, so a review id
+    with very many deliveries is never gathered into one list.
+    """
+    loaded = inputs.loaded_reviews(spark, base_dir)
+    order = [F.col(c) for c in ("ingested_at", "stars", "text", "review_date", "user_id", "business_id")]
+    n_text = F.count("text")
+    grouped = loaded.groupBy("review_id").agg(
+        F.count(F.lit(1)).cast("long").alias("n_rows"),
+        F.min("ingested_at").alias("first_ingested_at"),
+        F.max("ingested_at").alias("last_ingested_at"),
+        F.min(F.struct(*order)).getField("stars").alias("first_stars"),
+        F.max(F.struct(*order)).getField("stars").alias("current_stars"),
+        (F.min("stars") != F.max("stars")).alias("stars_changed"),
+        (F.coalesce(F.min("text") != F.max("text"), F.lit(False))
+         | ((n_text > 0) & (n_text < F.count(F.lit(1))))).alias("text_changed"),
+    )
+    return grouped.where(F.col("n_rows") > 1)
+
+
+REVIEW_EDIT_SUMMARY_SQL = f"""WITH {LOADED_REVIEWS}
+SELECT review_id, CAST(count(*) AS BIGINT) AS n_rows, min(ingested_at) AS first_ingested_at,
+       max(ingested_at) AS last_ingested_at,
+       arg_min(stars, (ingested_at, stars, text, review_date, user_id, business_id)) AS first_stars,
+       arg_max(stars, (ingested_at, stars, text, review_date, user_id, business_id)) AS current_stars,
+       min(stars) <> max(stars) AS stars_changed,
+       coalesce(min(text) <> max(text), false) OR (count(text) > 0 AND count(text) < count(*)) AS text_changed
+FROM loaded_reviews GROUP BY review_id HAVING count(*) > 1"""

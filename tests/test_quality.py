@@ -10,6 +10,7 @@ CASES = [
     (quality.late_reviews, quality.LATE_REVIEWS_SQL),
     (quality.businesses_without_activity, quality.BUSINESSES_WITHOUT_ACTIVITY_SQL),
     (quality.business_review_share, quality.BUSINESS_REVIEW_SHARE_SQL),
+    (quality.review_edit_summary, quality.REVIEW_EDIT_SUMMARY_SQL),
 ]
 
 
