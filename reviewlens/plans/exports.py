@@ -1,8 +1,9 @@
-"""The six original analyses over comma-separated text exports, with switches for the old behaviour.
+"""The core analyses over comma-separated text exports, with compatibility switches.
 
 These read the export files by field position (see `sources.delimited`) and
 compose the same operators as the table analyses. The defaults are the
-sound behaviour; the switches reproduce what the original jobs did:
+sound behaviour; the switches give the looser behaviour that earlier outputs
+of these analyses were produced with, so those outputs can be reproduced:
 
 - `match="substring"`: any line mentioning `business_id` is a header;
 - `lenient=True`: impossible dates roll over (`2/30/2009` is 2 March);
@@ -103,7 +104,7 @@ def archive_tips_by_year(spark: SparkSession, tips_path: str, out_path: str, mat
                          fmt: str = "parquet") -> DataFrame:
     """Write tip lines into one folder per year and read the archive back.
 
-    fmt="text" writes `year<TAB>line` lines, as the original job's output did.
+    fmt="text" writes `year<TAB>line` text lines instead of Parquet.
     """
     rows = tips_with_year(spark, tips_path, match, lenient, years)
     if fmt == "text":

@@ -1,4 +1,4 @@
-"""Comma-separated text exports read by field position, as the original export files are laid out.
+"""Comma-separated text exports read by field position, as the export files are laid out.
 
 The files have no quoting rule: a line is split at every separator, and
 trailing empty fields are dropped (so `a,b,,` has two fields). Headers and
