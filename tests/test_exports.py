@@ -141,3 +141,18 @@ def test_sample_keeps_lines_unchanged(spark, files):
     keyed = {r.value for r in ex.sample_dataset(spark, src, f"{files['out']}/keyed", key="line").collect()}
     again = {r.value for r in ex.sample_dataset(spark, src, f"{files['out']}/keyed2", key="line").collect()}
     assert keyed == again
+
+
+def test_tsv_stage_round_trip(spark, tmp_out):
+    from reviewlens.sources.text import tsv_line, write_lines
+
+    # Made-up stage rows, with a NULL city that must not shift the columns.
+    rows = spark.createDataFrame([("b1", "Las Vegas", 4), ("b2", None, 2), ("b3", "Mesa", 0)],
+                                 "business_id string, city string, n bigint")
+    path = f"{tmp_out}/stage"
+    write_lines(rows.select(tsv_line("business_id", "city", "n").alias("line")), path)
+    back = delimited.read_tsv(spark, path, ["business_id", "city", "n"])
+    got = sorted((r.business_id, r.city, int(r.n)) for r in back.collect())
+    assert got == [("b1", "Las Vegas", 4), ("b2", "", 2), ("b3", "Mesa", 0)]
+    fields = delimited.scan_delimited(spark, path, "\t").collect()
+    assert all(len(r.fields) == 3 for r in fields)
