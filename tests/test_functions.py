@@ -50,3 +50,15 @@ def test_id_validity(spark):
     values = ["abc", "#NAME?", "", "  ", None, "#name?"]
     assert _values(spark, values, C.is_valid_id) == [True, False, False, False, False, True]
     assert _values(spark, values, lambda c: C.is_valid_id(c, ())) == [True, True, True, True, False, True]
+
+
+def test_lenient_dates_roll_over_like_a_calendar(spark):
+    def rolled(m, d, y):
+        # Months past December carry into later years; days past a month's end carry into later months.
+        y2, m2 = y + (m - 1) // 12, (m - 1) % 12 + 1
+        return datetime.date(y2, m2, 1) + datetime.timedelta(days=d - 1)
+
+    cases = [(m, d, y) for m in range(1, 26, 2) for d in range(1, 40, 3) for y in (1999, 2012, 2016)]
+    texts = [f"{m}/{d}/{y}" for m, d, y in cases]
+    got = _values(spark, texts, C.parse_mdy_date_lenient)
+    assert got == [rolled(m, d, y) for m, d, y in cases]
