@@ -280,3 +280,51 @@ numbered AS (SELECT row_number() OVER () AS rid, * FROM loaded_reviews WHERE rev
 SELECT CAST(year(review_date) AS INTEGER) AS year, CAST(month(review_date) AS INTEGER) AS month,
        CAST(count(*) AS BIGINT) AS n_reviews, avg(sentiment) AS avg_sentiment, avg(stars) AS avg_stars
 FROM scored GROUP BY 1, 2"""
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run one streaming job over an export folder: `python -m reviewlens.streaming.jobs <job> ...`.
+
+    Without `--every` the job processes what has arrived and stops (rerun it
+    to pick up later files); with `--every "1 minute"` it keeps running.
+    """
+    import argparse
+
+    from reviewlens.session import build_session
+
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("job", choices=["tip_ingest", "city_tip_counts", "review_upsert", "hourly_arrivals",
+                                        "monthly_sentiment", "user_activity"])
+    parser.add_argument("--input", required=True, help="folder holding the exported <table>.parquet files")
+    parser.add_argument("--output", required=True, help="folder the job publishes to")
+    parser.add_argument("--checkpoint", required=True, help="folder on the shared store for progress and state")
+    parser.add_argument("--every", default=None, help="processing-time trigger, e.g. '1 minute'")
+    parser.add_argument("--max-files-per-trigger", type=int, default=None)
+    parser.add_argument("--master", default=None, help="Spark master when not launched by spark-submit")
+    args = parser.parse_args(argv)
+    spark = build_session(f"reviewlens-stream-{args.job}", master=args.master)
+    trigger = {"processingTime": args.every} if args.every else None
+
+    def stream(name: str) -> DataFrame:
+        return table_stream(spark, args.input, name, args.max_files_per_trigger)
+
+    if args.job == "tip_ingest":
+        query = start_tip_ingest(stream("tip_feed_lines"), args.output, args.checkpoint, trigger)
+    elif args.job == "city_tip_counts":
+        query = start_city_tip_counts(stream("tips"), read_table(spark, args.input, "businesses"), args.output,
+                                      args.checkpoint, trigger)
+    elif args.job == "review_upsert":
+        query = start_review_upsert(stream("reviews"), args.output, args.checkpoint, trigger)
+    elif args.job == "hourly_arrivals":
+        query = start_hourly_arrivals(stream("reviews"), args.output, args.checkpoint, trigger)
+    elif args.job == "monthly_sentiment":
+        lexicon = load_lexicon(read_table(spark, args.input, "positive_words"),
+                               read_table(spark, args.input, "negative_words"))
+        query = start_monthly_sentiment(stream("reviews"), lexicon, args.output, args.checkpoint, trigger)
+    else:
+        query = start_user_activity(stream("tips"), args.output, args.checkpoint, trigger)
+    run_to_end(query)
+
+
+if __name__ == "__main__":
+    main()
