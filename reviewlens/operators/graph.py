@@ -22,19 +22,20 @@ def undirected_edges(pairs: DataFrame, a: str = "item_a", b: str = "item_b", wei
     return fwd.unionByName(back)
 
 
-def connected_components(pairs: DataFrame, a: str = "item_a", b: str = "item_b", max_rounds: int = 200) -> DataFrame:
+def connected_components(pairs: DataFrame, a: str = "item_a", b: str = "item_b") -> DataFrame:
     """(node, component_id, component_size): component_id is the smallest node of its component.
 
     Min-label propagation with pointer jumping: every round each node takes the
     smallest label among itself and its neighbours, then the label of its
-    label, which roughly halves the remaining distance to the minimum.
+    label, which roughly halves the remaining distance to the minimum. It ends
+    when a round changes no label, however long the longest chain is.
     """
     checkpoint_root(pairs.sparkSession)
     edges = undirected_edges(pairs, a, b).checkpoint()
     labels = edges.groupBy(F.col("src").alias("node")).agg(
         F.least(F.col("src"), F.min("dst")).alias("label")
     ).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         spread = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label"
         )
