@@ -88,15 +88,15 @@ def close_pairs(keys: np.ndarray, label: np.ndarray, budget: int) -> tuple[np.nd
 
 
 def join_labels(label: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Smallest label reachable over the pairs (i, j)."""
+    """Joins the clusters that the pairs (i, j) link; a cluster is labelled with its smallest index."""
     while True:
-        new = label.copy()
-        np.minimum.at(new, i, label[j])
-        np.minimum.at(new, j, label[i])
-        new = new[new]
-        if (new == label).all():
+        a, b = label[i], label[j]
+        if (a == b).all():
             return label
-        label = new
+        label = label.copy()
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while (label[label] != label).any():
+            label = label[label]
 
 
 def link_subtries(keys: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
