@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,39 +20,54 @@ def tokenizer_json(folder: str | None = None, name: str = VOCABULARY) -> str:
         return f.read()
 
 
-class ChunkEncoder:
-    """Encodes texts chunk by chunk, remembering the ids of chunks seen before.
+class ChunkIds(dict):
+    """Ids of white-space separated chunks, encoded when first asked for.
 
-    This vocabulary drops white space and never joins tokens across it, so a
-    text's ids are the ids of its white-space separated chunks in a row. Natural
-    text repeats most chunks, and a lookup is far cheaper than merging.
+    Once `remembered` chunks are held they become the older generation, from
+    which chunks still in use are taken over; the rest goes at the next turn.
     """
 
-    def __init__(self, definition: str, remembered: int = 400_000):
+    def __init__(self, definition: str, remembered: int):
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        if not any("\\s" in json.dumps(x) for x in [json.loads(definition)["pre_tokenizer"]]):
-            raise ValueError("the vocabulary must split texts at white space")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.remembered = remembered
-        self.ids: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(text or "").encode().split() for text in texts]
-        new = list(set().union(*split).difference(self.ids))
-        if len(self.ids) + len(new) > self.remembered:
-            self.ids = {}
-            new = list(set().union(*split))
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            coded = self.tokenizer.encode_batch_fast([x.decode() for x in part], add_special_tokens=False)
-            self.ids.update((x, np.array(e.ids, "<u4").tobytes()) for x, e in zip(part, coded))
-        look_up = self.ids.__getitem__
-        return [b"".join(map(look_up, chunks)) for chunks in split]
-
-
-def encoded(text: str | Column, definition: str, at_once: int = 500) -> Column:
+        super().__init__()
+        self.tokenizer, self.remembered = Tokenizer.from_str(definition), remembered
+        self.older: dict[bytes, bytes] = {}
+
+    def __missing__(self, chunk: bytes) -> bytes:
+        ids = self.older.get(chunk)
+        if ids is None:
+            found = self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
+        if len(self) >= self.remembered:
+            self.older = dict(self)
+            self.clear()
+        self[chunk] = ids
+        return ids
+
+
+class ChunkEncoder:
+    """Encodes texts chunk by chunk.
+
+    This vocabulary ignores case, drops white space and never joins tokens
+    across it, so a text's ids are the ids of its chunks in a row. Natural text
+    repeats most chunks, and a lookup is far cheaper than merging.
+    """
+
+    def __init__(self, definition: str, remembered: int = 250_000):
+        parts = json.loads(definition)
+        if "Lowercase" not in json.dumps(parts["normalizer"]) or "\\\\s" not in json.dumps(parts["pre_tokenizer"]):
+            raise ValueError("the vocabulary must ignore case and split texts at white space")
+        self.ids = ChunkIds(definition, remembered)
+
+    def encode(self, text: str | None) -> bytes:
+        data = (text or "").encode()
+        if b"<|" not in data:  # special tokens are told apart by case
+            data = data.lower()
+        return b"".join(map(self.ids.__getitem__, data.split()))
+
+
+def encoded(text: str | Column, definition: str) -> Column:
     """Binary column: the text's ids followed by id 0; NULL counts as empty."""
     held: list[ChunkEncoder] = []
 
@@ -60,10 +75,7 @@ def encoded(text: str | Column, definition: str, at_once: int = 500) -> Column:
     def encode(texts: pd.Series) -> pd.Series:
         if not held:
             held.append(ChunkEncoder(definition))
-        out: list[bytes] = []
-        for start in range(0, len(texts), at_once):
-            out += [ids + END for ids in held[0].encode(texts.iloc[start:start + at_once].tolist())]
-        return pd.Series(out, dtype=object)
+        return pd.Series([held[0].encode(text) + END for text in texts], dtype=object)
 
     return encode.asNondeterministic()(text)  # so that the optimizer never computes it twice
 

@@ -111,7 +111,7 @@ def token_matrices(docs: DataFrame, capacity: int = 2048, rows: int = 64, block_
                         ("doc_ids", pa.list_(pa.int64())), ("starts", pa.list_(pa.int64()))])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(definition, remembered=200_000)
+        encoder = ChunkEncoder(definition)
         number = TaskContext.get().partitionId() << 40
         held: list[tuple[int | None, int, np.ndarray]] = []
         tokens = 0
@@ -123,13 +123,10 @@ def token_matrices(docs: DataFrame, capacity: int = 2048, rows: int = 64, block_
                 number += 1
 
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                coded = encoder.encode(part.column(1).to_pylist())
-                for doc, data in zip(part.column(0).to_pylist(), coded):
-                    ids = np.frombuffer(data + END, "<u4")
-                    held += [(doc, k, ids[k:k + capacity]) for k in range(0, len(ids), capacity)]
-                    tokens += len(ids)
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = np.frombuffer(encoder.encode(text.as_py()) + END, "<u4")
+                held += [(doc, k, ids[k:k + capacity]) for k in range(0, len(ids), capacity)]
+                tokens += len(ids)
                 if tokens >= block_tokens:
                     yield from flush()
                     held, tokens = [], 0
