@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,3 +34,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def saved_in_buckets(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Save rows that are already partitioned by `key` as a table in buckets of it.
+
+    Later joins and groupings on the key read the buckets as they are, without a shuffle.
+    """
+    spark = df.sparkSession
+    table = f"{name}_{uuid.uuid4().hex}"
+    (df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+     .option("path", scratch_path(spark, name)).saveAsTable(table))
+    return spark.table(table)

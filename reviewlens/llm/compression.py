@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.common import fold, lower_ascii, read_documents, saved
+from reviewlens.llm.common import fold, lower_ascii, read_documents, saved_in_buckets
 
 ORDER = 4
 END = b"\xff"  # closes every text; UTF-8 never contains it
@@ -80,7 +80,9 @@ def block_counts(table: pa.Table) -> pa.Table:
             (unseen if test else words).update(text.split() + [END_TOKEN])
         keys = longest_contexts(texts[a:b])
         train = np.repeat(~held_out[a:b], [len(t) + 1 for t in texts[a:b]])
-        found.append(sums(keys, train))
+        for chosen in (train, ~train):
+            distinct, n = np.unique(keys[chosen], return_counts=True)
+            found.append((distinct, n if chosen is train else np.zeros_like(n)))
     keys, n = sums(*map(np.concatenate, zip(*found)))
     total = [(keys, n)]
     for length in range(ORDER + 1, 1, -1):  # every byte also counts in all its shorter contexts
@@ -184,7 +186,8 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", text: str = "text",
     block = F.pmod(F.xxhash64(doc_id, text), F.lit(size // block_bytes + 1)).cast("int")
     blocks = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(held_out).alias("held_out"),
                          body.cast("binary").alias("body"), block.alias("block"))
-    requests = saved(blocks.groupBy("block").applyInArrow(block_counts, "block int, key long, n long"), "ppm-counts")
+    requests = blocks.groupBy("block").applyInArrow(block_counts, "block int, key long, n long")
+    requests = saved_in_buckets(requests.repartition("key"), "key", "ppm_counts")
     words = requests.where("key < 0").groupBy("key").agg(F.sum("n").alias("n")).agg(F.sum("n"), F.count_if(F.col("n") > 0))
     tokens, distinct = (int(x or 0) for x in words.first())
     parts = requests.select("block", "key").join(context_model(requests), "key")

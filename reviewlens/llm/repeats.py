@@ -13,7 +13,6 @@ anchor are sorted together, aligned at it.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.common import read_documents, saved
-from reviewlens.session import scratch_path
+from reviewlens.llm.common import read_documents, saved, saved_in_buckets
 
 ANCHOR = 64
 CHUNK = 1 << 20
@@ -160,12 +158,8 @@ def count_windows(passages: DataFrame, width: int) -> DataFrame:
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
     """(text_id, body, copies), stored in buckets of text_id so that later joins leave the texts in place."""
-    spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = f"distinct_texts_{uuid.uuid4().hex}"
-    (docs.groupBy("text_id").agg(F.first("body").alias("body"), F.count(F.lit(1)).alias("copies"))
-     .write.bucketBy(buckets, "text_id").option("path", scratch_path(spark, "texts")).saveAsTable(name))
-    return spark.table(name)
+    copies = docs.groupBy("text_id").agg(F.first("body").alias("body"), F.count(F.lit(1)).alias("copies"))
+    return saved_in_buckets(copies, "text_id", "distinct_texts")
 
 
 def repeated_spans(texts: DataFrame, width: int, most: int = 50_000) -> DataFrame:
