@@ -95,8 +95,7 @@ def tip_store_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
 
 def review_store_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Upsert the reviews of `input_dir` into the current reviews table at `<output>/current_reviews`."""
-    delivery = f"{input_dir.rstrip('/')}/reviews"
-    stores.upsert_reviews(spark, f"{output_dir}/current_reviews", delivery, read_table(spark, input_dir, "reviews"))
+    stores.upsert_reviews(f"{output_dir}/current_reviews", read_table(spark, input_dir, "reviews"))
 
 
 def load_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
@@ -140,11 +139,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--input", required=True, help="folder holding the exported <table>.parquet files")
     parser.add_argument("--output", required=True, help="folder for stages and results")
     parser.add_argument("--master", default=None, help="Spark master when not launched by spark-submit, e.g. local[8]")
+    parser.add_argument("--positive-words", help="Parquet word list that monthly_sentiment uses instead of the input's")
+    parser.add_argument("--negative-words", help="the same for negative words")
     args = parser.parse_args(argv)
+    lists = {"positive_path": args.positive_words, "negative_path": args.negative_words}
+    if any(lists.values()) and args.job != "monthly_sentiment":
+        parser.error("only monthly_sentiment takes word lists")
     from reviewlens.session import build_session
 
     spark = build_session(f"reviewlens-{args.job}", master=args.master)
-    JOBS[args.job](spark, args.input, args.output)
+    JOBS[args.job](spark, args.input, args.output, **{k: v for k, v in lists.items() if v})
 
 
 if __name__ == "__main__":

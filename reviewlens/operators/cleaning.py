@@ -65,11 +65,10 @@ def load_businesses(businesses: DataFrame) -> DataFrame:
 
 
 def ambiguous_businesses(businesses: DataFrame) -> DataFrame:
-    """The quarantined business rows: invalid ids, or ids with differing rows."""
+    """Every raw business row left out: invalid ids, or ids with differing rows, repeats included."""
     invalid = businesses.where(~is_valid_id("business_id")).withColumn("reason", F.lit("invalid_id"))
-    distinct_rows = business_rows(businesses)
-    counts = distinct_rows.groupBy("business_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    ambiguous = distinct_rows.join(counts.select("business_id"), "business_id", "left_semi").withColumn(
+    counts = business_rows(businesses).groupBy("business_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    ambiguous = businesses.join(counts.select("business_id"), "business_id", "left_semi").withColumn(
         "reason", F.lit("ambiguous_id")
     )
     return invalid.unionByName(ambiguous)

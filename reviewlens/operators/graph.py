@@ -57,7 +57,7 @@ def connected_components(pairs: DataFrame, a: str = "item_a", b: str = "item_b")
 
 
 def pagerank(pairs: DataFrame, weight: str = "support", damping: float = 0.85, tol: float = 1e-8,
-             max_rounds: int = 500, rounds_per_check: int = 10, a: str = "item_a", b: str = "item_b") -> DataFrame:
+             rounds_per_check: int = 10, a: str = "item_a", b: str = "item_b") -> DataFrame:
     """(node, rank): weighted PageRank over undirected pairs, each pair an edge both ways.
 
     rank(v) = (1 - d) / N + d * sum_u rank(u) * w(u, v) / W(u), by power
@@ -65,19 +65,17 @@ def pagerank(pairs: DataFrame, weight: str = "support", damping: float = 0.85, t
     `tol` (the distance to the fixed point is then below about tol * d / (1 - d)).
 
     Every node of an undirected edge list receives rank from its neighbours,
-    so a round is one join and one grouped sum. The transition table is
-    hash-partitioned by source once and checkpointed with that layout; the
-    ranks come out of the grouped sum partitioned by node, so each round
-    shuffles only the contributions, never the edges.
+    so a round is one join and one grouped sum. The
+    pairs are saved before use, so they are computed once. Damping makes
+    the largest change shrink every round, so the iteration ends.
     """
     spark = pairs.sparkSession
     checkpoint_root(spark)
-    edges = undirected_edges(pairs, a, b, weight)
+    edges = undirected_edges(pairs.select(a, b, weight).checkpoint(), a, b, weight)
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_W"))
     transitions = (
         edges.join(out_weight, "src")
         .select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
-        .repartition("src")
         .checkpoint()
     )
     n = out_weight.count()
@@ -91,8 +89,7 @@ def pagerank(pairs: DataFrame, weight: str = "support", damping: float = 0.85, t
     ranks = out_weight.select(
         F.col("src").alias("node"), (F.lit(base) + F.lit(damping) * F.col("_W") / F.lit(total)).alias("rank")
     ).checkpoint()
-    done = 0
-    while done < max_rounds:
+    while True:
         prev = ranks
         for _ in range(rounds_per_check):
             ranks = (
@@ -101,7 +98,6 @@ def pagerank(pairs: DataFrame, weight: str = "support", damping: float = 0.85, t
                 .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("rank") * F.col("p"))).alias("rank"))
             )
         ranks = ranks.checkpoint()
-        done += rounds_per_check
         delta = ranks.join(prev.withColumnRenamed("rank", "_old"), "node").agg(
             F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("d")
         ).first()["d"]

@@ -35,12 +35,12 @@ def fit_biases(train: DataFrame, user: str, item: str, r: str, reg: float = 5.0,
             .groupBy(item)
             .agg((F.sum(F.col(r) - F.lit(mu) - F.col("b_u")) / (F.count(F.lit(1)) + F.lit(reg))).alias("b_i"))
         )
+        b_item = b_item.checkpoint()
         b_user = (
             train.join(b_item, item)
             .groupBy(user)
             .agg((F.sum(F.col(r) - F.lit(mu) - F.col("b_i")) / (F.count(F.lit(1)) + F.lit(reg))).alias("b_u"))
         )
-        b_item = b_item.checkpoint()
         b_user = b_user.checkpoint()
     return mu, b_user, b_item
 
@@ -86,7 +86,7 @@ def classify_polarity(labeled: DataFrame, held_out: Column, lexicon: DataFrame,
     classifier sees nothing but those text features.
     """
     checkpoint_root(labeled.sparkSession)
-    scored = opinion_features(with_sentiment(labeled.withColumn("_held", held_out), lexicon, text=text, key=key))
+    scored = opinion_features(with_sentiment(labeled.withColumn("_held", held_out), lexicon, text=text))
     scored = scored.checkpoint()
     model = polarity_pipeline().fit(scored.where(~F.col("_held")))
     out = model.transform(scored.where(F.col("_held")))

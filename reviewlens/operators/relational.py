@@ -86,17 +86,3 @@ def ranked(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -
     top = top_k(df, k, order)
     w = Window.orderBy(*order)
     return top.withColumn(rank_col, F.row_number().over(w))
-
-
-# Largest dimension, in rows, that is broadcast to every task of a join.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """`dim` marked for broadcast when its row count is at most `max_rows`, else unchanged.
-
-    The count is one cheap action on a dimension table; above the limit the
-    join is left to the planner (a shuffle join with adaptive skew handling).
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim

@@ -2,9 +2,8 @@
 
 A text's tokens are counted against the lexicon inside the row: the word
 lists become two hash sets (`InSet`) in the filter expression, so scoring is a
-projection with no shuffle and no exploded token rows. The lexicon is a small
-fixed table; it is inlined only while it stays under `max_inline_words`, and
-larger lexicons go through an exploded join instead.
+projection with no shuffle and no exploded token rows, in batch and in
+streams. The lexicon is two word lists, a vocabulary that does not grow with the reviews.
 """
 
 from __future__ import annotations
@@ -14,61 +13,26 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import tokens
 
-MAX_INLINE_WORDS = 100_000
-
-
-def _word_sets(lexicon: DataFrame, max_inline_words: int) -> tuple[list[str], list[str]] | None:
-    """The positive and negative words, when the lexicon is small enough to inline."""
-    head = lexicon.select("word", "polarity").limit(max_inline_words + 1).collect()
-    if len(head) > max_inline_words:
-        return None
-    pos = sorted(r["word"] for r in head if r["polarity"] > 0)
-    neg = sorted(r["word"] for r in head if r["polarity"] < 0)
-    return pos, neg
-
-
-def with_sentiment(df: DataFrame, lexicon: DataFrame, text: str = "text", max_inline_words: int = MAX_INLINE_WORDS,
-                   key: str | None = None) -> DataFrame:
+def with_sentiment(df: DataFrame, lexicon: DataFrame, text: str = "text") -> DataFrame:
     """Add n_tokens, n_positive, n_negative and sentiment = (pos - neg) / n_tokens.
 
     sentiment is NULL for texts without tokens. A token is positive if it is a
-    positive word, else negative if it is a negative one; repeats count. `key`
-    (a unique row id) is needed only for lexicons too large to inline.
+    positive word, else negative if it is a negative one; repeats count.
     """
-    sets = _word_sets(lexicon, max_inline_words)
-    toks = tokens(text)
-    if sets is not None:
-        pos, neg = sets
-
-        def count_in(words: list[str]):
-            if not words:
-                return F.lit(0)
-            return F.size(F.filter(F.col("_tok"), lambda t: t.isin(*words)))
-
-        scored = (
-            df.withColumn("_tok", toks)
-            .withColumn("n_tokens", F.size("_tok"))
-            .withColumn("n_positive", count_in(pos))
-            .withColumn("n_negative", count_in(neg))
-            .drop("_tok")
-        )
-    else:
-        if key is None:
-            raise ValueError("a unique key column is needed to score against a large lexicon")
-        hits = (
-            df.select(key, F.explode(toks).alias("word"))
-            .join(lexicon, "word", "inner")
-            .groupBy(key)
-            .agg(
-                F.count(F.when(F.col("polarity") > 0, 1)).alias("n_positive"),
-                F.count(F.when(F.col("polarity") < 0, 1)).alias("n_negative"),
-            )
-        )
-        scored = (
-            df.withColumn("n_tokens", F.size(toks))
-            .join(hits, key, "left")
-            .fillna(0, ["n_positive", "n_negative"])
-        )
+    words: dict[bool, list[str]] = {True: [], False: []}
+    for row in lexicon.select("word", "polarity").collect():
+        words[row["polarity"] > 0].append(row["word"])
+
+    def count_in(chosen: list[str]):
+        return F.size(F.filter(F.col("_tok"), lambda t: t.isin(chosen))) if chosen else F.lit(0)
+
+    scored = (
+        df.withColumn("_tok", tokens(text))
+        .withColumn("n_tokens", F.size("_tok"))
+        .withColumn("n_positive", count_in(words[True]))
+        .withColumn("n_negative", count_in(words[False]))
+        .drop("_tok")
+    )
     n = F.col("n_tokens")
     sentiment = F.when(n > 0, (F.col("n_positive") - F.col("n_negative")) / n)
     return scored.withColumn("n_tokens", n.cast("int")).withColumn(

@@ -81,7 +81,7 @@ QUARANTINED_BUSINESSES_SQL = f"""WITH business_distinct AS (
 )
 SELECT *, 'invalid_id' AS reason FROM businesses WHERE NOT {valid_id('business_id')}
 UNION ALL
-SELECT *, 'ambiguous_id' AS reason FROM business_distinct
+SELECT *, 'ambiguous_id' AS reason FROM businesses
 WHERE business_id IN (SELECT business_id FROM business_distinct GROUP BY business_id HAVING count(*) > 1)"""
 
 LOAD_LEXICON_SQL = f"WITH {LEXICON} SELECT word, polarity FROM lexicon"

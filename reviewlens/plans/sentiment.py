@@ -14,7 +14,7 @@ from reviewlens.plans.sql_common import CLEAN_BUSINESSES, CURRENT_REVIEWS, LEXIC
 
 def scored_current(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current reviews with n_tokens, n_positive, n_negative and sentiment."""
-    return with_sentiment(inputs.current(spark, base_dir), inputs.lexicon(spark, base_dir), key="review_id")
+    return with_sentiment(inputs.current(spark, base_dir), inputs.lexicon(spark, base_dir))
 
 
 def review_sentiment_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -24,11 +24,7 @@ def review_sentiment_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_sentiment_from(loaded: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Mean sentiment and mean stars per month name of typed review rows, all years pooled."""
-    rows = with_sentiment(
-        loaded.select(F.monotonically_increasing_id().alias("_rid"), "stars", "review_date", "text"),
-        lexicon,
-        key="_rid",
-    )
+    rows = with_sentiment(loaded.select("stars", "review_date", "text"), lexicon)
     return (
         rows.groupBy(month_name("review_date").alias("month"))
         .agg(F.avg("sentiment").alias("avg_sentiment"), F.avg("stars").alias("avg_stars"))

@@ -4,11 +4,11 @@ A tip is identified by (user_id, business_id, tip_date, text), NULLs equal to
 each other. The store holds one row per identity with the largest non-NULL
 likes and the number of delivered rows (copies) carrying it.
 
-The store, and the current-reviews table keyed by review_id, are versioned
-tables (`sources.versioned`): merging a named delivery writes the next
-version as the previous one combined with the delivery's rows; a delivery
-already listed is skipped, so rerunning a merge with the same inputs adds
-nothing, and a merge stopped half-way leaves the previous version intact.
+Both stores only ever add files and are resolved when read. The tip store keeps
+the combined rows of each source file in a partition of its own, which a rerun
+replaces, so no file counts twice however its path is written. The current
+reviews table appends deliveries; the latest version of a review wins on
+reading, so merging rows again changes nothing.
 """
 
 from __future__ import annotations
@@ -23,15 +23,15 @@ from reviewlens.operators.versions import latest_versions
 from reviewlens.plans import inputs
 from reviewlens.plans.loading import FEED_FIELDS
 from reviewlens.plans.sql_common import mdy_date
-from reviewlens.sources import feed, versioned
+from reviewlens.sources import feed, fs
 
 IDENTITY = ("user_id", "business_id", "tip_date", "text")
 STORE_COLUMNS = (*IDENTITY, "likes", "n_copies")
 
 
-def tip_rows_from_table(tips: DataFrame) -> DataFrame:
-    """Rows of the tips table as (identity, likes) with the parsed tip date."""
-    return tips.select("user_id", "business_id", parse_mdy_date("tip_date").alias("tip_date"), "text", "likes")
+def tip_rows_from_table(tips: DataFrame, *keep: str) -> DataFrame:
+    """Rows of the tips table as (identity, likes) with the parsed tip date and the columns `keep`."""
+    return tips.select("user_id", "business_id", parse_mdy_date("tip_date").alias("tip_date"), "text", "likes", *keep)
 
 
 def tip_rows_from_lines(lines: DataFrame) -> DataFrame:
@@ -39,15 +39,15 @@ def tip_rows_from_lines(lines: DataFrame) -> DataFrame:
     return feed.load_tip_lines(lines).select(*IDENTITY, "likes")
 
 
-def combine(rows: DataFrame) -> DataFrame:
-    """One row per identity: the largest non-NULL likes and the number of copies.
+def combine(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per identity (and `keys`): the largest non-NULL likes and the number of copies.
 
     Rows already combined may be fed again with their `n_copies`; raw rows
     count one copy each. The aggregate combines map-side, so a tip repeated
     many times collapses to one row per task before the shuffle.
     """
     copies = F.col("n_copies") if "n_copies" in rows.columns else F.lit(1)
-    return rows.select(*IDENTITY, "likes", copies.alias("_c")).groupBy(*IDENTITY).agg(
+    return rows.withColumn("_c", copies).groupBy(*keys, *IDENTITY).agg(
         F.max("likes").cast("int").alias("likes"), F.sum("_c").cast("long").alias("n_copies")
     )
 
@@ -67,24 +67,19 @@ STORE_SCHEMA = T.StructType([
 ])
 
 
-def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """The latest committed version of the tip store (empty if there is none)."""
-    return versioned.read_latest(spark, store_path, STORE_SCHEMA)
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if fs.exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def store_deliveries(spark: SparkSession, store_path: str) -> set[str]:
-    """Names of the deliveries merged into the tip store."""
-    return versioned.deliveries(spark, store_path)
+def read_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """The tip store over all source files merged so far (empty if there is none)."""
+    return combine(_read(spark, store_path, STORE_SCHEMA))
 
 
-def merge_delivery(spark: SparkSession, store_path: str, delivery: str, rows: DataFrame) -> bool:
-    """Merge one named delivery of (identity, likes) rows; False if it was merged before."""
-    done = store_deliveries(spark, store_path)
-    if delivery in done:
-        return False
-    merged = combine(read_store(spark, store_path).unionByName(rows.withColumn("n_copies", F.lit(1).cast("long"))))
-    versioned.commit(spark, store_path, merged, done | {delivery})
-    return True
+def merge_tips(store_path: str, rows: DataFrame) -> None:
+    """Merge (identity, likes, source) rows; the rows of each source replace what it delivered before."""
+    (combine(rows, "source").write.partitionBy("source").mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(store_path))
 
 
 REVIEW_STORE_SCHEMA = T.StructType([
@@ -97,31 +92,27 @@ REVIEW_STORE_SCHEMA = T.StructType([
 
 def read_review_store(spark: SparkSession, store_path: str) -> DataFrame:
     """The current reviews table: one row per review_id, the winning version."""
-    return versioned.read_latest(spark, store_path, REVIEW_STORE_SCHEMA)
+    return latest_versions(_read(spark, store_path, REVIEW_STORE_SCHEMA)).select(*REVIEW_STORE_SCHEMA.fieldNames())
 
 
-def upsert_reviews(spark: SparkSession, store_path: str, delivery: str, reviews: DataFrame) -> bool:
-    """Merge a named delivery of raw review rows into the current reviews table keyed by review_id.
+def upsert_reviews(store_path: str, reviews: DataFrame) -> None:
+    """Merge a delivery of raw review rows into the current reviews table keyed by review_id.
 
     The winner per id is the maximum of the version order (latest arrival,
     then stars, text, date, user, business), so an older version arriving
-    later never replaces a newer one, and merging the same rows twice changes
-    nothing. Returns False when the delivery was merged before.
+    later never replaces a newer one.
     """
-    done = versioned.deliveries(spark, store_path)
-    if delivery in done:
-        return False
-    merged = latest_versions(read_review_store(spark, store_path).unionByName(load_reviews(reviews)))
-    versioned.commit(spark, store_path, merged.select(*REVIEW_STORE_SCHEMA.fieldNames()), done | {delivery})
-    return True
+    current = latest_versions(load_reviews(reviews)).select(*REVIEW_STORE_SCHEMA.fieldNames())
+    current.write.mode("append").parquet(store_path)
 
 
 def tip_store_job(spark: SparkSession, input_dir: str, store_path: str) -> None:
     """Merge the tips table and the raw export of `input_dir` into the store at `store_path`."""
-    merge_delivery(spark, store_path, f"{input_dir.rstrip('/')}/tips",
-                   tip_rows_from_table(inputs.table(spark, input_dir, "tips")))
-    merge_delivery(spark, store_path, f"{input_dir.rstrip('/')}/tip_feed_lines",
-                   tip_rows_from_lines(inputs.table(spark, input_dir, "tip_feed_lines")))
+    source = F.md5(F.input_file_name())
+    tips = inputs.table(spark, input_dir, "tips").withColumn("source", source)
+    lines = inputs.table(spark, input_dir, "tip_feed_lines")
+    merge_tips(store_path, tip_rows_from_table(tips, "source"))
+    merge_tips(store_path, tip_rows_from_lines(lines).withColumn("source", source))
 
 
 TIP_STORE_UPSERT_SQL = f"""WITH {FEED_FIELDS},

@@ -25,7 +25,6 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewlens.functions.columns import is_valid_id, parse_mdy_date
 from reviewlens.operators.activity import first_last_count
 from reviewlens.operators.cleaning import load_lexicon, load_reviews
-from reviewlens.operators.relational import broadcast_if_small
 from reviewlens.operators.sentiment import with_sentiment
 from reviewlens.operators.versions import latest_versions
 from reviewlens.plans.activity import USER_TIP_ACTIVITY_SQL
@@ -130,14 +129,13 @@ def start_city_tip_counts(tips: DataFrame, businesses: DataFrame, out: str, chec
                           trigger: dict | None = None) -> StreamingQuery:
     """Tips joined to the static business rows, counted per stored city; each batch publishes all counts.
 
-    The business table is a dimension of bounded size; it is broadcast to the
-    stream when its row count is under the limit of `broadcast_if_small`.
+    Spark broadcasts the business table while its size in bytes is under the session's threshold.
     """
     b = businesses.where(is_valid_id("business_id")).select("business_id", "city").where(
         F.col("city").isNotNull() & (F.col("city") != F.lit(""))
     )
     t = tips.where(is_valid_id("business_id")).select("business_id")
-    counts = t.join(broadcast_if_small(b), "business_id", "inner").groupBy("city").agg(
+    counts = t.join(b, "business_id", "inner").groupBy("city").agg(
         F.count(F.lit(1)).cast("long").alias("n")
     )
     return _start(counts, "city_tip_counts", _changelog(out), checkpoint, "complete", trigger)

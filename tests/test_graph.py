@@ -64,3 +64,8 @@ def test_business_pagerank_matches_dense_iteration(spark):
     assert set(got) == set(want)
     for k, v in want.items():
         assert abs(got[k] - v) <= 1e-6 * v
+
+
+def test_long_chain_is_one_component(spark):
+    chain = spark.range(600).selectExpr("id AS item_a", "id + 1 AS item_b")
+    assert connected_components(chain).select("component_id", "component_size").distinct().collect() == [(0, 601)]

@@ -61,9 +61,8 @@ def test_review_store_upsert_is_idempotent_and_keeps_newest(spark, tmp_out):
         F.col("ingested_at") < F.lit(newest) - F.expr("INTERVAL 400 DAYS"))
     store = f"{tmp_out}/current"
     # Newer deliveries first, then the older ones: older versions must not win.
-    assert stores.upsert_reviews(spark, store, "late", late)
-    assert stores.upsert_reviews(spark, store, "early", early)
-    assert not stores.upsert_reviews(spark, store, "early", early)
+    for delivery in (late, early, early):
+        stores.upsert_reviews(store, delivery)
     want = rows_of_spark(loading.current_reviews(spark, base))
     assert rows_of_spark(stores.read_review_store(spark, store)) == want
     jobs.review_store_job(spark, base, tmp_out)

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlens.plans import activity, archives, cities, sentiment, similarity
+from reviewlens.operators.sentiment import with_sentiment
+from reviewlens.plans import activity, archives, cities, inputs, sentiment, similarity
 from tests.conftest import data_dir, rows_of_spark
 
 
@@ -33,8 +34,8 @@ def test_upper_casing_text_changes_no_score(spark):
     lex = inputs.lexicon(spark, base)
     upper = cur.withColumn("text", F.upper("text"))
     cols = ["review_id", "n_tokens", "n_positive", "n_negative", "sentiment"]
-    a = with_sentiment(cur, lex, key="review_id").select(*cols)
-    b = with_sentiment(upper, lex, key="review_id").select(*cols)
+    a = with_sentiment(cur, lex).select(*cols)
+    b = with_sentiment(upper, lex).select(*cols)
     assert rows_of_spark(a) == rows_of_spark(b)
 
 
@@ -45,13 +46,12 @@ def test_year_archive_is_disjoint_and_complete(spark):
     assert per_year == rows.count() == rows.select("line_id").distinct().count()
 
 
-def test_results_survive_repartitioning(spark):
+def test_results_survive_repartitioning(spark, tmp_out):
     base = data_dir("odd")
-    pairs = similarity.supported_business_pairs(spark, base)
-    shuffled = spark.createDataFrame(pairs.collect(), pairs.schema).repartition(7)
-    assert rows_of_spark(pairs) == rows_of_spark(shuffled)
-    act = activity.user_tip_activity(spark, base)
-    assert rows_of_spark(act) == rows_of_spark(act.repartition(5))
+    for table in ("reviews", "tips"):
+        spark.read.parquet(f"{base}/{table}.parquet").repartition(7).write.parquet(f"{tmp_out}/{table}.parquet")
+    for analysis in (similarity.supported_business_pairs, activity.user_tip_activity, activity.user_review_activity):
+        assert rows_of_spark(analysis(spark, base)) == rows_of_spark(analysis(spark, tmp_out))
 
 
 def test_sample_size_within_binomial_bounds(spark):
@@ -79,14 +79,10 @@ def test_plans_have_no_python_or_cartesian_nodes(spark):
     assert "TakeOrderedAndProject" in top
 
 
-def test_large_lexicon_join_path_matches_inline_sets(spark):
-    from reviewlens.operators.sentiment import with_sentiment
-    from reviewlens.plans import inputs
-
-    base = data_dir("odd")
-    cur = inputs.current(spark, base).select("review_id", "text")
-    lex = inputs.lexicon(spark, base)
+def test_large_lexicon_scores_like_a_small_one(spark):
+    cur = inputs.current(spark, data_dir("odd"))
+    lexicon = inputs.lexicon(spark, data_dir("odd"))
+    more = spark.range(101_000).selectExpr("concat('no-such-word-', id) AS word", "1 AS polarity")
     cols = ["review_id", "n_tokens", "n_positive", "n_negative", "sentiment"]
-    inline = with_sentiment(cur, lex, key="review_id").select(*cols)
-    joined = with_sentiment(cur, lex, key="review_id", max_inline_words=10).select(*cols)
-    assert rows_of_spark(inline) == rows_of_spark(joined)
+    large = with_sentiment(cur, lexicon.unionByName(more)).select(*cols)
+    assert rows_of_spark(large) == rows_of_spark(with_sentiment(cur, lexicon).select(*cols))
