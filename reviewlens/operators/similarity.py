@@ -2,9 +2,8 @@
 
 Ratings are (owner, item, stars) rows. Pairs are generated by a self-join on
 the owner after pruning items that cannot reach the support threshold, then
-reduced by a pair aggregate that combines map-side. The self-join is a plain
-equi-join, so adaptive execution splits a hot owner's partition across tasks
-instead of building one basket's pairs in one task.
+reduced by a pair aggregate that combines map-side. Large baskets are joined
+block against block, so one owner's pairs are built by many tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +15,23 @@ from reviewlens.functions.columns import DEFAULT_INVALID, is_valid_id
 from reviewlens.operators.relational import top_k_per_group
 from reviewlens.session import checkpoint_root
 
-PAIR_SCHEMA_COLS = ("item_a", "item_b", "support", "cosine")
+BLOCK_ENTRIES = 1000
+
+
+def owner_combinations(entries: DataFrame, owner: str, by: str, left: dict[str, str],
+                       right: dict[str, str]) -> DataFrame:
+    """Every combination of two of an owner's rows: columns `left` of one and `right` of the other (new: old name).
+
+    An owner's rows are dealt by column `by` into blocks of about
+    `BLOCK_ENTRIES`. Each pair of blocks is a join key of its own, so no task
+    builds more than about a million combinations for one key.
+    """
+    sizes = entries.groupBy(owner).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ENTRIES).alias("_blocks"))
+    dealt = entries.join(sizes, owner).withColumn("_block", F.pmod(F.xxhash64(by), F.col("_blocks")))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))
+    a = dealt.select(owner, *[F.col(c).alias(n) for n, c in left.items()], F.col("_block").alias("_i"), every.alias("_j"))
+    b = dealt.select(owner, *[F.col(c).alias(n) for n, c in right.items()], every.alias("_i"), F.col("_block").alias("_j"))
+    return a.join(b, [owner, "_i", "_j"]).drop("_i", "_j")
 
 
 def ratings(loaded_reviews: DataFrame, user: str = "user_id", item: str = "business_id",
@@ -44,12 +59,12 @@ def rating_entries(loaded_reviews: DataFrame, user: str = "user_id", item: str =
 def co_rated_entry_pairs(entries: DataFrame, owner: str = "user_id", item: str = "business_id",
                          r: str = "stars") -> DataFrame:
     """Every owner's pairs of distinct entries, item_a <= item_b; a repeated item pairs with itself."""
-    a = entries.select(owner, F.col(item).alias("item_a"), F.col(r).alias("stars_a"), F.col("_entry").alias("_ea"))
-    b = entries.select(owner, F.col(item).alias("item_b"), F.col(r).alias("stars_b"), F.col("_entry").alias("_eb"))
+    both = owner_combinations(entries, owner, "_entry", {"item_a": item, "stars_a": r, "_ea": "_entry"},
+                              {"item_b": item, "stars_b": r, "_eb": "_entry"})
     ordered = (F.col("item_a") < F.col("item_b")) | (
         (F.col("item_a") == F.col("item_b")) & (F.col("_ea") < F.col("_eb"))
     )
-    return a.join(b, owner, "inner").where(ordered).drop("_ea", "_eb")
+    return both.where(ordered).drop("_ea", "_eb")
 
 
 def rating_baskets(rated: DataFrame, user: str = "user_id", item: str = "business_id") -> DataFrame:
@@ -62,16 +77,10 @@ def rating_baskets(rated: DataFrame, user: str = "user_id", item: str = "busines
     return rated.groupBy(user).agg(F.sort_array(F.collect_list(entry)).alias("items"))
 
 
-def baskets_to_ratings(baskets: DataFrame, user: str = "user_id") -> DataFrame:
-    """Explode baskets back into (user, business_id, stars) rows."""
-    return baskets.select(user, F.explode("items").alias("e")).select(user, "e.business_id", "e.stars")
-
-
 def co_rated_pairs(rated: DataFrame, owner: str = "user_id", item: str = "business_id", r: str = "stars") -> DataFrame:
     """Every owner's pairs of distinct items with both ratings, item_a < item_b."""
-    a = rated.select(F.col(owner), F.col(item).alias("item_a"), F.col(r).alias("stars_a"))
-    b = rated.select(F.col(owner), F.col(item).alias("item_b"), F.col(r).alias("stars_b"))
-    return a.join(b, owner, "inner").where(F.col("item_a") < F.col("item_b"))
+    both = owner_combinations(rated, owner, item, {"item_a": item, "stars_a": r}, {"item_b": item, "stars_b": r})
+    return both.where(F.col("item_a") < F.col("item_b"))
 
 
 def positional_pairs(entries: DataFrame, owner: str = "owner", orientation: str = "sorted") -> DataFrame:
@@ -81,9 +90,9 @@ def positional_pairs(entries: DataFrame, owner: str = "owner", orientation: str
     business pairs with itself); orientation="basket" keeps basket order, so
     (A, B) and (B, A) from differently ordered baskets stay separate pairs.
     """
-    a = entries.select(owner, F.col("pos").alias("pa"), F.col("business_id").alias("ba"), F.col("stars").alias("sa"))
-    b = entries.select(owner, F.col("pos").alias("pb"), F.col("business_id").alias("bb"), F.col("stars").alias("sb"))
-    pairs = a.join(b, owner, "inner").where(F.col("pa") < F.col("pb"))
+    both = owner_combinations(entries, owner, "pos", {"pa": "pos", "ba": "business_id", "sa": "stars"},
+                              {"pb": "pos", "bb": "business_id", "sb": "stars"})
+    pairs = both.where(F.col("pa") < F.col("pb"))
     if orientation == "basket":
         return pairs.select(owner, F.col("ba").alias("item_a"), F.col("bb").alias("item_b"),
                             F.col("sa").alias("stars_a"), F.col("sb").alias("stars_b"))

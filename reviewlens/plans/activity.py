@@ -24,7 +24,7 @@ def user_tip_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _review_activity(spark: SparkSession, base_dir: str, key: str) -> DataFrame:
-    cur = inputs.current(spark, base_dir).where(is_valid_id(key))
+    cur = inputs.current_facts(spark, base_dir).where(is_valid_id(key))
     return cur.groupBy(key).agg(
         F.min("review_date").alias("first_date"),
         F.max("review_date").alias("last_date"),
@@ -48,7 +48,7 @@ def user_tip_and_review_activity(spark: SparkSession, base_dir: str) -> DataFram
     tips = user_tips(spark, base_dir).select(
         "user_id", F.col("tip_date").alias("d"), F.lit(1).alias("is_tip"), F.lit(0).alias("is_review")
     )
-    reviews = inputs.current(spark, base_dir).where(is_valid_id("user_id")).select(
+    reviews = inputs.current_facts(spark, base_dir).where(is_valid_id("user_id")).select(
         "user_id", F.col("review_date").alias("d"), F.lit(0).alias("is_tip"), F.lit(1).alias("is_review")
     )
     return tips.unionByName(reviews).groupBy("user_id").agg(
@@ -61,7 +61,7 @@ def user_tip_and_review_activity(spark: SparkSession, base_dir: str) -> DataFram
 
 def rolling_business_rating(spark: SparkSession, base_dir: str, days: int = 90) -> DataFrame:
     """Each dated review with its business's trailing `days`-day review count and mean stars."""
-    cur = inputs.current(spark, base_dir).where(is_valid_id("business_id") & F.col("review_date").isNotNull())
+    cur = inputs.current_facts(spark, base_dir).where(is_valid_id("business_id") & F.col("review_date").isNotNull())
     stats = trailing_window_stats(cur.select("review_id", "business_id", "review_date", "stars"),
                                   "business_id", "review_date", "stars", days)
     return stats.select("review_id", "business_id", "review_date", f"n_{days}d",
@@ -70,7 +70,7 @@ def rolling_business_rating(spark: SparkSession, base_dir: str, days: int = 90)
 
 def user_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly retention of reviewers grouped by the year of their first review."""
-    cur = inputs.current(spark, base_dir).where(is_valid_id("user_id") & F.col("review_date").isNotNull())
+    cur = inputs.current_facts(spark, base_dir).where(is_valid_id("user_id") & F.col("review_date").isNotNull())
     return cohort_retention(cur, "user_id", "review_date")
 
 
@@ -79,7 +79,7 @@ def _city_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     cities = inputs.clean_businesses(spark, base_dir).where(F.col("city_norm").isNotNull()).select(
         "business_id", F.col("city_norm").alias("city")
     )
-    return inputs.current(spark, base_dir).join(cities, "business_id", "inner")
+    return inputs.current_facts(spark, base_dir).join(cities, "business_id", "inner")
 
 
 def top_businesses_per_city(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
@@ -87,7 +87,7 @@ def top_businesses_per_city(spark: SparkSession, base_dir: str, k: int = 5) -> D
     cities = inputs.clean_businesses(spark, base_dir).where(F.col("city_norm").isNotNull()).select(
         "business_id", F.col("city_norm").alias("city")
     )
-    per_business = inputs.current(spark, base_dir).groupBy("business_id").agg(
+    per_business = inputs.current_facts(spark, base_dir).groupBy("business_id").agg(
         F.count(F.lit(1)).cast("long").alias("n_reviews")
     )
     counted = per_business.join(cities, "business_id", "inner")
@@ -102,7 +102,7 @@ def star_distribution_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
     cities = inputs.clean_businesses(spark, base_dir).where(F.col("city_norm").isNotNull()).select(
         "business_id", F.col("city_norm").alias("city")
     )
-    per_business = inputs.current(spark, base_dir).groupBy("business_id", "stars").agg(
+    per_business = inputs.current_facts(spark, base_dir).groupBy("business_id", "stars").agg(
         F.count(F.lit(1)).alias("_n")
     )
     counts = per_business.join(cities, "business_id", "inner").groupBy("city", "stars").agg(
@@ -115,7 +115,7 @@ def star_distribution_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def listed_vs_observed_rating(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listed business stars against the mean stars of its current reviews."""
-    observed = inputs.current(spark, base_dir).groupBy("business_id").agg(
+    observed = inputs.current_facts(spark, base_dir).groupBy("business_id").agg(
         F.avg("stars").alias("observed_stars"), F.count(F.lit(1)).cast("long").alias("n_reviews")
     )
     listed = inputs.clean_businesses(spark, base_dir).select("business_id", F.col("stars").alias("listed_stars"))
@@ -210,7 +210,7 @@ def tip_review_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("long").alias("n_tips"), F.min(parse_mdy_date("tip_date")).alias("first_tip_date"))
     )
     reviews = (
-        inputs.current(spark, base_dir).where(valid)
+        inputs.current_facts(spark, base_dir).where(valid)
         .groupBy("user_id", "business_id")
         .agg(F.count(F.lit(1)).cast("long").alias("n_reviews"), F.min("review_date").alias("first_review_date"))
     )
@@ -229,7 +229,7 @@ def quarterly_rating_shifts(spark: SparkSession, base_dir: str, min_reviews: int
     necessarily adjacent), and change is NULL for its first one. The window
     runs over one business's quarters, a few dozen rows however hot it is.
     """
-    dated = inputs.current(spark, base_dir).where(is_valid_id("business_id") & F.col("review_date").isNotNull())
+    dated = inputs.current_facts(spark, base_dir).where(is_valid_id("business_id") & F.col("review_date").isNotNull())
     per_quarter = (
         dated.groupBy(
             "business_id",

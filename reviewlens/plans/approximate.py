@@ -36,7 +36,7 @@ def approx_distinct_reviewers_by_city(spark: SparkSession, base_dir: str) -> Dat
         "business_id", F.col("city_norm").alias("city")
     )
     users = F.when(is_valid_id("user_id"), F.col("user_id"))
-    per_business = inputs.current(spark, base_dir).groupBy("business_id").agg(
+    per_business = inputs.current_facts(spark, base_dir).groupBy("business_id").agg(
         F.hll_sketch_agg(users, HLL_LG_K).alias("_sketch")
     )
     return (
@@ -73,7 +73,7 @@ def approx_top_tokens(spark: SparkSession, base_dir: str, k: int = 50) -> DataFr
 def rater_sets(spark: SparkSession, base_dir: str, min_raters: int = 10) -> DataFrame:
     """Distinct (business_id, user_id) of valid current reviews, businesses with >= min_raters raters."""
     pairs = (
-        inputs.current(spark, base_dir)
+        inputs.current_facts(spark, base_dir)
         .where(is_valid_id("user_id") & is_valid_id("business_id"))
         .select("business_id", "user_id")
         .distinct()

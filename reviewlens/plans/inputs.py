@@ -1,4 +1,4 @@
-"""Shared, lazily built inputs of the analyses (nothing is cached or collected)."""
+"""Shared inputs of the analyses (nothing is cached or collected)."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators.cleaning import load_businesses, load_lexicon, load_reviews
 from reviewlens.operators.similarity import pair_cosine, ratings
-from reviewlens.operators.versions import current_reviews
+from reviewlens.operators.versions import current_reviews, latest_facts
 from reviewlens.sources.tables import read_table
 
 
@@ -22,6 +22,11 @@ def current(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_reviews(loaded_reviews(spark, base_dir))
 
 
+def current_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current reviews without their text."""
+    return latest_facts(loaded_reviews(spark, base_dir))
+
+
 def clean_businesses(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_businesses(read_table(spark, base_dir, "businesses"))
 

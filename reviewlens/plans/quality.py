@@ -63,7 +63,7 @@ def orphan_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current reviews whose valid business id matches no business row."""
     known = inputs.table(spark, base_dir, "businesses").select("business_id")
     return (
-        inputs.current(spark, base_dir)
+        inputs.current_facts(spark, base_dir)
         .where(is_valid_id("business_id"))
         .join(known, "business_id", "left_anti")
         .select("review_id", "business_id", "review_date")
@@ -88,7 +88,7 @@ def duplicate_review_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_reviews(spark: SparkSession, base_dir: str, days: int = 60) -> DataFrame:
     """Current reviews that arrived more than `days` days after 00:00 of their review date."""
-    cur = inputs.current(spark, base_dir)
+    cur = inputs.current_facts(spark, base_dir)
     due = F.col("review_date").cast("timestamp_ntz") + F.make_dt_interval(days=F.lit(days))
     return cur.where(F.col("review_date").isNotNull() & (F.col("ingested_at") > due)).select(
         "review_id", "business_id", "review_date", "ingested_at",

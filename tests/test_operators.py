@@ -4,7 +4,7 @@ import datetime
 
 from reviewlens.operators.activity import cohort_retention, trailing_window_stats
 from reviewlens.operators.relational import top_k_by_count, top_k_per_group
-from reviewlens.operators.versions import latest_versions
+from reviewlens.operators.versions import latest_facts, latest_versions
 
 D = datetime.date
 T = datetime.datetime
@@ -33,6 +33,18 @@ def test_latest_version_tie_breaks(spark):
     assert got == {"a": (5.0, None), "b": (3.0, "y"), "c": (2.0, "new")}
 
 
+def test_facts_follow_the_text_where_only_it_decides(spark):
+    t = T(2016, 1, 1)
+    rows = [("a", "u1", "b", D(2016, 1, 2), 4.0, "greater", t), ("a", "u2", "b", D(2016, 1, 3), 4.0, "great", t),
+            (None, None, "b", None, 4.0, "x", t), (None, "u1", "b", None, 4.0, None, t),
+            ("c", "u1", "b", None, 4.0, "x", t), ("c", "u1", "b", None, 5.0, "a", t)]
+    df = spark.createDataFrame(rows, "review_id string, user_id string, business_id string, review_date date, "
+                                     "stars double, text string, ingested_at timestamp_ntz")
+    got = {r.review_id: (r.user_id, r.stars) for r in latest_facts(df).collect()}
+    assert got == {"a": ("u1", 4.0), None: (None, 4.0), "c": ("u1", 5.0)}
+    assert latest_facts(df).columns == [c for c in df.columns if c != "text"]
+
+
 def test_cohort_retention_law(spark):
     rows = [("u1", D(2010, 5, 1)), ("u1", D(2012, 1, 1)), ("u2", D(2010, 7, 1)), ("u3", D(2011, 1, 1)),
             ("u3", D(2011, 2, 1)), ("u3", D(2012, 3, 1))]

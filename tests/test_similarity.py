@@ -65,3 +65,11 @@ def test_basket_line_orientation_and_repeats(spark):
     assert sorted_pairs == {("a", "b"): (2, round((8 + 3) / ((4 + 9) ** 0.5 * (16 + 1) ** 0.5), 6)), ("a", "a"): (1, 1.0)}
     basket = {(r.item_a, r.item_b): r.support for r in similarity.pairs_from_lines(lines, 1, "basket").collect()}
     assert basket == {("b", "a"): 1, ("a", "b"): 1, ("a", "a"): 1}
+
+
+def test_large_baskets_are_paired_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(sim, "BLOCK_ENTRIES", 3)
+    rows = [(u, f"b{i:02}", float(i)) for u, n in (("u", 20), ("v", 3), ("w", 1)) for i in range(n)]
+    rated = spark.createDataFrame(rows, "user_id string, business_id string, stars double")
+    got = sorted((r.user_id, r.stars_a, r.stars_b) for r in sim.co_rated_pairs(rated).collect())
+    assert got == sorted((u, a, b) for u, _, a in rows for v, _, b in rows if u == v and a < b)
