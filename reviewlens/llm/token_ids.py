@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -23,28 +25,48 @@ def tokenizer_json(folder: str | None = None, name: str = VOCABULARY) -> str:
 class ChunkIds(dict):
     """Ids of white-space separated chunks, encoded when first asked for.
 
-    Once `remembered` chunks are held they become the older generation, from
-    which chunks still in use are taken over; the rest goes at the next turn.
+    A chunk is split into words as the tokenizer does it, and each word's ids
+    come from the tokenizer's merges. Once `remembered` entries are held they
+    become the older generation, from which those still in use are taken over;
+    the rest goes at the next turn.
     """
 
+    # The vocabulary's word pattern, as far as it concerns printable lower-case ASCII.
+    words = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+    plain = re.compile(rb"[!-@\[-~]+")
+
     def __init__(self, definition: str, remembered: int):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer, self.remembered = Tokenizer.from_str(definition), remembered
+        self.merges = self.tokenizer.model
         self.older: dict[bytes, bytes] = {}
 
     def __missing__(self, chunk: bytes) -> bytes:
         ids = self.older.get(chunk)
         if ids is None:
-            found = self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids
-            ids = struct.pack(f"<{len(found)}I", *found)
+            ids = self.encode(chunk)
         if len(self) >= self.remembered:
             self.older = dict(self)
             self.clear()
         self[chunk] = ids
         return ids
 
+    def encode(self, chunk: bytes) -> bytes:
+        if b"<|" in chunk:  # may hold a special token
+            found = self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids
+        elif self.plain.fullmatch(chunk):
+            words = self.words.findall(chunk)
+            if len(words) > 1:
+                return b"".join([self[word] for word in words])
+            found = [token.id for token in self.merges.tokenize(chunk.decode())]
+        else:
+            text = self.tokenizer.normalizer.normalize_str(chunk.decode())
+            words = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
+            found = [token.id for word, _ in words for token in self.merges.tokenize(word)]
+        return struct.pack(f"<{len(found)}I", *found)
+
 
 class ChunkEncoder:
     """Encodes texts chunk by chunk.
@@ -54,7 +76,7 @@ class ChunkEncoder:
     repeats most chunks, and a lookup is far cheaper than merging.
     """
 
-    def __init__(self, definition: str, remembered: int = 250_000):
+    def __init__(self, definition: str, remembered: int = 1_000_000):
         parts = json.loads(definition)
         if "Lowercase" not in json.dumps(parts["normalizer"]) or "\\\\s" not in json.dumps(parts["pre_tokenizer"]):
             raise ValueError("the vocabulary must ignore case and split texts at white space")
@@ -67,15 +89,21 @@ class ChunkEncoder:
         return b"".join(map(self.ids.__getitem__, data.split()))
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> ChunkEncoder:
+    """One encoder for all tasks a Python worker runs, so later tasks find the chunks of earlier ones.
+
+    Its two generations of a million short entries take up to about 400 MB.
+    """
+    return ChunkEncoder(definition)
+
+
 def encoded(text: str | Column, definition: str) -> Column:
     """Binary column: the text's ids followed by id 0; NULL counts as empty."""
-    held: list[ChunkEncoder] = []
-
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        if not held:
-            held.append(ChunkEncoder(definition))
-        return pd.Series([held[0].encode(text) + END for text in texts], dtype=object)
+        encoder = worker_encoder(definition)
+        return pd.Series([encoder.encode(text) + END for text in texts], dtype=object)
 
     return encode.asNondeterministic()(text)  # so that the optimizer never computes it twice
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.common import read_documents
-from reviewlens.llm.token_ids import END, ChunkEncoder, tokenizer_json
+from reviewlens.llm.token_ids import END, tokenizer_json, worker_encoder
 
 MATRIX = ("matrix_id long, sequences int, capacity int, ids binary, positions binary, "
           "segment_ends array<int>, doc_ids array<long>, starts array<long>")
@@ -111,7 +111,7 @@ def token_matrices(docs: DataFrame, capacity: int = 2048, rows: int = 64, block_
                         ("doc_ids", pa.list_(pa.int64())), ("starts", pa.list_(pa.int64()))])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(definition)
+        encoder = worker_encoder(definition)
         number = TaskContext.get().partitionId() << 40
         held: list[tuple[int | None, int, np.ndarray]] = []
         tokens = 0
