@@ -10,7 +10,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import relational as rel
@@ -18,7 +18,7 @@ from reviewlens.operators import similarity as sim
 from reviewlens.operators.activity import first_last_count
 from reviewlens.operators.cleaning import load_lexicon
 from reviewlens.operators.sampling import bernoulli_sample
-from reviewlens.plans import archives, inputs, loading, sentiment, similarity, stores
+from reviewlens.plans import archives, exports, inputs, loading, sentiment, similarity, stores
 from reviewlens.plans.activity import user_tips
 from reviewlens.sources.archive import write_by_year
 from reviewlens.sources.tables import WORD_LIST, read_table
@@ -42,13 +42,25 @@ def similar_businesses_job(spark: SparkSession, input_dir: str, output_dir: str,
     rated = sim.ratings(inputs.loaded_reviews(spark, input_dir))
     write_lines(basket_lines(sim.rating_baskets(rated)), f"{output_dir}/baskets")
     # The second stage starts from the saved basket lines, as a separate job would.
-    pairs = similarity.pairs_from_lines(read_lines(spark, f"{output_dir}/baskets"), min_support, unique_entries=True)
+    basket_pairs_job(spark, output_dir, output_dir, min_support, k)
+
+
+def basket_pairs_job(spark: SparkSession, input_dir: str, output_dir: str, min_support: int = 10, k: int = 25) -> None:
+    """All supported pairs and the k best, scored from the basket lines saved at `<input>/baskets` alone."""
+    pairs = similarity.pairs_from_lines(read_lines(spark, f"{input_dir}/baskets"), min_support, unique_entries=True)
     pairs.write.mode("overwrite").parquet(f"{output_dir}/pairs")
     best = rel.top_k(spark.read.parquet(f"{output_dir}/pairs"), k, sim.similarity_order())
     line = tsv_line(F.concat_ws(",", "item_a", "item_b"), "support", "cosine")
     write_lines(best.select(line.alias("line")), f"{output_dir}/top", single_file=True)
 
 
+def write_months(months: DataFrame, output_dir: str) -> None:
+    lines = months.orderBy(F.col("month").asc_nulls_first()).select(
+        tsv_line("month", "avg_sentiment", "avg_stars").alias("line")
+    )
+    write_lines(lines, f"{output_dir}/months", single_file=True)
+
+
 def monthly_sentiment_job(spark: SparkSession, input_dir: str, output_dir: str,
                           positive_path: str | None = None, negative_path: str | None = None) -> None:
     """`month<TAB>avg_sentiment<TAB>avg_stars` lines ordered by month; word lists may come from other folders."""
@@ -58,11 +70,7 @@ def monthly_sentiment_job(spark: SparkSession, input_dir: str, output_dir: str,
         lexicon = load_lexicon(pos, neg)
     else:
         lexicon = inputs.lexicon(spark, input_dir)
-    months = sentiment.monthly_sentiment_from(inputs.loaded_reviews(spark, input_dir), lexicon)
-    lines = months.orderBy(F.col("month").asc_nulls_first()).select(
-        tsv_line("month", "avg_sentiment", "avg_stars").alias("line")
-    )
-    write_lines(lines, f"{output_dir}/months", single_file=True)
+    write_months(sentiment.monthly_sentiment_from(inputs.loaded_reviews(spark, input_dir), lexicon), output_dir)
 
 
 def user_activity_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
@@ -73,13 +81,13 @@ def user_activity_job(spark: SparkSession, input_dir: str, output_dir: str) -> N
 
 def tips_archive_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Accepted raw tip lines in a year-partitioned Parquet archive, replaced as a whole on rerun."""
-    write_by_year(archives.tips_by_year_archive(spark, input_dir), f"{output_dir}/tips_by_year", ["line_id"])
+    write_by_year(archives.tips_by_year_archive(spark, input_dir), f"{output_dir}/tips_by_year")
 
 
 def reviews_archive_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Typed reviews in a year-partitioned Parquet archive; a rerun replaces the years it writes."""
     write_by_year(archives.reviews_by_year_archive(spark, input_dir), f"{output_dir}/reviews_by_year",
-                  ["review_id", "ingested_at"], replace="partitions")
+                  replace="partitions")
 
 
 def sample_lines_job(spark: SparkSession, input_dir: str, output_dir: str, fraction: float = 0.8) -> None:
@@ -118,6 +126,32 @@ def load_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
         df.write.mode("overwrite").parquet(f"{output_dir}/{name}")
 
 
+def export_cities_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """All cities of the text exports as `city<TAB>n` lines, most tips first."""
+    counts = exports.top_cities_from_exports(spark, f"{input_dir}/businesses.csv", f"{input_dir}/tips.csv", k=None)
+    write_lines(counts.select(tsv_line("city", "n").alias("line")), f"{output_dir}/cities")
+
+
+def export_baskets_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Basket lines of the review export, from which `basket_pairs` scores the pairs."""
+    write_lines(exports.baskets_from_exports(spark, f"{input_dir}/reviews.csv"), f"{output_dir}/baskets")
+
+
+def export_sentiment_job(spark: SparkSession, input_dir: str, output_dir: str,
+                         positive_path: str | None = None, negative_path: str | None = None) -> None:
+    """Monthly sentiment lines of the review export; word lists are text files with one word a line."""
+    months = exports.monthly_sentiment_from_exports(
+        spark, f"{input_dir}/reviews.csv", positive_path or f"{input_dir}/positive_words.txt",
+        negative_path or f"{input_dir}/negative_words.txt")
+    write_months(months, output_dir)
+
+
+def export_users_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Activity lines of every valid user in the tip export."""
+    activity = exports.user_activity_from_exports(spark, f"{input_dir}/tips.csv")
+    write_lines(archives.activity_lines(activity), f"{output_dir}/activity")
+
+
 JOBS: dict[str, Callable[..., None]] = {
     "top_cities": top_cities_job,
     "top_city_first_words": lambda s, i, o: top_cities_job(s, i, o, first_words=True),
@@ -130,21 +164,26 @@ JOBS: dict[str, Callable[..., None]] = {
     "tip_store": tip_store_job,
     "review_store": review_store_job,
     "load": load_job,
+    "basket_pairs": basket_pairs_job,
+    "export_cities": export_cities_job,
+    "export_baskets": export_baskets_job,
+    "export_sentiment": export_sentiment_job,
+    "export_users": export_users_job,
 }
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--input", required=True, help="folder holding the exported <table>.parquet files")
+    parser.add_argument("--input", required=True, help="folder holding the exported <table>.parquet files, <table>.csv for the export_ jobs")
     parser.add_argument("--output", required=True, help="folder for stages and results")
     parser.add_argument("--master", default=None, help="Spark master when not launched by spark-submit, e.g. local[8]")
-    parser.add_argument("--positive-words", help="Parquet word list that monthly_sentiment uses instead of the input's")
+    parser.add_argument("--positive-words", help="word list that the sentiment jobs use instead of the input's: Parquet, or text for export_sentiment")
     parser.add_argument("--negative-words", help="the same for negative words")
     args = parser.parse_args(argv)
     lists = {"positive_path": args.positive_words, "negative_path": args.negative_words}
-    if any(lists.values()) and args.job != "monthly_sentiment":
-        parser.error("only monthly_sentiment takes word lists")
+    if any(lists.values()) and args.job not in ("monthly_sentiment", "export_sentiment"):
+        parser.error("only the sentiment jobs take word lists")
     from reviewlens.session import build_session
 
     spark = build_session(f"reviewlens-{args.job}", master=args.master)

@@ -15,7 +15,9 @@ of these analyses were produced with, so those outputs can be reproduced:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import DEFAULT_INVALID, is_valid_id
@@ -33,18 +35,18 @@ from reviewlens.sources.delimited import (
     load_tips_text,
     load_word_list_text,
 )
-from reviewlens.sources.text import tsv_line, write_lines
+from reviewlens.sources.text import basket_lines, tsv_line, write_lines
 
 
 def top_cities_from_exports(spark: SparkSession, businesses_path: str, tips_path: str, k: int | None = 25,
                             first_word: bool = False, match: str = "field",
                             invalid: tuple[str, ...] = DEFAULT_INVALID) -> DataFrame:
-    """(city, n): tips per business city through the business-tip join; the k largest, or all for k=None."""
+    """(city, n): tips per business city through the business-tip join, largest first; all cities for k=None."""
     businesses = load_businesses_text(spark, businesses_path, match)
     tips = load_tips_text(spark, tips_path, match)
     count = rel.first_word_tip_counts if first_word else rel.city_tip_counts
     counts = count(businesses, tips, invalid=invalid)
-    return counts if k is None else rel.top_k_by_count(counts, k)
+    return counts.orderBy(F.desc("n"), "city") if k is None else rel.top_k_by_count(counts, k)
 
 
 def similar_businesses_from_exports(spark: SparkSession, reviews_path: str, min_support: int = 10,
@@ -62,6 +64,11 @@ def similar_businesses_from_exports(spark: SparkSession, reviews_path: str, min_
     return pairs if k is None else rel.top_k(pairs, k, sim.similarity_order())
 
 
+def baskets_from_exports(spark: SparkSession, reviews_path: str) -> DataFrame:
+    """Each user's mean ratings as one basket line."""
+    return basket_lines(sim.rating_baskets(sim.ratings(load_reviews_text(spark, reviews_path))))
+
+
 def lexicon_from_files(spark: SparkSession, positive_path: str, negative_path: str) -> DataFrame:
     """(word, polarity) from two word list files; a word in both lists is positive."""
     return load_lexicon(load_word_list_text(spark, positive_path), load_word_list_text(spark, negative_path))
@@ -88,6 +95,31 @@ def user_activity_from_exports(spark: SparkSession, tips_path: str, match: str =
     return first_last_count(tips, "user_id", "tip_date")
 
 
+def all_from_exports(spark: SparkSession, reviews_path: str, businesses_path: str, tips_path: str,
+                     positive_path: str, negative_path: str) -> DataFrame:
+    """Results of the city, pair, sentiment and user analyses in one table.
+
+    One row per `analysis` (cities, pairs, sentiment, users) and `key`;
+    columns that an analysis lacks are NULL.
+    """
+    cities = top_cities_from_exports(spark, businesses_path, tips_path, k=None)
+    # Numbers the cities, of which there are few however many tips arrive.
+    cities = cities.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), "city")))
+    pairs = rel.ranked(similar_businesses_from_exports(spark, reviews_path, k=None), sim.similarity_order(), 25)
+    months = monthly_sentiment_from_exports(spark, reviews_path, positive_path, negative_path)
+    users = user_activity_from_exports(spark, tips_path)
+    parts = [
+        cities.select(F.lit("cities").alias("analysis"), F.col("city").alias("key"), "rank", "n"),
+        pairs.select(F.lit("pairs").alias("analysis"), F.concat_ws(",", "item_a", "item_b").alias("key"), "rank",
+                     F.col("support").alias("n"), F.col("cosine").alias("score")),
+        months.select(F.lit("sentiment").alias("analysis"), F.col("month").alias("key"),
+                      F.col("avg_sentiment").alias("score"), "avg_stars"),
+        users.select(F.lit("users").alias("analysis"), F.col("user_id").alias("key"), "n", "first_date", "last_date"),
+    ]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return together.select("analysis", "key", "rank", "n", "score", "avg_stars", "first_date", "last_date")
+
+
 def tips_with_year(spark: SparkSession, tips_path: str, match: str = "field", lenient: bool = False,
                    years: tuple[int, int] | None = None) -> DataFrame:
     """(year, line) of every loaded tip line; `years=(lo, hi)` keeps that inclusive range."""
@@ -109,7 +141,7 @@ def archive_tips_by_year(spark: SparkSession, tips_path: str, out_path: str, mat
     rows = tips_with_year(spark, tips_path, match, lenient, years)
     if fmt == "text":
         rows = rows.select("year", tsv_line("year", "line").alias("value"))
-    write_by_year(rows, out_path, ["line"] if fmt != "text" else ["value"], fmt=fmt)
+    write_by_year(rows, out_path, fmt=fmt)
     return spark.read.format(fmt).load(out_path)
 
 
@@ -124,5 +156,6 @@ def sample_dataset(spark: SparkSession, in_path: str, out_path: str, fraction: f
     kept = keyed_sample(lines, key, fraction, 42 if seed is None else seed) if key else bernoulli_sample(
         lines, fraction, seed
     )
-    write_lines(kept, out_path, single_file=single_file)
+    # A shuffle before the single writer, so that reading and drawing stay spread over all tasks.
+    write_lines(kept.repartition(1) if single_file else kept, out_path)
     return spark.read.text(out_path)

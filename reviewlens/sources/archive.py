@@ -11,21 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_by_year(df: DataFrame, path: str, spread: list[str], fmt: str = "parquet", replace: str = "all",
-                  partitions: int | None = None) -> None:
+def write_by_year(df: DataFrame, path: str, fmt: str = "parquet", replace: str = "all") -> None:
     """Write `df` partitioned by its `year` column.
 
-    Rows are range-partitioned on (year, *spread): tasks get balanced slices
-    however uneven the years are, and each task holds one or a few adjacent
-    years, so it writes few files. replace="all" replaces the whole archive (a
-    rerun after a stop leaves no stale output); replace="partitions" replaces
-    only the years being written.
+    The rebalance hint brings each year's rows together and then splits large
+    years and joins small ones by their measured size, so tasks and files keep
+    one size however much data a year has. replace="all" replaces the whole
+    archive (a rerun after a stop leaves no stale output);
+    replace="partitions" replaces only the years being written.
     """
     mode = "static" if replace == "all" else "dynamic"
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
     (
-        df.repartitionByRange(n, "year", *spread)
-        .sortWithinPartitions("year")
+        df.hint("rebalance", "year")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy("year")

@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from reviewlens import jobs
 from reviewlens.plans import exports as ex
 from reviewlens.sources import delimited
 
@@ -56,7 +57,9 @@ SWITCHES = {"match": "substring", "lenient": True}
 
 
 @pytest.fixture
-def files(tmp_out):
+def files(spark, tmp_out, monkeypatch):
+    # Jobs started from the command line run in the session of the tests and leave its settings alone.
+    monkeypatch.setattr("reviewlens.session.build_session", lambda *args, **options: spark)
     paths = {}
     for name, body in [("tips", TIPS), ("businesses", BUSINESSES), ("reviews", REVIEWS),
                        ("positive", POSITIVE), ("negative", NEGATIVE)]:
@@ -130,6 +133,47 @@ def test_similar_businesses(spark, files):
     assert [tuple(r) for r in keep.collect()] == [("b2", "b2", 1, 1.0), ("b1", "b2", 4, 0.869582)]
 
 
+def _run(spark, files, job, *options, source=None):
+    jobs.main([job, "--input", source or files["out"], "--output", f"{files['out']}/results", *options])
+
+
+def _result(spark, files, name):
+    return [r.value.split("\t") for r in spark.read.text(f"{files['out']}/results/{name}").collect()]
+
+
+def test_command_line_cities_and_users(spark, files):
+    _run(spark, files, "export_cities")
+    assert _result(spark, files, "cities") == [["Las Vegas", "4"], ["Las Cruces", "2"], ["Mesa", "2"]]
+    _run(spark, files, "export_users")
+    assert ["u1", "05/08/2009", "11/22/2011", "3"] in _result(spark, files, "activity")
+
+
+def test_command_line_sentiment_takes_two_word_lists(spark, files):
+    _run(spark, files, "export_sentiment", "--positive-words", files["positive"], "--negative-words", files["negative"])
+    assert [(m, float(s), float(stars)) for m, s, stars in _result(spark, files, "months")][:2] == [
+        ("February", -0.25, 3.0), ("January", 0.125, 4.5)]
+    with pytest.raises(SystemExit):
+        _run(spark, files, "export_users", "--positive-words", files["positive"])
+
+
+def test_command_line_pairs_from_saved_baskets(spark, files):
+    # Made-up ratings: ten users rate both businesses alike.
+    with open(files["reviews"], "w") as f:
+        f.writelines(f"v{i},x,x,{b},x,4,1/5/2012,x,x,fine\n" for i in range(10) for b in ("b1", "b2"))
+    _run(spark, files, "export_baskets")
+    os.remove(files["reviews"])  # the second job needs the saved lines only
+    _run(spark, files, "basket_pairs", source=f"{files['out']}/results")
+    assert _result(spark, files, "top") == [["b1,b2", "10", "1.0"]]
+
+
+def test_all_analyses_in_one_table(spark, files):
+    rows = ex.all_from_exports(spark, *(files[n] for n in ("reviews", "businesses", "tips", "positive", "negative"))).collect()
+    assert [(r.key, r["rank"], r.n) for r in rows if r.analysis == "cities"] == [
+        ("Las Vegas", 1, 4), ("Las Cruces", 2, 2), ("Mesa", 3, 2)]
+    assert {r.key for r in rows if r.analysis == "sentiment"} == {"January", "February", "March"}
+    assert next(r.n for r in rows if r.analysis == "users" and r.key == "u1") == 3
+
+
 def test_sample_keeps_lines_unchanged(spark, files):
     body = "".join(f"line {i},x\n" for i in range(2000))
     src = os.path.join(files["out"], "lines.txt")
