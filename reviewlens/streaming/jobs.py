@@ -127,18 +127,20 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 def start_city_tip_counts(tips: DataFrame, businesses: DataFrame, out: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
-    """Tips joined to the static business rows, counted per stored city; each batch publishes all counts.
+    """Tips counted per business and, with each batch, per stored city; each batch publishes all counts.
 
-    Spark broadcasts the business table while its size in bytes is under the session's threshold.
+    Only one count per business is kept as state and meets the business table,
+    so a business with very many tips costs the join no more than any other.
     """
     b = businesses.where(is_valid_id("business_id")).select("business_id", "city").where(
         F.col("city").isNotNull() & (F.col("city") != F.lit(""))
     )
-    t = tips.where(is_valid_id("business_id")).select("business_id")
-    counts = t.join(b, "business_id", "inner").groupBy("city").agg(
-        F.count(F.lit(1)).cast("long").alias("n")
-    )
-    return _start(counts, "city_tip_counts", _changelog(out), checkpoint, "complete", trigger)
+    per_business = tips.where(is_valid_id("business_id")).groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.join(b, "business_id").groupBy("city").agg(F.sum("n").alias("n")), out, batch_id)
+
+    return _start(per_business, "city_tip_counts", publish, checkpoint, "complete", trigger)
 
 
 # --- review upsert ------------------------------------------------------------------------------------------------
@@ -160,17 +162,20 @@ def read_current_reviews(spark: SparkSession, out: str) -> DataFrame:
 # --- hourly arrivals ----------------------------------------------------------------------------------------------
 
 def start_hourly_arrivals(reviews: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Rows per (arrival hour, review_id); no watermark, so rows arriving out of order are never dropped."""
-    per_id = reviews.groupBy(F.window("ingested_at", "1 hour").alias("w"), "review_id").agg(
-        F.count(F.lit(1)).cast("long").alias("n")
-    ).select(F.col("w.start").alias("window_start"), "review_id", "n")
-    return _start(per_id, "hourly_arrivals", _changelog(out), checkpoint, "update", trigger)
+    """Appends each batch's number of rows per (arrival hour, review_id).
+
+    Reading adds the batches up, so the job keeps no state and drops no row that arrives out of order.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        per_id = batch.groupBy(F.window("ingested_at", "1 hour").alias("w"), "review_id").agg(F.count(F.lit(1)).alias("n"))
+        write_batch(per_id.select(F.col("w.start").alias("window_start"), "review_id", "n"), out, batch_id)
+
+    return _start(reviews.select("ingested_at", "review_id"), "hourly_arrivals", publish, checkpoint, "append", trigger)
 
 
 def read_hourly_arrivals(spark: SparkSession, out: str) -> DataFrame:
-    per_id = read_changelog(spark, out, ["window_start", "review_id"], ARRIVALS_PER_ID)
-    return per_id.groupBy("window_start").agg(
-        F.sum("n").cast("long").alias("n_rows"), F.count(F.lit(1)).cast("long").alias("n_review_ids")
+    return read_appended(spark, out, ARRIVALS_PER_ID).groupBy("window_start").agg(
+        F.sum("n").alias("n_rows"), F.count_distinct("review_id").alias("n_review_ids")
     )
 
 
