@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.functions.columns import is_valid_id
 from reviewlens.operators import similarity as sim
 from reviewlens.operators.relational import top_k, top_k_per_group
 from reviewlens.plans import inputs
 from reviewlens.session import checkpoint_root
-from reviewlens.plans.sql_common import CLEAN_BUSINESSES, RATINGS
+from reviewlens.plans.sql_common import CLEAN_BUSINESSES, CURRENT_REVIEWS, RATINGS, valid_id
 from reviewlens.sources.text import basket_entries, basket_lines
 
 
@@ -92,6 +93,28 @@ def user_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> Dat
     return sim.recommend(rated, sim.pair_cosine(rated, min_support=10), k)
 
 
+def recommendation_backtest(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Whether k recommendations made without each user's latest rated business contain it.
+
+    Users with a single rated business or without a dated review are not
+    tested. `rank` is NULL where the hidden business was not recommended.
+    """
+    checkpoint_root(spark)
+    rated = inputs.user_ratings(spark, base_dir).checkpoint()
+    dated = inputs.current_facts(spark, base_dir).where(is_valid_id("business_id") & F.col("review_date").isNotNull())
+    latest = dated.groupBy("user_id").agg(
+        F.max(F.struct("review_date", "ingested_at", "review_id", "business_id"))["business_id"].alias("business_id"))
+    several = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("user_id")
+    hidden = latest.join(several, "user_id").join(rated, ["user_id", "business_id"]).checkpoint()
+    rest = rated.join(hidden, ["user_id", "business_id"], "left_anti").checkpoint()
+    made = sim.recommend(rest, sim.pair_cosine(rest), k).withColumnRenamed("business_id", "_recommended")
+    found = hidden.join(made, "user_id").groupBy("user_id").agg(
+        F.max(F.when(F.col("_recommended") == F.col("business_id"), F.col("rank"))).alias("rank"),
+        F.count(F.lit(1)).cast("int").alias("n_recommended"))
+    return hidden.join(found, "user_id", "left").select(
+        "user_id", "business_id", "stars", "rank", F.coalesce("n_recommended", F.lit(0)).alias("n_recommended"))
+
+
 RATING_BASKETS_SQL = f"""WITH {RATINGS}
 SELECT user_id, list_sort(list({{'business_id': business_id, 'stars': stars}})) AS items
 FROM ratings GROUP BY user_id"""
@@ -148,6 +171,26 @@ ranked AS (
 )
 SELECT user_id, CAST(rank AS INTEGER) AS rank, business_id, score, n_neighbors FROM ranked WHERE rank <= 10"""
 
+RECOMMENDATION_BACKTEST_SQL = f"""WITH {RATINGS},
+latest AS (
+    SELECT user_id, business_id FROM (WITH {CURRENT_REVIEWS} SELECT * FROM current_reviews)
+    WHERE review_date IS NOT NULL AND {valid_id('business_id')}
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY review_date DESC, ingested_at DESC, review_id DESC) = 1
+),
+hidden AS (
+    SELECT user_id, business_id, stars FROM latest JOIN ratings USING (user_id, business_id)
+    WHERE user_id IN (SELECT user_id FROM ratings GROUP BY user_id HAVING count(*) >= 2)
+),
+made AS (
+    WITH reviews AS (
+        SELECT r.* FROM main.reviews r ANTI JOIN hidden h ON r.user_id = h.user_id AND r.business_id = h.business_id
+    )
+    SELECT * FROM ({USER_RECOMMENDATIONS_SQL})
+)
+SELECT h.user_id, h.business_id, any_value(h.stars) AS stars,
+       max(m.rank) FILTER (WHERE m.business_id = h.business_id) AS rank, CAST(count(m.rank) AS INTEGER) AS n_recommended
+FROM hidden h LEFT JOIN made m ON h.user_id = m.user_id GROUP BY h.user_id, h.business_id"""
+
 BASKET_TEXT_EXPORT_SQL = f"""WITH {RATINGS}
 SELECT user_id || chr(9) || string_agg(business_id || ',' || CAST(stars AS VARCHAR), ' ' ORDER BY business_id) AS line
 FROM ratings GROUP BY user_id"""

@@ -1,7 +1,10 @@
+import datetime
+
 import pytest
 
 from reviewlens.operators import similarity as sim
 from reviewlens.plans import similarity
+from reviewlens.sources.tables import SCHEMAS
 from tests.conftest import assert_same, data_dir, duck
 
 CASES = [
@@ -12,6 +15,7 @@ CASES = [
     (similarity.pairs_from_basket_lines, similarity.PAIRS_FROM_BASKET_LINES_SQL),
     (similarity.similar_businesses_same_city, similarity.SIMILAR_BUSINESSES_SAME_CITY_SQL),
     (similarity.user_recommendations, similarity.USER_RECOMMENDATIONS_SQL),
+    (similarity.recommendation_backtest, similarity.RECOMMENDATION_BACKTEST_SQL),
 ]
 
 
@@ -73,3 +77,13 @@ def test_large_baskets_are_paired_block_by_block(spark, monkeypatch):
     rated = spark.createDataFrame(rows, "user_id string, business_id string, stars double")
     got = sorted((r.user_id, r.stars_a, r.stars_b) for r in sim.co_rated_pairs(rated).collect())
     assert got == sorted((u, a, b) for u, _, a in rows for v, _, b in rows if u == v and a < b)
+
+
+def test_backtest_finds_the_hidden_business(spark, tmp_out):
+    # Made-up reviews: ten users rate b1, b2 and last b3; t rates b1 and last b2, which the others' ratings suggest.
+    visits = [(f"v{i}", b) for i in range(10) for b in ("b1", "b2", "b3")] + [("t", "b1"), ("t", "b2"), ("once", "b1")]
+    rows = [(u + b, u, b, "4", f"1/{b[1]}/2012", 0, 0, 0, None, datetime.datetime(2012, 2, 1)) for u, b in visits]
+    spark.createDataFrame(rows, SCHEMAS["reviews"]).write.parquet(f"{tmp_out}/reviews.parquet")
+    got = {r.user_id: (r.business_id, r["rank"], r.n_recommended)
+           for r in similarity.recommendation_backtest(spark, tmp_out).collect()}
+    assert got == {"t": ("b2", 1, 1), **{f"v{i}": ("b3", None, 0) for i in range(10)}}
