@@ -8,6 +8,7 @@ while the likelihood it adds exceeds a BIC penalty.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,7 @@ from reviewlens.llm.common import fold, read_documents
 
 BUCKET_BITS = 16
 UNDETERMINED = "und"
+WITH_DIGITS = re.compile(rb"(?<![!-~])[!-/:-~]*+[0-9][!-~]*+")
 PREDICTION = "lang_pred string, score double, languages array<string>, shares array<double>"
 
 
@@ -90,12 +92,27 @@ def infer(data: bytes, profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return chosen[rank], share[rank] / share.sum()
 
 
-def predict_language(text: str | Column, names: list[str], profiles: np.ndarray) -> Column:
+def is_unknown(data: bytes, profiles: np.ndarray) -> bool:
+    """Whether evenly spread trigrams explain more of the text than any of the languages in `profiles`.
+
+    Numbers, addresses and keys belong to no language and do not count.
+    """
+    data = WITH_DIGITS.sub(b" ", data)
+    if len(data.strip()) < 3:
+        return False
+    buckets, n = np.unique(trigrams(data), return_counts=True)
+    background = np.full((1, len(buckets)), 1 / profiles.shape[1], np.float32)
+    share, _ = mixture(np.concatenate([profiles[:, buckets], background]), n.astype(np.float32))
+    return bool(share[-1] > share[:-1].max())
+
+
+def predict_language(text: str | Column, names: list[str], profiles: np.ndarray, reject_unknown: bool = False) -> Column:
     """Struct column: the main language, its share as score, and all languages found with their shares.
 
     NULL texts, texts without a letter, and every text when no language was
     learned get `und` with score 0. Texts under three bytes get the first
-    language with an even share.
+    language with an even share. With `reject_unknown`, texts in no learned
+    language get `und` too; otherwise they get the nearest one.
     """
     @F.pandas_udf(PREDICTION)
     def predict(texts: pd.Series) -> pd.DataFrame:
@@ -108,6 +125,9 @@ def predict_language(text: str | Column, names: list[str], profiles: np.ndarray)
             if len(data) < 3:
                 rows.append((names[0], 1 / len(names), names, [1 / len(names)] * len(names)))
                 continue
+            if reject_unknown and is_unknown(data, profiles):
+                rows.append((UNDETERMINED, 0.0, [], []))
+                continue
             chosen, share = infer(data, profiles)
             rows.append((names[chosen[0]], min(1.0, float(share[0])), [names[i] for i in chosen], share.tolist()))
         return pd.DataFrame(rows, columns=["lang_pred", "score", "languages", "shares"])
@@ -126,5 +146,5 @@ def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keep_identified(docs: DataFrame, names: list[str], profiles: np.ndarray, min_score: float = 0.3) -> DataFrame:
     """Rows whose text has an identified main language; all columns stay as they are."""
-    found = predict_language(F.col("text"), names, profiles)
+    found = predict_language(F.col("text"), names, profiles, reject_unknown=True)
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))

@@ -41,6 +41,17 @@ def test_odd_texts(spark):
     assert kept.columns == docs.columns and {0, 1, 2, 4, 9}.isdisjoint(r[0] for r in kept.collect())
 
 
+def test_unknown_languages_go_and_clean_texts_stay(spark):
+    names, profiles = learn_profiles(labelled(spark))
+    rng = np.random.default_rng(3)
+    # Random letters, made up for the test, stand for languages that were never learned.
+    alphabets = ["abcdefghijklmnopqrstuvwxyz", "".join(map(chr, range(0x430, 0x450))), "".join(map(chr, range(0x4E00, 0x5E00)))]
+    unknown = [" ".join("".join(rng.choice(list(a), 6)) for _ in range(60)) for a in alphabets for _ in range(10)]
+    clean = [text(lang, 2000 + k) for lang in PARTS for k in range(20)] + [f"{text('aa', 9, 6)} mail77@example.com 5755695738806562"]
+    kept = keep_identified(table(spark, clean + unknown), names, profiles)
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(len(clean)))
+
+
 def test_nothing_learned(spark):
     names, profiles = learn_profiles(labelled(spark).where(F.lit(False)))
     got = table(spark, ["word"]).select(predict_language("text", names, profiles).alias("p")).first()["p"]
