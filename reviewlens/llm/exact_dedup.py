@@ -1,9 +1,10 @@
-"""Exact deduplication through an extendible-hash index kept in shared files.
+"""Exact deduplication through an index of distinct texts kept in shared files.
 
-A directory of hash prefixes maps each text to a bucket. It starts as one
-bucket and doubles while a bucket holds more than its capacity, splitting only
-the overfull ones. Tasks then own ranges of buckets: texts whose 64-bit keys
-collide form a chain and are told apart by comparing their bytes.
+Copies are found by grouping on a 64-bit key and the text itself, so texts
+whose keys collide stay apart. The saved index is ordered by the buckets of an
+extendible-hash directory: it starts as one bucket and doubles while a bucket
+holds more than its capacity, splitting only the overfull ones. Documents look
+up their group by key and SHA-256.
 """
 
 from __future__ import annotations
