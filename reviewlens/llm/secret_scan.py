@@ -23,7 +23,10 @@ ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{20,}")
+LEAST = 20
+CANDIDATE = re.compile(rf"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{{{LEAST},}}")
+# What joins names, paths and keys; those that occur within keys come last.
+SEPARATORS = "=/_+-"
 # Digests of 128 to 512 bits in hexadecimal, and UUIDs: unguessable-looking, but not secret.
 KNOWN = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
                    r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})", re.I)
@@ -50,19 +53,32 @@ class RandomStrings:
         self.encoding = tiktoken.Encoding("scan", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
         self.most = most
 
-    def spans(self, text: str, taken: list[Span]) -> list[Span]:
+    def compresses_badly(self, value: str) -> bool:
+        tokens = sum(len(self.encoding.encode_ordinary(value[i:i + 1000])) for i in range(0, len(value), 1000))
+        return len(value) < self.most * tokens
+
+    def parts(self, value: str, start: int, taken: list[Span], separators: str = SEPARATORS) -> list[Span]:
+        """The whole string if it is random, else what is random between its separators.
+
+        A readable name or path in front of a key would otherwise hide it.
+        """
+        end = start + len(value)
+        if len(value) < LEAST or KNOWN.fullmatch(value):
+            return []
+        if not any(a < end and start < b for a, _, b in taken) and self.compresses_badly(value):
+            return [(start, 3, end)]
+        separators = separators.lstrip("".join(set(separators) - set(value)))
+        if not separators:
+            return []
         found = []
-        for m in CANDIDATE.finditer(text):
-            value, start, end = m[0], m.start(), m.end()
-            if value.isalpha() or not any(map(str.isdigit, value)) or KNOWN.fullmatch(value):
-                continue
-            if any(a < end and start < b for a, _, b in taken):
-                continue
-            tokens = sum(len(self.encoding.encode_ordinary(value[i:i + 1000])) for i in range(0, len(value), 1000))
-            if len(value) < self.most * tokens:
-                found.append((start, 3, end))
+        for part in value.split(separators[0]):
+            found += self.parts(part, start, taken, separators[1:])
+            start += len(part) + 1
         return found
 
+    def spans(self, text: str, taken: list[Span]) -> list[Span]:
+        return [span for m in CANDIDATE.finditer(text) for span in self.parts(m[0], m.start(), taken)]
+
 
 def written(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in sorted(spans))
