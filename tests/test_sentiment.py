@@ -1,5 +1,7 @@
 import pytest
 
+from reviewlens.operators import sentiment as operators_sentiment
+from reviewlens.operators.sentiment import with_sentiment
 from reviewlens.plans import sentiment
 from tests.conftest import assert_same, data_dir, duck
 
@@ -30,3 +32,14 @@ def test_sentiment_laws(spark):
             assert r.sentiment is None
         else:
             assert -1.0 <= r.sentiment <= 1.0
+
+
+def test_lexicons_beyond_the_bound_are_refused(spark, monkeypatch):
+    texts = spark.createDataFrame([("good bad Good",), (None,)], "text string")
+    words = spark.createDataFrame([("good", 1), ("bad", -1)], "word string, polarity int")
+    rows = [tuple(r)[1:] for r in with_sentiment(texts, words).orderBy("text").collect()]
+    assert rows == [(0, 0, 0, None), (3, 2, 1, 1 / 3)]
+    assert [r.n_positive for r in with_sentiment(texts, words.limit(0)).collect()] == [0, 0]
+    monkeypatch.setattr(operators_sentiment, "MOST_WORDS", 1)
+    with pytest.raises(Exception, match="at most 1 words"):
+        with_sentiment(texts, words).collect()
