@@ -38,6 +38,13 @@ def norm_city(col: str) -> str:
     return f"(CASE WHEN {s} <> '' THEN {s} END)"
 
 
+def great_circle_km(a: str, b: str) -> str:
+    """SQL expression: kilometres between the rows named `a` and `b`, both with latitude and longitude."""
+    h = (f"pow(sin(radians({b}.latitude - {a}.latitude) / 2), 2) + cos(radians({a}.latitude)) "
+         f"* cos(radians({b}.latitude)) * pow(sin(radians({b}.longitude - {a}.longitude) / 2), 2)")
+    return f"(2 * 6371.0088 * asin(least(1, sqrt({h}))))"
+
+
 LOADED_REVIEWS = f"""loaded_reviews AS (
     SELECT review_id, user_id, business_id, {stars_value('stars')} AS stars,
            {mdy_date('review_date')} AS review_date, text, ingested_at

@@ -63,6 +63,7 @@ SCHEMAS = {
     "reviews": REVIEWS,
     "tips": TIPS,
     "tip_feed_lines": TIP_FEED_LINES,
+    "tip_recheck_lines": TIP_FEED_LINES,
     "positive_words": WORD_LIST,
     "negative_words": WORD_LIST,
 }

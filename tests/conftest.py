@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("businesses", "reviews", "tips", "tip_feed_lines", "positive_words", "negative_words")
+TABLES = ("businesses", "reviews", "tips", "tip_feed_lines", "tip_recheck_lines", "positive_words", "negative_words")
 
 
 def data_root() -> str:
