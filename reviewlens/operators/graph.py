@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.operators.similarity import owner_combinations
 from reviewlens.session import checkpoint_root
 
 
@@ -104,3 +105,26 @@ def pagerank(pairs: DataFrame, weight: str = "support", damping: float = 0.85, t
         if delta is not None and delta < tol:
             break
     return ranks
+
+
+def triangles(pairs: DataFrame, a: str = "item_a", b: str = "item_b") -> DataFrame:
+    """(node, n_partners, n_triangles) of every node of the distinct undirected `pairs`.
+
+    Each edge points from its end with fewer partners to the one with more.
+    However many partners a hub has, few edges leave it, so all triangles are
+    found among the pairs of edges that leave one node.
+    """
+    checkpoint_root(pairs.sparkSession)
+    edges = pairs.select(F.col(a).alias("a"), F.col(b).alias("b")).checkpoint()
+    degrees = undirected_edges(edges, "a", "b").groupBy(F.col("src").alias("node")).agg(
+        F.count(F.lit(1)).alias("n_partners")).checkpoint()
+    ends = edges
+    for end in ("a", "b"):
+        ends = ends.join(degrees.select(F.col("node").alias(end), F.struct("n_partners", "node").alias(f"_{end}")), end)
+    directed = ends.select(F.least("_a", "_b").alias("low"), F.greatest("_a", "_b").alias("high")).checkpoint()
+    wedges = owner_combinations(directed, "low", "high", {"mid": "high"}, {"high": "high"}).where(F.col("mid") < F.col("high"))
+    closed = wedges.join(directed.withColumnRenamed("low", "mid"), ["mid", "high"])
+    counts = closed.select(F.explode(F.array("low.node", "mid.node", "high.node")).alias("node")).groupBy("node").agg(
+        F.count(F.lit(1)).alias("_n"))
+    return degrees.join(counts, "node", "left").select(
+        "node", "n_partners", F.coalesce("_n", F.lit(0)).cast("long").alias("n_triangles"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import is_valid_id, norm_city, parse_mdy_date
@@ -110,6 +110,46 @@ _JOINED = f"""joined AS (
     WHERE {valid_id('b.business_id')}
 )"""
 
+
+# The columns that tell the groups of a level apart.
+TIP_LEVELS = {
+    "all": (), "state": ("state",), "city": ("state", "city"),
+    "category": ("category",), "state_category": ("state", "category"), "city_category": ("state", "city", "category"),
+}
+
+
+def tip_totals_by_level(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tips, tippers and tipped businesses of the whole site, each state, city and category, and their combinations.
+
+    Tips are added up per business and user before they meet the businesses;
+    those sums, not the tips, are then counted once for every level and category they belong to.
+    """
+    tips = table(spark, base_dir, "tips").where(is_valid_id("business_id"))
+    tipper = F.when(is_valid_id("user_id"), F.col("user_id")).alias("user_id")
+    per_user = tips.groupBy("business_id", tipper).agg(F.count(F.lit(1)).alias("n"))
+    businesses = clean_businesses(spark, base_dir)
+
+    def group(level: str, category: Column | None = None) -> Column:
+        values = {"state": F.col("state"), "city": F.col("city_norm"), "category": category}
+        columns = [(values[c] if c in TIP_LEVELS[level] else F.lit(None)).cast("string").alias(c) for c in values]
+        return F.struct(F.lit(level).alias("level"), *columns)
+
+    plain = F.array(*[group(level) for level, by in TIP_LEVELS.items() if "category" not in by])
+    categories = F.array_distinct(F.array_compact("categories"))
+    listed = F.when(F.size(categories) > 0, categories).otherwise(F.array(F.lit(None).cast("string")))
+    by_category = F.flatten(F.transform(listed, lambda c: F.array(
+        *[group(level, c) for level, by in TIP_LEVELS.items() if "category" in by])))
+    groups = businesses.select("business_id", F.explode(F.concat(plain, by_category)).alias("g"))
+
+    keys = ["level", "state", "city", "category"]
+    users = per_user.join(groups, "business_id").groupBy("g", "user_id").agg(F.sum("n").alias("n")).select(
+        "g.*", "n", F.col("user_id").isNotNull().cast("int").alias("user"), F.lit(0).alias("business"))
+    tipped = groups.join(per_user.select("business_id").distinct(), "business_id").select(
+        "g.*", F.lit(0).cast("long").alias("n"), F.lit(0).alias("user"), F.lit(1).alias("business"))
+    return users.unionByName(tipped).groupBy(*keys).agg(
+        F.sum("n").alias("n_tips"), F.sum("user").alias("n_users"), F.sum("business").alias("n_businesses"))
+
+
 BUSINESS_TIP_JOIN_SQL = f"WITH {_JOINED} SELECT business_id, city, text FROM joined"
 
 CITY_TIP_COUNTS_SQL = f"""WITH {_JOINED}
@@ -155,3 +195,25 @@ SELECT city_norm, CAST(count(DISTINCT city) AS INTEGER) AS n_variants,
        list_sort(list_distinct(list(city))) AS variants,
        CAST(count(DISTINCT business_id) AS BIGINT) AS n_businesses
 FROM rows WHERE city_norm IS NOT NULL GROUP BY city_norm HAVING count(DISTINCT city) >= 2"""
+
+TIP_TOTALS_BY_LEVEL_SQL = f"""WITH {CLEAN_BUSINESSES},
+listed AS (
+    SELECT business_id, state, city_norm AS city,
+           list_distinct(list_filter(categories, lambda c: c IS NOT NULL)) AS found FROM clean_businesses
+),
+matched AS (
+    SELECT row_number() OVER () AS tip, business_id, state, city, found,
+           CASE WHEN {valid_id('t.user_id')} THEN t.user_id END AS user_id
+    FROM tips t JOIN listed USING (business_id)
+),
+each AS (
+    SELECT * REPLACE (unnest(CASE WHEN len(found) > 0 THEN found ELSE [NULL] END) AS found) FROM matched
+)
+{' UNION ALL '.join(f"""
+SELECT '{level}' AS level, {', '.join(
+        f"{'found' if c == 'category' else c} AS {c}" if c in by else f"CAST(NULL AS VARCHAR) AS {c}"
+        for c in ('state', 'city', 'category'))},
+       CAST(count(*) AS BIGINT) AS n_tips, CAST(count(DISTINCT user_id) AS BIGINT) AS n_users,
+       CAST(count(DISTINCT business_id) AS BIGINT) AS n_businesses
+FROM {'each' if 'category' in by else 'matched'}
+GROUP BY {', '.join(['1', *('found' if c == 'category' else c for c in by)])}""" for level, by in TIP_LEVELS.items())}"""

@@ -1,4 +1,4 @@
-"""How reviews looked over time: every version of a review, and ratings as they stood at each month's end."""
+"""How reviews looked over time: every version of a review, and ratings as they stood at a month's end or on a tip's day."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.columns import is_valid_id, parse_mdy_date, parse_stars
 from reviewlens.operators.versions import latest_facts
 from reviewlens.plans import inputs
-from reviewlens.plans.sql_common import LOADED_REVIEWS, mdy_date, stars_value, valid_id
+from reviewlens.plans.sql_common import CURRENT_REVIEWS, LOADED_REVIEWS, mdy_date, stars_value, valid_id
 
 EDITABLE = ("user_id", "business_id", "stars", "review_date", "useful", "funny", "cool", "text")
 ARRIVAL_ORDER = ("ingested_at", "stars", "text", "review_date", "user_id", "business_id", "useful", "funny", "cool")
@@ -68,6 +68,31 @@ def monthly_rating_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("_stars") / F.col("n_reviews")).alias("avg_stars"))
 
 
+def rating_when_tipped(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every tip with the number, mean stars and latest date of its business's reviews from before the tip's day.
+
+    Reviews are reduced to one row per business and day first, and so are the
+    tips. One ordered pass over a business's days answers all its tips, and a
+    hot business costs no more than its days.
+    """
+    tips = inputs.table(spark, base_dir, "tips").select(
+        "user_id", "business_id", parse_mdy_date("tip_date").alias("tip_date"), "text")
+    datable = is_valid_id("business_id") & F.col("tip_date").isNotNull()
+    reviews = inputs.current_facts(spark, base_dir).where(is_valid_id("business_id") & F.col("review_date").isNotNull())
+    reviewed = reviews.groupBy("business_id", F.col("review_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("stars").alias("stars"), F.lit(False).alias("asked"))
+    asked = tips.where(datable).groupBy("business_id", F.col("tip_date").alias("day")).agg(
+        F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("stars"), F.lit(True).alias("asked"))
+    earlier = Window.partitionBy("business_id").orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1)
+    known = reviewed.unionByName(asked).select(
+        "business_id", F.col("day").alias("tip_date"), "asked",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_reviews"), F.sum("stars").over(earlier).alias("_stars"),
+        F.max(F.when(F.col("n") > 0, F.col("day"))).over(earlier).alias("last_review_date")).where("asked")
+    return tips.join(known, ["business_id", "tip_date"], "left").select(
+        "user_id", "business_id", "tip_date", "text", "n_reviews",
+        F.when(F.col("n_reviews") > 0, F.col("_stars") / F.col("n_reviews")).alias("avg_stars"), "last_review_date")
+
+
 REVIEW_EDIT_HISTORY_SQL = f"""WITH versions AS (
     SELECT DISTINCT review_id, ingested_at, user_id, business_id, {stars_value('stars')} AS stars,
            {mdy_date('review_date')} AS review_date, useful, funny, cool, text
@@ -96,3 +121,14 @@ known AS (
 )
 SELECT last_day(month) AS month_end, business_id, CAST(count(*) AS BIGINT) AS n_reviews, avg(stars) AS avg_stars
 FROM known WHERE {valid_id('business_id')} GROUP BY month, business_id"""
+
+RATING_WHEN_TIPPED_SQL = f"""WITH {CURRENT_REVIEWS},
+dated AS (SELECT row_number() OVER () AS tip, *, {mdy_date('tip_date')} AS day FROM tips)
+SELECT any_value(t.user_id) AS user_id, any_value(t.business_id) AS business_id, any_value(day) AS tip_date,
+       any_value(t.text) AS text,
+       CASE WHEN any_value(day) IS NOT NULL AND {valid_id('any_value(t.business_id)')}
+            THEN CAST(count(r.review_id) AS BIGINT) END AS n_reviews,
+       avg(r.stars) AS avg_stars, max(r.review_date) AS last_review_date
+FROM dated t LEFT JOIN current_reviews r
+     ON r.business_id = t.business_id AND r.review_date < t.day AND {valid_id('t.business_id')}
+GROUP BY tip"""

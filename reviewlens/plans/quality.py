@@ -121,6 +121,26 @@ def business_review_share(spark: SparkSession, base_dir: str, k: int = 100) -> D
     )
 
 
+TIP_LINE = ("user_id", "business_id", "tip_date", "likes", "text", "type")
+EXPORT_HEADER = "user_id,business_id,date,likes,text,type"
+
+
+def tip_export_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines that the tips table and a later full export of it do not hold equally often, with both numbers.
+
+    Both sides are counted in one aggregation, so lines held equally often cost one row per task each.
+    """
+    values = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in TIP_LINE])
+    table = inputs.table(spark, base_dir, "tips").select(
+        F.translate(values, "\n\r", "  ").alias("line"), F.lit(1).alias("t"), F.lit(0).alias("e"))
+    exported = inputs.table(spark, base_dir, "tip_recheck_lines").select(
+        F.regexp_replace("line", r"\r\z", "").alias("line"), F.lit(0).alias("t"), F.lit(1).alias("e"))
+    compared = exported.where((F.col("line") != "") & (F.col("line") != EXPORT_HEADER))
+    return table.unionByName(compared).groupBy("line").agg(F.sum("t").alias("n_table"), F.sum("e").alias("n_export")).where(
+        F.col("n_table") != F.col("n_export"))
+
+
+
 def _sql_key_counts(table: str, column: str, known: bool) -> str:
     unknown = (
         f"CAST(count(*) FILTER (WHERE {column} IS NOT NULL AND trim({column}) <> '' AND {column} <> '#NAME?' "
@@ -207,3 +227,16 @@ SELECT review_id, CAST(count(*) AS BIGINT) AS n_rows, min(ingested_at) AS first_
        min(stars) <> max(stars) AS stars_changed,
        coalesce(min(text) <> max(text), false) OR (count(text) > 0 AND count(text) < count(*)) AS text_changed
 FROM loaded_reviews GROUP BY review_id HAVING count(*) > 1"""
+
+TIP_EXPORT_RECONCILIATION_SQL = f"""WITH held AS (
+    SELECT replace(replace({" || ',' || ".join(f"coalesce(CAST({c} AS VARCHAR), '')" for c in TIP_LINE)}, chr(10), ' '),
+                   chr(13), ' ') AS line, count(*) AS n
+    FROM tips GROUP BY 1
+),
+exported AS (
+    SELECT CASE WHEN ends_with(line, chr(13)) THEN left(line, len(line) - 1) ELSE line END AS line, count(*) AS n
+    FROM tip_recheck_lines GROUP BY 1
+)
+SELECT line, CAST(coalesce(h.n, 0) AS BIGINT) AS n_table, CAST(coalesce(e.n, 0) AS BIGINT) AS n_export
+FROM held h FULL JOIN (SELECT * FROM exported WHERE line NOT IN ('', '{EXPORT_HEADER}')) e USING (line)
+WHERE coalesce(h.n, 0) <> coalesce(e.n, 0)"""
