@@ -18,7 +18,7 @@ from reviewlens.operators import similarity as sim
 from reviewlens.operators.activity import first_last_count
 from reviewlens.operators.cleaning import load_lexicon
 from reviewlens.operators.sampling import bernoulli_sample
-from reviewlens.plans import archives, exports, inputs, loading, sentiment, similarity, stores
+from reviewlens.plans import archives, exports, inputs, loading, pages, search, sentiment, similarity, stores
 from reviewlens.plans.activity import user_tips
 from reviewlens.sources.archive import write_by_year
 from reviewlens.sources.tables import WORD_LIST, read_table
@@ -132,6 +132,22 @@ def export_cities_job(spark: SparkSession, input_dir: str, output_dir: str) -> N
     write_lines(counts.select(tsv_line("city", "n").alias("line")), f"{output_dir}/cities")
 
 
+def export_top_cities_job(spark: SparkSession, input_dir: str, output_dir: str, k: int = 25) -> None:
+    """The k cities of the text exports with the most tips as `city<TAB>n` lines."""
+    top = exports.top_cities_from_exports(spark, f"{input_dir}/businesses.csv", f"{input_dir}/tips.csv", k=k)
+    write_lines(top.select(tsv_line("city", "n").alias("line")), f"{output_dir}/top", single_file=True)
+
+
+def export_archive_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """The lines of the tip export in one folder per year."""
+    exports.archive_tips_by_year(spark, f"{input_dir}/tips.csv", f"{output_dir}/tips_by_year", fmt="text")
+
+
+def export_sample_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Four fifths of the lines of the tip export, drawn one by one and written unchanged."""
+    exports.sample_dataset(spark, f"{input_dir}/tips.csv", f"{output_dir}/sample")
+
+
 def export_baskets_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Basket lines of the review export, from which `basket_pairs` scores the pairs."""
     write_lines(exports.baskets_from_exports(spark, f"{input_dir}/reviews.csv"), f"{output_dir}/baskets")
@@ -152,6 +168,16 @@ def export_users_job(spark: SparkSession, input_dir: str, output_dir: str) -> No
     write_lines(archives.activity_lines(activity), f"{output_dir}/activity")
 
 
+def business_pages_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """One JSON object per business with what its page shows."""
+    pages.write_pages(pages.business_pages(spark, input_dir), f"{output_dir}/pages")
+
+
+def search_index_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """The full-text index of the current reviews, for `reviewlens.plans.search.find_phrase`."""
+    search.write_index(search.review_search_index(spark, input_dir), f"{output_dir}/index")
+
+
 JOBS: dict[str, Callable[..., None]] = {
     "top_cities": top_cities_job,
     "top_city_first_words": lambda s, i, o: top_cities_job(s, i, o, first_words=True),
@@ -164,8 +190,13 @@ JOBS: dict[str, Callable[..., None]] = {
     "tip_store": tip_store_job,
     "review_store": review_store_job,
     "load": load_job,
+    "business_pages": business_pages_job,
+    "search_index": search_index_job,
     "basket_pairs": basket_pairs_job,
     "export_cities": export_cities_job,
+    "export_top_cities": export_top_cities_job,
+    "export_archive": export_archive_job,
+    "export_sample": export_sample_job,
     "export_baskets": export_baskets_job,
     "export_sentiment": export_sentiment_job,
     "export_users": export_users_job,

@@ -54,6 +54,29 @@ def predict_ratings(train: DataFrame, test: DataFrame, user: str = "user_id", it
     return scored.select(user, item, F.col(r).alias("actual"), pred.alias("predicted"))
 
 
+def settled_item_biases(rated: DataFrame, user: str = "user_id", item: str = "business_id", r: str = "stars",
+                        weight: float = 5.0, tolerance: float = 1e-7) -> tuple[float, DataFrame]:
+    """The mean rating m and (item, n, avg_r, bias): the offsets q of items that, with offsets h of users, minimise
+
+    sum (r - m - h - q)^2 + weight * (sum h^2 + sum q^2). Users and items are
+    fitted in turn until no item's offset moves by `tolerance`. One rating per user and item.
+    """
+    checkpoint_root(rated.sparkSession)
+    rated = rated.select(user, item, r).checkpoint()
+    mean = rated.agg(F.avg(r)).first()[0]
+    items = rated.groupBy(item).agg(F.count(F.lit(1)).alias("n"), F.avg(r).alias(f"avg_{r}"), F.lit(0.0).alias("bias")).checkpoint()
+    while True:
+        shrunk = F.sum(F.col(r) - F.lit(mean) - F.col("bias")) / (F.count(F.lit(1)) + F.lit(weight))
+        users = rated.join(items.select(item, "bias"), item).groupBy(user).agg(shrunk.alias("bias"))
+        moved = rated.join(users, user).groupBy(item).agg(shrunk.alias("_new"))
+        moved = items.join(moved, item).select(item, "n", f"avg_{r}", F.col("_new").alias("bias"),
+                                               F.abs(F.col("_new") - F.col("bias")).alias("_step")).checkpoint()
+        items = moved.drop("_step")
+        step = moved.agg(F.max("_step")).first()[0]
+        if step is None or step < tolerance:
+            return mean, items
+
+
 OPINION_FEATURES = ("positive_rate", "negative_rate", "n_positive", "n_negative")
 
 
@@ -87,7 +110,7 @@ def classify_polarity(labeled: DataFrame, held_out: Column, lexicon: DataFrame,
     """
     checkpoint_root(labeled.sparkSession)
     scored = opinion_features(with_sentiment(labeled.withColumn("_held", held_out), lexicon, text=text))
-    scored = scored.checkpoint()
+    scored = scored.drop(text).checkpoint()
     model = polarity_pipeline().fit(scored.where(~F.col("_held")))
     out = model.transform(scored.where(F.col("_held")))
     return out.select(

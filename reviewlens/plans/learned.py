@@ -1,11 +1,11 @@
-"""Learned analyses: held-out rating prediction and text polarity classification."""
+"""Learned analyses: ratings without the bias of their users, held-out rating prediction and text polarity classification."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators.learning import classify_polarity, md5_prefix_in, predict_ratings
+from reviewlens.operators.learning import classify_polarity, md5_prefix_in, predict_ratings, settled_item_biases
 from reviewlens.plans import inputs
 from reviewlens.session import checkpoint_root
 
@@ -37,3 +37,10 @@ def review_polarity_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     out = classify_polarity(labeled, md5_prefix_in(F.col("review_id"), "01"), inputs.lexicon(spark, base_dir))
     return out.select("review_id", F.col("label").cast("int").alias("label"), "predicted",
                       F.col("p1").alias("probability"))
+
+
+def bias_adjusted_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each rated business's mean rating, plain and after taking out how generous its raters are."""
+    mean, items = settled_item_biases(inputs.user_ratings(spark, base_dir))
+    return items.select("business_id", F.col("n").alias("n_ratings"), "avg_stars",
+                        (F.lit(mean) + F.col("bias")).alias("adjusted_stars"))

@@ -1,4 +1,4 @@
-"""Small Hadoop file-system helpers (listing folders, markers), so paths work on any cluster store."""
+"""Small Hadoop file-system helpers (listing folders), so paths work on any cluster store."""
 
 from __future__ import annotations
 
@@ -29,12 +29,6 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    fs, p = _fs_and_path(spark, path)
-    fs.create(p, True).close()
-
-
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values of a `column=value` partition level directly under `path`."""
     prefix = f"{column}="

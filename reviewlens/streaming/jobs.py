@@ -83,8 +83,9 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
-def _start(df: DataFrame, name: str, publish: Callable[[DataFrame, int], None], checkpoint: str, mode: str,
-           trigger: dict | None) -> StreamingQuery:
+def start_batches(df: DataFrame, name: str, publish: Callable[[DataFrame, int], None], checkpoint: str, mode: str,
+                  trigger: dict | None) -> StreamingQuery:
+    """Start a query that hands every micro-batch with its id to `publish`."""
     writer = (
         df.writeStream.queryName(name)
         .outputMode(mode)
@@ -112,7 +113,7 @@ def start_tip_ingest(lines: DataFrame, out: str, checkpoint: str, trigger: dict
         write_batch(rejected, f"{out}/quarantine", batch_id)
         batch.unpersist()
 
-    return _start(classified, "tip_ingest", publish, checkpoint, "append", trigger)
+    return start_batches(classified, "tip_ingest", publish, checkpoint, "append", trigger)
 
 
 def read_ingested_tips(spark: SparkSession, out: str) -> DataFrame:
@@ -140,23 +141,25 @@ def start_city_tip_counts(tips: DataFrame, businesses: DataFrame, out: str, chec
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.join(b, "business_id").groupBy("city").agg(F.sum("n").alias("n")), out, batch_id)
 
-    return _start(per_business, "city_tip_counts", publish, checkpoint, "complete", trigger)
+    return start_batches(per_business, "city_tip_counts", publish, checkpoint, "complete", trigger)
 
 
 # --- review upsert ------------------------------------------------------------------------------------------------
 
 def start_review_upsert(reviews: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Typed reviews reduced to the winning version per review_id; changed reviews are published per batch.
+    """Appends each batch's typed reviews, one version per review_id.
 
-    The winner is the maximum of an ordering struct kept in the state store,
-    so a late older version can never replace a newer one.
+    Reading picks the winner among the batches by the order of versions, so
+    the job keeps no state and a late older version never replaces a newer one.
     """
-    current = latest_versions(load_reviews(reviews))
-    return _start(current, "review_upsert", _changelog(out), checkpoint, "update", trigger)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_batch(latest_versions(batch), out, batch_id)
+
+    return start_batches(load_reviews(reviews), "review_upsert", publish, checkpoint, "append", trigger)
 
 
 def read_current_reviews(spark: SparkSession, out: str) -> DataFrame:
-    return read_changelog(spark, out, ["review_id"], REVIEW_STORE_SCHEMA)
+    return latest_versions(read_appended(spark, out, REVIEW_STORE_SCHEMA))
 
 
 # --- hourly arrivals ----------------------------------------------------------------------------------------------
@@ -170,7 +173,7 @@ def start_hourly_arrivals(reviews: DataFrame, out: str, checkpoint: str, trigger
         per_id = batch.groupBy(F.window("ingested_at", "1 hour").alias("w"), "review_id").agg(F.count(F.lit(1)).alias("n"))
         write_batch(per_id.select(F.col("w.start").alias("window_start"), "review_id", "n"), out, batch_id)
 
-    return _start(reviews.select("ingested_at", "review_id"), "hourly_arrivals", publish, checkpoint, "append", trigger)
+    return start_batches(reviews.select("ingested_at", "review_id"), "hourly_arrivals", publish, checkpoint, "append", trigger)
 
 
 def read_hourly_arrivals(spark: SparkSession, out: str) -> DataFrame:
@@ -193,7 +196,7 @@ def start_monthly_sentiment(reviews: DataFrame, lexicon: DataFrame, out: str, ch
         F.avg("sentiment").alias("avg_sentiment"),
         F.avg("stars").alias("avg_stars"),
     )
-    return _start(months, "monthly_sentiment", _changelog(out), checkpoint, "complete", trigger)
+    return start_batches(months, "monthly_sentiment", _changelog(out), checkpoint, "complete", trigger)
 
 
 # --- user activity ------------------------------------------------------------------------------------------------
@@ -201,7 +204,7 @@ def start_monthly_sentiment(reviews: DataFrame, lexicon: DataFrame, out: str, ch
 def start_user_activity(tips: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """First tip date, last tip date and tip count per valid user; changed users are published per batch."""
     t = tips.where(is_valid_id("user_id")).select("user_id", parse_mdy_date("tip_date").alias("tip_date"))
-    return _start(first_last_count(t, "user_id", "tip_date"), "user_activity", _changelog(out), checkpoint,
+    return start_batches(first_last_count(t, "user_id", "tip_date"), "user_activity", _changelog(out), checkpoint,
                   "update", trigger)
 
 
@@ -294,10 +297,12 @@ def main(argv: list[str] | None = None) -> None:
     import argparse
 
     from reviewlens.session import build_session
+    from reviewlens.streaming.matches import start_tips_then_reviews
+    from reviewlens.streaming.sessions import start_review_sessions
 
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("job", choices=["tip_ingest", "city_tip_counts", "review_upsert", "hourly_arrivals",
-                                        "monthly_sentiment", "user_activity"])
+                                        "monthly_sentiment", "user_activity", "review_sessions", "tips_then_reviews"])
     parser.add_argument("--input", required=True, help="folder holding the exported <table>.parquet files")
     parser.add_argument("--output", required=True, help="folder the job publishes to")
     parser.add_argument("--checkpoint", required=True, help="folder on the shared store for progress and state")
@@ -324,6 +329,10 @@ def main(argv: list[str] | None = None) -> None:
         lexicon = load_lexicon(read_table(spark, args.input, "positive_words"),
                                read_table(spark, args.input, "negative_words"))
         query = start_monthly_sentiment(stream("reviews"), lexicon, args.output, args.checkpoint, trigger)
+    elif args.job == "review_sessions":
+        query = start_review_sessions(stream("reviews"), args.output, args.checkpoint, trigger=trigger)
+    elif args.job == "tips_then_reviews":
+        query = start_tips_then_reviews(stream("tips"), stream("reviews"), args.output, args.checkpoint, trigger=trigger)
     else:
         query = start_user_activity(stream("tips"), args.output, args.checkpoint, trigger)
     run_to_end(query)

@@ -9,10 +9,7 @@ written twice.
 Two kinds of tables are built on this:
 
 - a changelog (update output mode): each batch holds the keys whose state
-  changed, with their new values; the current table is the latest row per
-  key (merge on read), so keys are updated in place from a reader's view;
-  `compact_changelog` folds the batches so far into a base, after which
-  readers touch only the base and the newer batches;
+  changed, with their new values; the current table is the latest row per key;
 - snapshots (complete output mode): each batch holds the whole result; the
   current table is the latest batch.
 """
@@ -26,8 +23,6 @@ from pyspark.sql import types as T
 from reviewlens.sources import fs
 
 BATCH = "batch_id"
-# Hidden folder (skipped by Spark's file listing) holding compacted bases of a changelog.
-BASE = "_base"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -48,68 +43,34 @@ def _published(spark: SparkSession, path: str, schema: T.StructType | None) -> D
     return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
 
 
-def _bases(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids up to which committed compacted bases exist, oldest first."""
-    return sorted(
-        int(v) for v in fs.partition_values(spark, f"{path}/{BASE}", "upto")
-        if fs.exists(spark, f"{path}/{BASE}/upto={v}/_COMMITTED")
-    )
-
-
 def read_changelog(spark: SparkSession, path: str, keys: list[str], schema: T.StructType | None = None) -> DataFrame:
-    """The current table of a changelog: for each key, its row from the latest batch.
-
-    When a compacted base exists, only the newest base and the batches after
-    it are read (the older batch partitions are pruned by the filter).
-    """
+    """The current table of a changelog: for each key, its row from the latest batch."""
     log = _published(spark, path, schema)
-    bases = _bases(spark, path)
-    if bases:
-        upto = bases[-1]
-        base = spark.read.parquet(f"{path}/{BASE}/upto={upto}").withColumn(BATCH, F.lit(upto).cast("long"))
-        log = log.where(F.col(BATCH) > F.lit(upto)).unionByName(base.select(*log.columns))
     values = [c for c in log.columns if c not in keys and c != BATCH]
     latest = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in values])).alias("_v")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def compact_changelog(spark: SparkSession, path: str, keys: list[str]) -> int | None:
-    """Write the current table as of the latest published batch as a new base; returns that batch id.
-
-    Safe while the stream keeps running: batches published after the chosen
-    one are simply read on top of the base. The base is committed with a
-    marker, so a compaction stopped half-way is ignored by readers. Nothing
-    is deleted; older batch partitions are just no longer read.
-    """
-    batches = [int(b) for b in fs.partition_values(spark, path, BATCH)]
-    if not batches:
-        return None
-    upto = max(batches)
-    bases = _bases(spark, path)
-    if bases and bases[-1] >= upto:
-        return bases[-1]
-    # Rows of later batches may already be visible; keep only what the chosen batch had.
-    as_of = spark.read.parquet(path).where(F.col(BATCH) <= F.lit(upto))
-    if bases:
-        prior = spark.read.parquet(f"{path}/{BASE}/upto={bases[-1]}").withColumn(BATCH, F.lit(bases[-1]).cast("long"))
-        as_of = as_of.where(F.col(BATCH) > F.lit(bases[-1])).unionByName(prior.select(*as_of.columns))
-    values = [c for c in as_of.columns if c not in keys and c != BATCH]
-    latest = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in values])).alias("_v")
-    current = as_of.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-    target = f"{path}/{BASE}/upto={upto}"
-    current.write.mode("overwrite").parquet(target)
-    fs.touch(spark, f"{target}/_COMMITTED")
-    return upto
+def batches(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the batches that wrote rows to a table, in order."""
+    return sorted(int(b) for b in fs.partition_values(spark, path, BATCH))
+
+
+def read_batch(spark: SparkSession, path: str, batch_id: int | None, schema: T.StructType) -> DataFrame:
+    """The rows that one batch wrote, none if it wrote none."""
+    if batch_id not in batches(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/{BATCH}={batch_id}")
 
 
 def read_latest_snapshot(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """The rows of the latest complete snapshot; only that batch's partition is read."""
-    batches = [int(b) for b in fs.partition_values(spark, path, BATCH)]
-    if not batches:
+    found = batches(spark, path)
+    if not found:
         if schema is not None:
             return spark.createDataFrame([], schema)
         raise FileNotFoundError(f"no snapshot has been published under {path}")
-    snap = spark.read.parquet(path).where(F.col(BATCH) == F.lit(max(batches)))
+    snap = spark.read.parquet(path).where(F.col(BATCH) == F.lit(found[-1]))
     return snap.drop(BATCH)
 
 

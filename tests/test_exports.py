@@ -148,6 +148,17 @@ def test_command_line_cities_and_users(spark, files):
     assert ["u1", "05/08/2009", "11/22/2011", "3"] in _result(spark, files, "activity")
 
 
+def test_command_line_top_cities_archive_and_sample(spark, files):
+    _run(spark, files, "export_top_cities")
+    assert _result(spark, files, "top") == [["Las Vegas", "4"], ["Las Cruces", "2"], ["Mesa", "2"]]
+    _run(spark, files, "export_archive")
+    years = [y for y, _ in _result(spark, files, "tips_by_year")]
+    assert {y: years.count(y) for y in years}["2009"] == 2 and len(years) == 10
+    _run(spark, files, "export_sample")
+    kept = {tuple(line) for line in _result(spark, files, "sample")}
+    assert kept and kept <= {(r.value,) for r in spark.read.text(files["tips"]).collect()}
+
+
 def test_command_line_sentiment_takes_two_word_lists(spark, files):
     _run(spark, files, "export_sentiment", "--positive-words", files["positive"], "--negative-words", files["negative"])
     assert [(m, float(s), float(stars)) for m, s, stars in _result(spark, files, "months")][:2] == [

@@ -155,28 +155,3 @@ def test_outputs_no_batch_wrote_read_as_empty_tables(spark, tmp_out):
     jobs.run_to_end(jobs.start_user_activity(tips, f"{tmp_out}/activity", f"{tmp_out}/ck2"))
     got = jobs.read_user_activity(spark, f"{tmp_out}/activity")
     assert got.count() == 0 and got.columns == ["user_id", "first_date", "last_date", "n"]
-
-
-def test_compacted_changelog_reads_base_and_newer_batches(spark, tmp_out):
-    from reviewlens.streaming.tables import compact_changelog
-
-    base = data_dir("odd")
-    src, staging = f"{tmp_out}/reviews", f"{tmp_out}/staging"
-    os.makedirs(src)
-    chunks = _chunks(read_table(spark, base, "reviews"), "ingested_at", 4)
-    stream = spark.readStream.schema(read_table(spark, base, "reviews").schema).option("maxFilesPerTrigger", "1")
-    out, ck = f"{tmp_out}/out", f"{tmp_out}/ck"
-    for i in (0, 1):
-        _deliver(spark, chunks[i], src, staging, f"d{i}")
-    jobs.run_to_end(jobs.start_review_upsert(stream.parquet(src), out, ck))
-    before = rows_of_spark(jobs.read_current_reviews(spark, out))
-    assert compact_changelog(spark, out, ["review_id"]) == 1
-    assert rows_of_spark(jobs.read_current_reviews(spark, out)) == before
-    for i in (2, 3):
-        _deliver(spark, chunks[i], src, staging, f"d{i}")
-    jobs.run_to_end(jobs.start_review_upsert(stream.parquet(src), out, ck))
-    assert compact_changelog(spark, out, ["review_id"]) == 3
-    got = jobs.read_current_reviews(spark, out)
-    assert rows_of_spark(got) == rows_of_spark(loading.current_reviews(spark, base))
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "batch_id" in plan
