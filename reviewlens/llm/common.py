@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from reviewlens.session import scratch_path
 
+BUCKET_BYTES = 256 << 20
+MOST_BUCKETS = 100_000  # Spark's own limit
+
 
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/documents.parquet")
@@ -36,13 +39,22 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def saved_in_buckets(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Save rows that are already partitioned by `key` as a table in buckets of it.
+def saved_in_buckets(df: DataFrame, key: str, name: str, size: int) -> DataFrame:
+    """Save rows partitioned by `key` in buckets of it, enough for `size` bytes of input at `BUCKET_BYTES` each.
 
-    Later joins and groupings on the key read the buckets as they are, without a shuffle.
+    Later joins and groupings on the key read the buckets as they are, without
+    a shuffle. Buckets need a catalog table while the files are written and
+    opened; it is dropped again at once, and the files stay.
     """
     spark = df.sparkSession
-    table = f"{name}_{uuid.uuid4().hex}"
-    (df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
-     .option("path", scratch_path(spark, name)).saveAsTable(table))
-    return spark.table(table)
+    table, setting = f"{name}_{uuid.uuid4().hex}", "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    buckets = min(max(int(usual), size // BUCKET_BYTES), MOST_BUCKETS)
+    try:
+        spark.conf.set(setting, str(buckets))  # so that the rows arrive in as many partitions as there are buckets
+        df.write.bucketBy(buckets, key).option("path", scratch_path(spark, name)).saveAsTable(table)
+    finally:
+        spark.conf.set(setting, usual)
+    rows = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return rows

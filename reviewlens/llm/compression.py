@@ -187,7 +187,7 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", text: str = "text",
     blocks = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(held_out).alias("held_out"),
                          body.cast("binary").alias("body"), block.alias("block"))
     requests = blocks.groupBy("block").applyInArrow(block_counts, "block int, key long, n long")
-    requests = saved_in_buckets(requests.repartition("key"), "key", "ppm_counts")
+    requests = saved_in_buckets(requests.repartition("key"), "key", "ppm_counts", size)
     words = requests.where("key < 0").groupBy("key").agg(F.sum("n").alias("n")).agg(F.sum("n"), F.count_if(F.col("n") > 0))
     tokens, distinct = (int(x or 0) for x in words.first())
     parts = requests.select("block", "key").join(context_model(requests), "key")

@@ -158,8 +158,9 @@ def count_windows(passages: DataFrame, width: int) -> DataFrame:
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
     """(text_id, body, copies), stored in buckets of text_id so that later joins leave the texts in place."""
+    size = docs.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     copies = docs.groupBy("text_id").agg(F.first("body").alias("body"), F.count(F.lit(1)).alias("copies"))
-    return saved_in_buckets(copies, "text_id", "distinct_texts")
+    return saved_in_buckets(copies, "text_id", "distinct_texts", size)
 
 
 def repeated_spans(texts: DataFrame, width: int, most: int = 50_000) -> DataFrame:

@@ -6,7 +6,8 @@ import json
 import os
 import re
 import struct
-from functools import lru_cache
+import sys
+import types
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -76,7 +77,7 @@ class ChunkEncoder:
     repeats most chunks, and a lookup is far cheaper than merging.
     """
 
-    def __init__(self, definition: str, remembered: int = 1_000_000):
+    def __init__(self, definition: str, remembered: int = 500_000):
         parts = json.loads(definition)
         if "Lowercase" not in json.dumps(parts["normalizer"]) or "\\\\s" not in json.dumps(parts["pre_tokenizer"]):
             raise ValueError("the vocabulary must ignore case and split texts at white space")
@@ -89,13 +90,17 @@ class ChunkEncoder:
         return b"".join(map(self.ids.__getitem__, data.split()))
 
 
-@lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> ChunkEncoder:
     """One encoder for all tasks a Python worker runs, so later tasks find the chunks of earlier ones.
 
-    Its two generations of a million short entries take up to about 400 MB.
+    This code travels with each task and is new every time, so the encoder is
+    kept in a module of its own that lives as long as the worker. Its two
+    generations of half a million short entries take up to about 200 MB.
     """
-    return ChunkEncoder(definition)
+    kept = sys.modules.setdefault("reviewlens_worker_encoder", types.ModuleType("reviewlens_worker_encoder"))
+    if getattr(kept, "definition", None) != definition:
+        kept.definition, kept.encoder = definition, ChunkEncoder(definition)
+    return kept.encoder
 
 
 def encoded(text: str | Column, definition: str) -> Column:
