@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, base_dir) and returns the documents it keeps,
 with their columns; the last returns the packed pieces. `run` writes every
 stage to the shared checkpoint folder, and the next one starts from the files.
+
+Rows are told apart by their place in the saved input, not by doc_id: of equal
+or nearly equal documents exactly one row stays, also where ids repeat or are
+NULL. NULL and empty texts have no language and go at the first stage.
 """
 
 from __future__ import annotations
@@ -17,21 +21,33 @@ from reviewlens.llm.language import keep_identified, learn_profiles
 from reviewlens.llm.packing import pack_documents
 from reviewlens.llm.simhash import near_duplicates
 
+ROW = "_row_number"
+
 
 def language_identification(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drops documents in which no language can be identified."""
     return keep_identified(docs, *learn_profiles(docs))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents saved with a number for every row."""
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def exact_deduplication(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keeps one document of each group of identical texts."""
-    return docs.join(mark_exact_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keeps one row of each group of identical texts, the one with the largest doc_id."""
+    rows = numbered(docs)
+    marked = mark_exact_copies(rows.select("text", F.struct("doc_id", ROW).alias("id")), doc_id="id")
+    return rows.join(marked.where("kept").select(f"doc_id.{ROW}"), ROW, "left_semi").select(docs.columns)
 
 
 def simhash_deduplication(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    kept = near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keeps one row of each near-duplicate group, the one with the smallest doc_id."""
+    rows = numbered(docs)
+    by_id = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW)
+    grouped = near_duplicates(rows.select("text", by_id.alias("id")), doc_id="id")
+    kept = grouped.where(F.col("doc_id") == F.col("component_id")).select(f"doc_id.{ROW}")
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
