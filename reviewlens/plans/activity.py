@@ -74,14 +74,6 @@ def user_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohort_retention(cur, "user_id", "review_date")
 
 
-def _city_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current reviews of clean businesses that have a normalized city."""
-    cities = inputs.clean_businesses(spark, base_dir).where(F.col("city_norm").isNotNull()).select(
-        "business_id", F.col("city_norm").alias("city")
-    )
-    return inputs.current_facts(spark, base_dir).join(cities, "business_id", "inner")
-
-
 def top_businesses_per_city(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """The k most reviewed businesses of every normalized city."""
     cities = inputs.clean_businesses(spark, base_dir).where(F.col("city_norm").isNotNull()).select(
