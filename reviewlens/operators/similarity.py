@@ -16,6 +16,7 @@ from reviewlens.operators.relational import top_k_per_group
 from reviewlens.session import checkpoint_root
 
 BLOCK_ENTRIES = 1000
+BLOCK_RATERS = 50_000
 
 
 def owner_combinations(entries: DataFrame, owner: str, by: str, left: dict[str, str],
@@ -168,10 +169,16 @@ def recommend(rated: DataFrame, pairs: DataFrame, k: int = 10, decimals: int = 6
     """Score unrated businesses per user from the similar businesses the user rated.
 
     score(u, b) = sum(cos(a, b) * r(u, a)) / sum(cos(a, b)) over rated neighbors a,
-    kept when the denominator is positive; k best per user.
+    kept when the denominator is positive; k best per user. The raters of a
+    business are dealt into blocks of about `BLOCK_RATERS`, each of which meets
+    the business's neighbors under a join key of its own.
     """
-    edges = both_directions(pairs).select(F.col("src").alias("business_id"), "dst", "cosine")
-    reached = rated.join(edges, "business_id", "inner").select(
+    blocks = rated.groupBy("business_id").agg(F.ceil(F.count(F.lit(1)) / BLOCK_RATERS).alias("_blocks"))
+    raters = rated.join(blocks, "business_id").withColumn("_block", F.pmod(F.xxhash64("user_id"), F.col("_blocks")))
+    edges = both_directions(pairs).select(F.col("src").alias("business_id"), "dst", "cosine").join(blocks, "business_id")
+    dealt = edges.select("business_id", "dst", "cosine",
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)).alias("_block"))
+    reached = raters.join(dealt, ["business_id", "_block"]).select(
         "user_id", F.col("dst").alias("candidate"), "cosine", "stars"
     )
     already = rated.select("user_id", F.col("business_id").alias("candidate"))

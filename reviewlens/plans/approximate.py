@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions.columns import is_valid_id, n_tokens
+from reviewlens.functions.columns import is_valid_id, n_tokens, tokens
 from reviewlens.operators.minhash import similar_sets
 from reviewlens.operators.relational import top_k
 from reviewlens.plans import inputs
-from reviewlens.plans.sentiment import token_counts
 from reviewlens.plans.sql_common import CLEAN_BUSINESSES, CURRENT_REVIEWS, valid_id
 from reviewlens.plans.sql_common import tokens as sql_tokens
 
@@ -65,9 +64,9 @@ def approx_top_tokens(spark: SparkSession, base_dir: str, k: int = 50) -> DataFr
     the pass is a single scan plus one shuffle of per-task vocabularies; the
     counts it reports are exact, which is within any error bound.
     """
-    counts = token_counts(inputs.current(spark, base_dir).select("text"))
-    best = top_k(counts, k, [F.col("n_occurrences").desc(), F.col("token").asc()])
-    return best.select("token", F.col("n_occurrences").alias("approx_count"))
+    each = inputs.current(spark, base_dir).select(F.explode(tokens("text")).alias("token"))
+    counts = each.groupBy("token").agg(F.count(F.lit(1)).alias("approx_count"))
+    return top_k(counts, k, [F.col("approx_count").desc(), F.col("token").asc()])
 
 
 def rater_sets(spark: SparkSession, base_dir: str, min_raters: int = 10) -> DataFrame:

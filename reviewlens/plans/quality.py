@@ -71,9 +71,13 @@ def orphan_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_review_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Review ids delivered more than once: rows, distinct versions, first and last arrival."""
+    """Review ids delivered more than once: rows, distinct versions, first and last arrival.
+
+    Versions are told apart by the SHA-256 of their text, so the texts themselves are not shuffled.
+    """
     raw = inputs.table(spark, base_dir, "reviews")
-    versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    values = [F.sha2(F.col(c), 256).alias(c) if c == "text" else F.col(c) for c in raw.columns]
+    versions = raw.select(*values).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         versions.groupBy("review_id")
         .agg(

@@ -10,6 +10,7 @@ from reviewlens.operators.relational import ranked
 from reviewlens.operators.sentiment import with_sentiment
 from reviewlens.plans import inputs
 from reviewlens.plans.sql_common import CLEAN_BUSINESSES, CURRENT_REVIEWS, LEXICON, LOADED_REVIEWS, scored, tokens as sql_tokens, valid_id
+from reviewlens.session import checkpoint_root
 
 
 def scored_current(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -125,23 +126,27 @@ def word_frequencies(spark: SparkSession, base_dir: str, k: int = 100) -> DataFr
 
 
 def learned_word_polarity(spark: SparkSession, base_dir: str, min_reviews: int = 20) -> DataFrame:
-    """Log-odds polarity of every token found in at least `min_reviews` positive-or-negative reviews."""
-    cur = inputs.current(spark, base_dir)
-    labeled = cur.where((F.col("stars") >= 4) | (F.col("stars") <= 2)).select(
-        (F.col("stars") >= 4).cast("int").alias("pos"), "text"
-    )
-    # P and N are scalar subqueries of the same plan.
-    p_total = labeled.select(F.coalesce(F.sum("pos"), F.lit(0)).cast("double")).scalar()
-    n_total = labeled.select((F.count(F.lit(1)) - F.coalesce(F.sum("pos"), F.lit(0))).cast("double")).scalar()
-    per_token = (
-        labeled.select("pos", F.explode(F.array_distinct(tokens("text"))).alias("token"))
+    """Log-odds polarity of every token found in at least `min_reviews` positive-or-negative reviews.
+
+    Each review also counts once under the token NULL, which gives the totals
+    in the same pass. The counts are checkpointed, so the texts are read once.
+    """
+    checkpoint_root(spark)
+    labeled = inputs.current(spark, base_dir).where((F.col("stars") >= 4) | (F.col("stars") <= 2))
+    counts = (
+        labeled.select((F.col("stars") >= 4).cast("int").alias("pos"),
+                       F.explode(F.array_append(F.array_distinct(tokens("text")), F.lit(None).cast("string"))).alias("token"))
         .groupBy("token")
         .agg(F.sum("pos").cast("long").alias("pos_reviews"), F.count(F.lit(1)).alias("_all"))
-        .where(F.col("_all") >= min_reviews)
+        .where(F.col("token").isNull() | (F.col("_all") >= min_reviews))
+        .withColumn("neg_reviews", F.col("_all") - F.col("pos_reviews"))
+        .checkpoint()
     )
-    neg = (F.col("_all") - F.col("pos_reviews")).cast("long")
-    log_odds = F.log((F.col("pos_reviews") + 1) / (p_total + 2)) - F.log((neg + 1) / (n_total + 2))
-    return per_token.select("token", "pos_reviews", neg.alias("neg_reviews"), log_odds.alias("log_odds"))
+    total = counts.where(F.col("token").isNull())
+    positive, negative = (total.select(F.col(c).cast("double")).scalar() for c in ("pos_reviews", "neg_reviews"))
+    log_odds = F.log((F.col("pos_reviews") + 1) / (positive + 2)) - F.log((F.col("neg_reviews") + 1) / (negative + 2))
+    return counts.where(F.col("token").isNotNull()).select(
+        "token", "pos_reviews", "neg_reviews", log_odds.alias("log_odds"))
 
 
 _SCORED_CURRENT = f"WITH {CURRENT_REVIEWS}, {LEXICON}, {scored('current_reviews')}"

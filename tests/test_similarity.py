@@ -87,3 +87,18 @@ def test_backtest_finds_the_hidden_business(spark, tmp_out):
     got = {r.user_id: (r.business_id, r["rank"], r.n_recommended)
            for r in similarity.recommendation_backtest(spark, tmp_out).collect()}
     assert got == {"t": ("b2", 1, 1), **{f"v{i}": ("b3", None, 0) for i in range(10)}}
+
+
+def test_raters_of_a_business_meet_its_neighbors_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(sim, "BLOCK_RATERS", 3)
+    rated = spark.createDataFrame(
+        [(f"u{i:02}", "hot", 1.0 + i % 5) for i in range(20)] + [("u03", "b", 2.0), ("u04", "c", 5.0)],
+        "user_id string, business_id string, stars double")
+    pairs = spark.createDataFrame([("b", "hot", 10, 0.5), ("c", "hot", 12, 1.0)],
+                                  "item_a string, item_b string, support long, cosine double")
+    got = {(r.user_id, r.business_id): (r["rank"], r.score, r.n_neighbors) for r in sim.recommend(rated, pairs).collect()}
+    want = {(f"u{i:02}", b): (1, 1.0 + i % 5, 1) for i in range(20) for b in "b"}
+    want |= {(f"u{i:02}", "c"): (2, 1.0 + i % 5, 1) for i in range(20)}
+    del want["u03", "b"], want["u04", "c"]
+    want["u03", "c"] = (1, 4.0, 1)
+    assert got == want
