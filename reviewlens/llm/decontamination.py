@@ -11,9 +11,9 @@ distance in words decides. The number of repetitions follows from the wanted rec
 from __future__ import annotations
 
 import math
+import re
 import string
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -22,15 +22,29 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.common import read_documents
 
-HITS = "array<struct<item: int, first_word: int, edits: int>>"
+HITS = "array<struct<item_id: long, first_word: int, edits: int>>"
+BLOCK_ITEMS = 20_000
+BLOCK_CELLS = 50_000_000
 _WORD = string.ascii_lowercase + string.digits
 PLAIN = bytes(ord(chr(c).lower()) if chr(c).lower() in _WORD or c > 127 else 32 for c in range(128)) + bytes(range(128, 256))
 PAD = np.int64(0)
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces.
+UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30fa\u30fc-\u30ff\u3400-\u4dbf"
+                      "\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
+# Latin-1, general, CJK and full-width punctuation.
+MARKS = re.compile("[\u00a0-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb-\u00bf\u2000-\u206f\u3000-\u3004\u3008-\u3020\u3030"
+                   "\u30fb\ufe30-\ufe4f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
 
 
 def word_codes(text: str | None) -> np.ndarray:
-    """A 64-bit code per word, case and ASCII punctuation ignored; codes hold within one process."""
-    words = (text or "").encode().translate(PLAIN).split()
+    """A 64-bit code per word; codes hold within one process.
+
+    Case of A-Z and punctuation are ignored. In scripts without spaces every character is a word.
+    """
+    text = text or ""
+    if not text.isascii():
+        text = UNSPACED.sub(r" \1 ", MARKS.sub(" ", text))
+    words = text.encode().translate(PLAIN).split()
     return np.fromiter(map(hash, words), np.int64, len(words))
 
 
@@ -132,7 +146,9 @@ class ItemFinder:
 
     def find(self, text: str | None) -> list[tuple[int, int, int]]:
         """(item, first word, edits) of every item in the text, at its best place."""
-        words = word_codes(text)
+        return self.find_in(word_codes(text))
+
+    def find_in(self, words: np.ndarray) -> list[tuple[int, int, int]]:
         item, start = self.windows(words)
         best: dict[int, tuple[int, int]] = {}
         for low in range(0, len(item), 4096):
@@ -163,25 +179,54 @@ class ItemFinder:
             best[int(item[i])] = min(best.get(int(item[i]), (1 << 30, 0)), (int(edits[i]), max(0, int(start[i]))))
 
 
-def found_items(text: str | Column, texts: list[str]) -> Column:
-    """Array column with the items (positions in `texts`) that the text contains."""
-    held: list[ItemFinder] = []
+def finders(texts: list[str]) -> Iterator[tuple[int, ItemFinder]]:
+    """Finders for all texts, in blocks of similar length, each with the place of its first text.
+
+    Texts come in order of length. A block pads its items to the longest, and its size counts that.
+    """
+    first = 0
+    for k, text in enumerate(texts):
+        if k > first and (k - first >= BLOCK_ITEMS or (k - first + 1) * len(text) > BLOCK_CELLS):
+            yield first, ItemFinder(texts[first:k])
+            first = k
+    if texts:
+        yield first, ItemFinder(texts[first:])
+
+
+def found_items(text: str | Column, ids: list[int | None], texts: list[str]) -> Column:
+    """Array column with the items (their ids) that the text contains."""
+    held: list[tuple[int, ItemFinder]] = []
 
     @F.pandas_udf(HITS)
     def find(docs: pd.Series) -> pd.Series:
         if not held:
-            held.append(ItemFinder(texts))
-        return pd.Series([[{"item": i, "first_word": w, "edits": e} for i, w, e in held[0].find(doc)]
-                          for doc in docs], dtype=object)
+            held.extend(finders(texts))
+        out = []
+        for words in map(word_codes, docs):
+            out.append([{"item_id": ids[first + i], "first_word": w, "edits": e}
+                        for first, finder in held for i, w, e in finder.find_in(words)])
+        return pd.Series(out, dtype=object)
 
     return find.asNondeterministic()(text)
 
 
-def item_blocks(benchmark: DataFrame, size: int = 20_000) -> Iterator[tuple[list[int], list[str]]]:
-    """The benchmark's ids and texts, in blocks that bound what a task holds; items without a word are left out."""
-    rows = benchmark.select("item_id", "text").where(F.col("text").rlike("[A-Za-z0-9\\x{80}-\\x{10FFFF}]")).toLocalIterator()
-    while block := list(islice(rows, size)):
-        yield [r["item_id"] for r in block], [r["text"] for r in block]
+def item_sets(benchmark: DataFrame, items: int = 200_000, characters: int = 100_000_000) -> Iterator[tuple[list[int], list[str]]]:
+    """The benchmark's ids and texts in order of length, in sets small enough for every task to hold one.
+
+    Public benchmarks fit into one set, so documents are read once; a larger
+    table takes a pass per set. Items without a word are left out.
+    """
+    worded = benchmark.select("item_id", "text").where(F.col("text").rlike("[A-Za-z0-9\\x{80}-\\x{10FFFF}]"))
+    ids, texts, size = [], [], 0
+    for row in worded.orderBy(F.length("text")).toLocalIterator():
+        if texts and (len(texts) == items or size + len(row["text"]) > characters):
+            yield ids, texts
+            ids, texts, size = [], [], 0
+        ids.append(row["item_id"])
+        texts.append(row["text"])
+        size += len(row["text"])
+    if texts:
+        yield ids, texts
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -191,20 +236,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_
     punctuation do not count. NULL texts contain nothing. An item repeated in
     the benchmark is reported under each of its ids.
     """
-    spark = docs.sparkSession
-    found = spark.createDataFrame([], "doc_id long, item_id long, first_word int, edits int")
-    for ids, texts in item_blocks(benchmark):
-        names = F.array(*map(F.lit, ids)) if len(ids) < 100 else F.from_json(F.lit(str(ids).replace("None", "null")), "array<long>")
-        hits = docs.select(F.col(doc_id).alias("doc_id"), F.explode(found_items(F.col(text), texts)).alias("hit"))
-        found = found.unionByName(hits.select(
-            "doc_id", F.get(names, F.col("hit.item")).cast("long").alias("item_id"), "hit.first_word", "hit.edits"))
+    found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, first_word int, edits int")
+    for ids, texts in item_sets(benchmark):
+        hits = docs.select(F.col(doc_id).alias("doc_id"), F.explode(found_items(F.col(text), ids, texts)).alias("hit"))
+        found = found.unionByName(hits.select("doc_id", "hit.*"))
     return found
 
 
 def keep_uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows whose text contains no benchmark item; all columns stay as they are."""
-    for _, texts in item_blocks(benchmark):
-        docs = docs.where(F.size(found_items(F.col("text"), texts)) == 0)
+    for ids, texts in item_sets(benchmark):
+        docs = docs.where(F.size(found_items(F.col("text"), ids, texts)) == 0)
     return docs
 
 

@@ -2,7 +2,8 @@ import random
 
 import numpy as np
 
-from reviewlens.llm.decontamination import ItemFinder, contaminated, edit_distance, keep_uncontaminated
+from reviewlens.llm import decontamination
+from reviewlens.llm.decontamination import ItemFinder, contaminated, edit_distance, item_sets, keep_uncontaminated
 from tests.llm.rows import ODD, table, words
 
 
@@ -56,3 +57,27 @@ def test_empty_tables(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert contaminated(table(spark, ["a b c"]), benchmark).count() == 0
     assert keep_uncontaminated(table(spark, []), benchmark).count() == 0
+
+
+def test_items_in_scripts_without_spaces(spark):
+    # Made-up benchmark questions in Chinese, Japanese and Thai, and one between typographic quotes.
+    items = ["水在标准大气压下的沸点是多少摄氏度？", "日本で一番高い山の名前は何ですか。", "เมืองหลวงของประเทศไทยคือเมืองอะไร",
+             "which river flows through the old town of the capital", "？！。"]
+    texts = ["他问：水在标准大气压下的沸点是多少摄氏度，然后我们都笑了。", "先生は「日本で一番高い山の名前は何ですか」と聞きました。",
+             "ครูถามว่าเมืองหลวงของประเทศไทยคือเมืองอะไรและนักเรียนตอบ", "“Which river flows through the old town of the capital”—nobody knew",
+             "水在标准大气压下会沸腾。", "山の名前は知りません。", "ประเทศไทยมีเมืองมาก", "？！。"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"], r["edits"]) for r in contaminated(table(spark, texts), benchmark).collect()}
+    assert got == {(k, k, 0) for k in range(4)}
+
+
+def test_every_item_is_searched_however_the_benchmark_is_cut(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_ITEMS", 4)
+    monkeypatch.setattr(decontamination, "BLOCK_CELLS", 2000)
+    monkeypatch.setattr(item_sets, "__defaults__", (11, 3000))
+    items = [words(300 + k, 12 + 7 * k) for k in range(25)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string").repartition(3)
+    assert len(list(item_sets(benchmark))) > 3
+    docs = table(spark, [f"{words(k, 20)} {item} {words(k + 40, 20)}" for k, item in enumerate(items)] + [words(77, 200)])
+    assert {(r["doc_id"], r["item_id"]) for r in contaminated(docs, benchmark).collect()} == {(k, k) for k in range(25)}
+    assert [r["doc_id"] for r in keep_uncontaminated(docs, benchmark).collect()] == [25]
