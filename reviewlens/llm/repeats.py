@@ -8,7 +8,8 @@ of neighbours. A window is repeated if it shares its full width with a neighbour
 The text is cut so that this works in parts of bounded size. Every window is
 assigned to the smallest hash of its 64-byte strings, its anchor. Equal
 windows have equal anchors at the same place, so only passages that share an
-anchor are sorted together, aligned at it.
+anchor are sorted together, aligned at it. Where more passages share an anchor
+than one sort takes, they are split by the bytes around it first.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from reviewlens.llm.common import read_documents, saved, saved_in_buckets
 
 ANCHOR = 64
 CHUNK = 1 << 20
+AT_ONCE = 16_000  # passages sorted at once
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FILL = 255  # no UTF-8 text contains this byte
 
@@ -110,31 +112,31 @@ def find_runs(texts: DataFrame, width: int) -> DataFrame:
     return texts.select("text_id", "body").mapInArrow(cut, RUNS)
 
 
-def sort_passages(passages: DataFrame, width: int, at_once: int = 16_000) -> DataFrame:
-    """Repeated windows of passages (anchor, digest, windows, place, data), as spans counted from the passage's first."""
-    reach = width - ANCHOR
+def sort_passages(passages: DataFrame, width: int, starts: int) -> DataFrame:
+    """Repeated windows of passages (anchor, digest, windows, left, data), as spans counted from the passage's first.
 
+    `left` is the column of the first window, among `starts` columns in which windows start.
+    """
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
 
         def result(rows: list[dict]) -> Iterator[pa.RecordBatch]:
-            matrix = np.full((len(rows), reach + width), FILL, np.uint8)
+            matrix = np.full((len(rows), starts + width - 1), FILL, np.uint8)
             for k, row in enumerate(rows):
-                left = reach - row["place"]
-                matrix[k, left:left + len(row["data"])] = np.frombuffer(row["data"], np.uint8)
+                matrix[k, row["left"]:row["left"] + len(row["data"])] = np.frombuffer(row["data"], np.uint8)
             flags = repeated_windows(matrix, width)
-            spans = [intervals(f[reach - r["place"]:][:r["windows"]]) for f, r in zip(flags, rows)]
+            spans = [intervals(f[r["left"]:][:r["windows"]]) for f, r in zip(flags, rows)]
             out = [{"anchor": r["anchor"], "digest": r["digest"], "spans": s} for r, s in zip(rows, spans) if s]
             yield pa.RecordBatch.from_pylist(out, pa.schema([
                 ("anchor", pa.int64()), ("digest", pa.binary()), ("spans", pa.list_(pa.list_(pa.int32())))]))
 
         for batch in batches:
-            for start in range(0, batch.num_rows, at_once):
-                held += batch.slice(start, at_once).to_pylist()
+            for start in range(0, batch.num_rows, AT_ONCE):
+                held += batch.slice(start, AT_ONCE).to_pylist()
                 cut = len(held)
                 while cut and held[cut - 1]["anchor"] == held[-1]["anchor"]:
                     cut -= 1
-                if cut >= at_once // 2:
+                if cut >= AT_ONCE // 2:
                     yield from result(held[:cut])
                     held = held[cut:]
         if held:
@@ -143,17 +145,49 @@ def sort_passages(passages: DataFrame, width: int, at_once: int = 16_000) -> Dat
     return passages.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort, FOUND)
 
 
-def count_windows(passages: DataFrame, width: int) -> DataFrame:
-    """The same for passages of anchors too frequent for one task: equal windows are counted by digest."""
-    @F.pandas_udf("array<binary>")
-    def windows(data: pd.Series) -> pd.Series:
-        return pd.Series([[xxhash.xxh3_128_digest(d[k:k + width]) for k in range(len(d) - width + 1)] for d in data],
-                         dtype=object)
+def in_shared_groups(passages: DataFrame) -> DataFrame:
+    """The passages whose anchor has others too, with their number as `group`."""
+    groups = passages.groupBy("anchor").agg(F.count(F.lit(1)).alias("group")).where("group > 1")
+    return passages.join(groups, "anchor")
+
+
+def split_passages(passages: DataFrame, width: int, starts: int) -> DataFrame:
+    """Cuts passages in two by the column in which their windows start, `starts` columns each.
+
+    All windows of a half have some bytes in common, more than the whole had.
+    The hash of these bytes becomes the anchor, so only equal ones meet again.
+    """
+    first, end = F.greatest("left", F.col("half") * starts), F.least(F.expr("left + windows"), (F.col("half") + 1) * starts)
+    cut = (passages.withColumn("half", F.explode(F.array(F.lit(0), F.lit(1))))
+           .select(F.struct("anchor", "digest").alias("whole"), "anchor", "half", "data", (first - F.col("left")).alias("at"),
+                   (end - first).alias("windows"), (first - F.col("half") * starts).alias("left"))
+           .where("windows > 0").withColumn("data", F.expr(f"substring(data, at + 1, windows + {width - 1})")))
+    common = F.expr(f"substring(data, {starts} - left, {width - starts + 1})")
+    digest = F.unhex(F.md5(F.concat(F.col("left").cast("string").cast("binary"), F.lit(b" "), "data")))
+    return cut.select("whole", "at", F.xxhash64("anchor", "half", common).alias("anchor"), digest.alias("digest"),
+                      "windows", "left", "data")
+
 
-    each = passages.select("anchor", "digest", F.posexplode(windows("data")).alias("at", "window"))
-    again = each.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
-    return each.join(again, "window").groupBy("anchor", "digest").agg(
-        F.collect_list(F.array(F.col("at"), F.col("at") + 1)).alias("spans"))
+def repeats_among(passages: DataFrame, width: int, starts: int, most: int = AT_ONCE) -> DataFrame:
+    """(anchor, digest, spans) of different passages that share anchors; groups of more than `most` are split.
+
+    A split ends at the latest when one column is left: then all passages of an anchor are the same window.
+    """
+    found = sort_passages(passages.where(F.col("group") <= most), width, starts)
+    large = passages.where(F.col("group") > most)
+    if large.isEmpty():
+        return found
+    starts = (starts + 1) // 2
+    pieces = saved(split_passages(large, width, starts), "pieces")
+    different = pieces.groupBy("anchor", "digest").agg(
+        F.count(F.lit(1)).alias("n"), *(F.first(c).alias(c) for c in ("windows", "left", "data")))
+    different = saved(different, "different-pieces")
+    again = different.where("n > 1").select("anchor", "digest", F.array(F.array(F.lit(0), F.col("windows"))).alias("spans"))
+    again = again.unionByName(repeats_among(saved(in_shared_groups(different), "shared-pieces"), width, starts, most))
+    moved = F.transform("spans", lambda s: F.transform(s, lambda edge: edge + F.col("at")))
+    return found.unionByName(
+        pieces.select("whole", "at", "anchor", "digest").join(again, ["anchor", "digest"])
+        .groupBy("whole").agg(F.flatten(F.collect_list(moved)).alias("spans")).select("whole.*", "spans"))
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
@@ -163,20 +197,19 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
     return saved_in_buckets(copies, "text_id", "distinct_texts", size)
 
 
-def repeated_spans(texts: DataFrame, width: int, most: int = 50_000) -> DataFrame:
+def repeated_spans(texts: DataFrame, width: int) -> DataFrame:
     """(text_id, spans): starts [first, end) of windows that some other place of the corpus repeats."""
     runs = saved(find_runs(texts, width), "runs")
     passages = runs.groupBy("anchor", "digest").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("text_id", "first", "windows", "place")).alias("one"))
     passages = saved(passages, "passages")
-    shared = passages.groupBy("anchor").agg(F.count(F.lit(1)).alias("group")).where("group > 1")
     cut = F.expr(f"substring(body, int(first) + 1, windows + {width - 1})")
+    left = F.lit(width - ANCHOR) - F.col("place")
     different = saved(
-        passages.join(shared, "anchor").select("anchor", "digest", "group", "one.*").join(texts, "text_id")
-        .select("anchor", "digest", "group", "windows", "place", cut.alias("data")), "different-passages")
+        in_shared_groups(passages).select("anchor", "digest", "group", "one.*").join(texts, "text_id")
+        .select("anchor", "digest", "group", "windows", left.alias("left"), cut.alias("data")), "different-passages")
     whole = passages.where("n > 1").select("anchor", "digest", F.array(F.array(F.lit(0), F.col("one.windows"))).alias("spans"))
-    found = (whole.unionByName(sort_passages(different.where(F.col("group") <= most), width))
-             .unionByName(count_windows(different.where(F.col("group") > most), width)))
+    found = whole.unionByName(repeats_among(different, width, width - ANCHOR + 1))
     shifted = F.transform("spans", lambda s: F.struct((F.col("first") + s[0]).alias("first"), (F.col("first") + s[1]).alias("end")))
     return (runs.join(found, ["anchor", "digest"]).select("text_id", F.explode(shifted).alias("span"))
             .groupBy("text_id").agg(F.collect_list("span").alias("spans")))

@@ -30,10 +30,10 @@ def sample():
     return texts + ODD
 
 
-@pytest.mark.parametrize("most", [50_000, 3])
+@pytest.mark.parametrize("most", [repeats.AT_ONCE, 3, 1])
 def test_removal_matches_counting_every_window(spark, monkeypatch, most):
-    monkeypatch.setattr(repeats.repeated_spans, "__defaults__", (most,))
-    texts = sample()
+    monkeypatch.setattr(repeats.repeats_among, "__defaults__", (most,))
+    texts = sample() + ["\u00e9 " * 90 + words(k, 3) for k in range(6)]
     got = {r["doc_id"]: (bytes(r["kept"]), len(r["removed"])) for r in remove_repeats(table(spark, texts), WIDTH).collect()}
     assert got == expected(texts)
 
