@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,14 +22,38 @@ def text_words(text: str):
     return F.transform(F.regexp_extract_all(text, F.lit(r"(\p{L}+)")), F.lower)
 
 
+def word_places(words: Column) -> Column:
+    """(word, positions) of every distinct word of an array, positions counted from 1.
+
+    The words are sorted with their places, so that those of one word stand
+    together; `starts` holds where each word begins there, and the end.
+    """
+    def cut(placed: Column, starts: Column) -> Column:
+        return F.transform(F.slice(starts, 1, F.size(starts) - 1), lambda start, k: F.struct(
+            F.get(placed, start)["word"].alias("word"),
+            F.transform(F.sequence(start, F.get(starts, k + 1) - 1), lambda i: F.get(placed, i)["at"]).alias("positions")))
+
+    def group(placed: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(placed)), lambda i: (i == 0) | (i == F.size(placed)) | (
+            F.get(placed, i)["word"] != F.get(placed, i - 1)["word"]))
+        return once(starts, lambda found: cut(placed, found))
+
+    placed = F.sort_array(F.transform(words, lambda word, i: F.struct(word.alias("word"), (i + 1).alias("at"))))
+    return F.when(F.size(words) > 0, once(placed, group))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed a single time per row, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def review_search_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per word and review: all positions of the word, counted from 1, and the review's number of words.
 
-    Current reviews are already dealt to tasks by review_id, so their words are grouped where they are.
+    A review's words are grouped within its row, so no row per occurrence is sorted or shuffled.
     """
     words = inputs.current(spark, base_dir).select("review_id", text_words("text").alias("words"))
-    placed = words.select("review_id", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word"))
-    return placed.groupBy("review_id", "word", "n_words").agg(F.sort_array(F.collect_list(F.col("at") + 1)).alias("positions")).select(
+    return words.select("review_id", F.size("words").alias("n_words"), F.inline(word_places(F.col("words")))).select(
         "word", "review_id", "positions", "n_words")
 
 

@@ -6,6 +6,8 @@ import json
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from reviewlens.plans import inputs, learned, pages, search, similarity
 from tests.conftest import assert_same, data_dir, duck
 
@@ -91,3 +93,11 @@ def test_adjusted_ratings_minimise_the_squared_error(spark, folder):
     got = {r.business_id: r for r in learned.bias_adjusted_ratings(spark, data_dir(folder)).collect()}
     assert got.keys() == set(items) and sum(r.n_ratings for r in got.values()) == len(rated)
     assert all(r.adjusted_stars == pytest.approx(mean + best[place["b", b]], rel=1e-5) for b, r in got.items())
+
+
+def test_words_are_grouped_within_their_review(spark):
+    words = spark.createDataFrame([(1, "b a B, c"), (2, ""), (3, None)], "id int, text string").select(
+        "id", F.inline(search.word_places(search.text_words("text"))))
+    assert sorted(map(tuple, words.collect())) == [(1, "a", [2]), (1, "b", [1, 3]), (1, "c", [4])]
+    plan = search.review_search_index(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list" not in plan
