@@ -1,7 +1,10 @@
 import datetime
+import itertools
+import math
 
 import pytest
 
+from reviewlens.operators import blocks
 from reviewlens.operators import similarity as sim
 from reviewlens.plans import similarity
 from reviewlens.sources.tables import SCHEMAS
@@ -102,3 +105,20 @@ def test_raters_of_a_business_meet_its_neighbors_block_by_block(spark, monkeypat
     del want["u03", "b"], want["u04", "c"]
     want["u03", "c"] = (1, 4.0, 1)
     assert got == want
+
+
+def test_supported_pairs_across_blocks_of_items(spark, monkeypatch):
+    monkeypatch.setattr(sim, "BLOCK_RATINGS", 40)
+    monkeypatch.setattr(blocks, "CELLS", 7)
+    rated = {(u, f"b{i:02}"): float(1 + (u * i) % 5) for u in range(12) for i in range(20) if (u + i) % 4}
+    found = sim.pair_cosine(spark.createDataFrame([(f"u{u}", b, r) for (u, b), r in rated.items()],
+                                                  "user_id string, business_id string, stars double"), 7)
+    want = {}
+    for a, b in itertools.combinations(sorted({b for _, b in rated}), 2):
+        both = [(rated[u, a], rated[u, b]) for u in range(12) if (u, a) in rated and (u, b) in rated]
+        if len(both) >= 7:
+            size = math.sqrt(sum(x * x for x, _ in both)) * math.sqrt(sum(y * y for _, y in both))
+            want[a, b] = (len(both), pytest.approx(sum(x * y for x, y in both) / size, abs=1e-6))
+    assert {(r.item_a, r.item_b): (r.support, r.cosine) for r in found.collect()} == want
+    # The pairs of a basket are added up where they are made: none is joined or shuffled as a row.
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
