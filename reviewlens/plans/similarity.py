@@ -56,6 +56,9 @@ def pairs_from_lines(lines: DataFrame, min_support: int = 10, orientation: str =
     `min_support` entries are dropped before pairing without changing the result.
     """
     entries = basket_entries(lines).select("owner", "pos", "business_id", "stars")
+    if unique_entries and orientation == "sorted":
+        line = F.concat_ws("\t", "owner.user_id", F.col("owner.line_hash").cast("string"))
+        return sim.pair_cosine(entries.withColumn("owner", line), min_support, "owner")
     if unique_entries:
         entries = sim.prune_rare_items(entries, min_support)
     return sim.score_pairs(sim.positional_pairs(entries, "owner", orientation), min_support)
