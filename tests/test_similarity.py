@@ -2,6 +2,7 @@ import datetime
 import itertools
 import math
 
+import pyarrow as pa
 import pytest
 
 from reviewlens.operators import blocks
@@ -122,3 +123,12 @@ def test_supported_pairs_across_blocks_of_items(spark, monkeypatch):
     assert {(r.item_a, r.item_b): (r.support, r.cosine) for r in found.collect()} == want
     # The pairs of a basket are added up where they are made: none is joined or shuffled as a row.
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_recommendations_leave_a_block_as_the_best_of_each_user(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "CELLS", 50)
+    ratings = pa.table({"user_id": ["u", "v", "v"], "item": [0, 0, 7], "stars": [4.0, 2.0, 5.0]})
+    edges = pa.table({"src": [0] * 30 + [7], "dst": [*range(1, 31), 9], "cosine": [0.5] * 31})
+    got = blocks.best_unrated(ratings, edges, 3, 6).to_pylist()
+    assert sorted((r["user_id"], r["candidate"], r["_num"] / r["_den"], r["n_neighbors"]) for r in got) == [
+        ("u", 1, 4.0, 1), ("u", 2, 4.0, 1), ("u", 3, 4.0, 1), ("v", 1, 2.0, 1), ("v", 2, 2.0, 1), ("v", 9, 3.5, 2)]
