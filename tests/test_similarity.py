@@ -125,6 +125,20 @@ def test_supported_pairs_across_blocks_of_items(spark, monkeypatch):
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_only_entries_that_can_form_pairs_are_dealt(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(sim, "blocks_of", lambda rows, most, usual: 12)
+    monkeypatch.setattr(sim, "with_cosine", lambda stats, decimals: dealt.append(stats) or stats)
+    rated = [(f"u{u:03}", "b", 1.0) for u in range(300)] + [("two", "b", 2.0), ("two", "c", 3.0)]
+    found = sim.pair_cosine(spark.createDataFrame(rated, "user_id string, business_id string, stars double"), 1)
+    assert [(r.item_a, r.item_b, r.support, r._ab) for r in found.collect()] == [("b", "c", 1, 6.0)]
+    plan = dealt[0]._jdf.queryExecution().analyzed()
+    while not plan.nodeName().startswith("FlatMapGroups"):
+        plan = plan.children().head()
+    rows = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, plan.children().head())
+    assert rows.count() == 2  # users with one rating have no pairs, and go nowhere
+
+
 def test_recommendations_leave_a_block_as_the_best_of_each_user(spark, monkeypatch):
     monkeypatch.setattr(blocks, "CELLS", 50)
     ratings = pa.table({"user_id": ["u", "v", "v"], "item": [0, 0, 7], "stars": [4.0, 2.0, 5.0]})
