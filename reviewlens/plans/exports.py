@@ -28,6 +28,7 @@ from reviewlens.operators.cleaning import load_lexicon
 from reviewlens.operators.sampling import bernoulli_sample, keyed_sample
 from reviewlens.operators.sentiment import with_sentiment
 from reviewlens.plans.sentiment import monthly_sentiment_from
+from reviewlens.session import checkpoint_root
 from reviewlens.sources.archive import write_by_year
 from reviewlens.sources.delimited import (
     load_businesses_text,
@@ -55,7 +56,8 @@ def similar_businesses_from_exports(spark: SparkSession, reviews_path: str, min_
     """(item_a, item_b, support, cosine) of supported pairs; the k most similar, or all for k=None."""
     reviews = load_reviews_text(spark, reviews_path, match)
     if repeats == "mean":
-        pairs = sim.pair_cosine(sim.ratings(reviews, invalid=invalid), min_support)
+        checkpoint_root(spark)  # saved, so that the lines are read once
+        pairs = sim.pair_cosine(sim.ratings(reviews, invalid=invalid).checkpoint(), min_support)
     elif repeats == "keep":
         entries = sim.rating_entries(reviews, invalid=invalid)
         pairs = sim.score_pairs(sim.co_rated_entry_pairs(entries), min_support)

@@ -43,9 +43,13 @@ def scan_delimited(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
 
 
 def with_fields(lines: DataFrame, sep: str = ",", col: str = "value") -> DataFrame:
-    """Add `fields`: `col` split at every `sep`, trailing empty fields dropped."""
+    """Add `fields`: `col` split at every `sep`, trailing empty fields dropped.
+
+    The list comes out of a generator, so a line is split once and not again
+    for each condition and field that is taken from it.
+    """
     body = F.regexp_replace(F.col(col), f"[{sep}]+\\z", "")
-    return lines.withColumn("fields", F.split(body, f"[{sep}]", -1))
+    return lines.select("*", F.explode(F.array(F.split(body, f"[{sep}]", -1))).alias("fields"))
 
 
 def drop_blank_lines(df: DataFrame, col: str = "value") -> DataFrame:

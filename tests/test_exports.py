@@ -211,3 +211,10 @@ def test_tsv_stage_round_trip(spark, tmp_out):
     assert got == [("b1", "Las Vegas", 4), ("b2", "", 2), ("b3", "Mesa", 0)]
     fields = delimited.scan_delimited(spark, path, "\t").collect()
     assert all(len(r.fields) == 3 for r in fields)
+
+
+def test_lines_are_split_once(spark, tmp_out):
+    spark.createDataFrame([("u,r,0,b,0,5,1/2/2010,0,review,fine",)], "value string").write.text(f"{tmp_out}/lines")
+    rows = delimited.load_reviews_text(spark, f"{tmp_out}/lines").where("user_id <> '' AND business_id <> ''")
+    assert [tuple(r)[:3] for r in rows.collect()] == [("u", "b", 5.0)]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
