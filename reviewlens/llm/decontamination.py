@@ -25,6 +25,7 @@ from reviewlens.llm.common import read_documents
 HITS = "array<struct<item_id: long, first_word: int, edits: int>>"
 BLOCK_ITEMS = 20_000
 BLOCK_CELLS = 50_000_000
+CHECK_CELLS = 100_000
 _WORD = string.ascii_lowercase + string.digits
 PLAIN = bytes(ord(chr(c).lower()) if chr(c).lower() in _WORD or c > 127 else 32 for c in range(128)) + bytes(range(128, 256))
 PAD = np.int64(0)
@@ -103,11 +104,14 @@ class ItemFinder:
 
     @staticmethod
     def embed(words: np.ndarray, walk: np.ndarray) -> np.ndarray:
-        """CGK embedding: emits the word under the pointer, which moves on when the step's random bit of that word is 1."""
+        """CGK embedding: emits the word under the pointer, which moves on when the step's random bit of that word is 1.
+
+        `walk` holds the random factors of the steps, for all rows or one line for each.
+        """
         at = np.zeros(len(words), np.int64)
-        rows, out = np.arange(len(words)), np.empty((len(words), len(walk)), np.int64)
+        rows, out = np.arange(len(words)), np.empty((len(words), walk.shape[-1]), np.int64)
         padded = np.concatenate([words, np.full((len(words), 1), PAD)], axis=1)
-        for step, factor in enumerate(walk):
+        for step, factor in enumerate(walk.T):
             out[:, step] = padded[rows, at]
             at = np.minimum(at + (out[:, step] * factor < 0), words.shape[1])
         return out
@@ -162,14 +166,17 @@ class ItemFinder:
         window = padded[(start + width + slack)[:, None] + columns]
         window = np.where(columns < self.sizes[item][:, None], window, PAD)
         same = (window == self.items[item]).all(axis=1)
-        for walk, samples in zip(self.walks, self.samples):
+        done = 0
+        while done < self.repetitions and not same.all():
             rest = np.flatnonzero(~same)
-            if not len(rest):
-                break
-            steps = (samples[None] * 2 * self.sizes[item[rest]][:, None]).astype(int)
-            upto = walk[:steps.max() + 1]
-            ours, theirs = self.embed(window[rest], upto), self.embed(self.items[item[rest]], upto)
-            same[rest] = (np.take_along_axis(ours, steps, 1) == np.take_along_axis(theirs, steps, 1)).all(axis=1)
+            # As many repetitions at once as fit into arrays of bounded size.
+            part = slice(done, done + max(1, CHECK_CELLS // (len(rest) * width)))
+            walks, done = self.walks[part], part.stop
+            steps = (self.samples[part] * 2 * self.sizes[item[rest]][:, None, None]).astype(int).reshape(-1, self.samples.shape[1])
+            upto = np.tile(walks[:, :steps.max() + 1], (len(rest), 1))
+            ours, theirs = (self.embed(np.repeat(x, len(walks), axis=0), upto) for x in (window[rest], self.items[item[rest]]))
+            agree = (np.take_along_axis(ours, steps, 1) == np.take_along_axis(theirs, steps, 1)).all(axis=1)
+            same[rest] = agree.reshape(len(rest), -1).any(axis=1)
         item, start = item[same], start[same]
         if not len(item):
             return

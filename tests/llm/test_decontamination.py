@@ -81,3 +81,12 @@ def test_every_item_is_searched_however_the_benchmark_is_cut(spark, monkeypatch)
     docs = table(spark, [f"{words(k, 20)} {item} {words(k + 40, 20)}" for k, item in enumerate(items)] + [words(77, 200)])
     assert {(r["doc_id"], r["item_id"]) for r in contaminated(docs, benchmark).collect()} == {(k, k) for k in range(25)}
     assert [r["doc_id"] for r in keep_uncontaminated(docs, benchmark).collect()] == [25]
+
+
+def test_repetitions_of_the_embedding_run_together(monkeypatch):
+    item = words(5, 40)
+    finder, calls, embed = ItemFinder([item]), [], ItemFinder.embed
+    monkeypatch.setattr(ItemFinder, "embed", staticmethod(lambda *rows: calls.append(1) or embed(*rows)))
+    # Five words in a row are shared, the rest is other text, so no repetition agrees early.
+    assert finder.find(f"{words(6, 60)} {' '.join(item.split()[10:15])} {words(7, 60)}") == []
+    assert finder.repetitions > 10 and 0 < len(calls) <= 4
