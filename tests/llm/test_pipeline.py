@@ -1,10 +1,12 @@
 """Every stage of the corpus pipeline with repeated rows, missing ids and texts, very long texts and empty tables."""
 
+import os
 import random
 
 import pytest
 
 import corpus_pipeline as pipeline
+from reviewlens.llm.common import saved
 from tests.llm.rows import SCHEMA, words
 
 
@@ -70,3 +72,11 @@ def test_language_identification_keeps_learned_languages(spark):
 def test_empty_table(spark, tmp_out, name, stage):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_out}/benchmark.parquet")
     assert stage(spark, table(spark, []), tmp_out).count() == 0
+
+
+def test_saved_texts_take_less_room_than_with_the_usual_compression(spark, tmp_path):
+    docs = table(spark, [(k, words(k, 2000)) for k in range(40)]).coalesce(1)
+    docs.write.parquet(f"{tmp_path}/usual")
+    usual = sum(f.stat().st_size for f in tmp_path.rglob("*.parquet"))
+    files = [f.removeprefix("file://").removeprefix("file:") for f in saved(docs, "packed").inputFiles()]
+    assert sum(os.path.getsize(f) for f in files) < 0.85 * usual
