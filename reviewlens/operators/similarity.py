Recommendations: rank by number and look up ids last

Symptom: recommendation_backtest shuffled 201 MB for 0.08 GB of input.
Evidence: Numbering the businesses re-shuffled all ratings and, twice, all similar pairs; the candidates of every user then crossed the network with their full business ids, though only ten of them are kept.
Fix: The numbered businesses are saved, so the planner knows their size and broadcasts them while they are below its threshold. Candidates are ranked by number, and only the winners get their ids back.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1445 -> 1537 s, shuffle 2.53 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.36 GB, longest task 96 -> 118 s, peak JVM execution memory of a task 376 -> 342 MB; at 6 GB of input CPU 10131 -> 9630 s, shuffle 16.53 -> 11.18 GB, spill 0.16 -> 0.00 GB, read 1.74 -> 2.11 GB, longest task 684 -> 596 s, peak JVM execution memory of a task 1195 -> 1059 MB; with hot keys, at 1 GB of input CPU 1291 -> 1153 s, shuffle 1.97 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.21 GB, longest task 68 -> 69 s, peak JVM execution memory of a task 308 -> 274 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.columns import DEFAULT_INVALID, is_valid_id
 from reviewlens.operators.blocks import best_unrated, pair_sums, unfolded
 from reviewlens.operators.relational import top_k_per_group
-from reviewlens.session import checkpoint_root
+from reviewlens.session import checkpoint_root, scratch_path
 
 BLOCK_ENTRIES = 1000
 BLOCK_RATERS = 150_000
@@ -37,6 +37,18 @@ def every_block(blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
+def numbered_items(items: DataFrame, item: str) -> DataFrame:
+    """The distinct values of column `item`, each with a `number`; numbers are in the order of the values.
+
+    They are saved: the numbers stay the same wherever they are read, and the
+    planner knows the size of the table when it chooses how to join it.
+    """
+    path = scratch_path(items.sparkSession, "items")
+    numbers = items.select(item).distinct().sort(item).withColumn("number", F.monotonically_increasing_id())
+    numbers.write.parquet(path)
+    return items.sparkSession.read.schema(numbers.schema).parquet(path)
+
+
 def owner_combinations(entries: DataFrame, owner: str, by: str, left: dict[str, str],
                        right: dict[str, str]) -> DataFrame:
     """Every combination of two of an owner's rows: columns `left` of one and `right` of the other (new: old name).
@@ -217,14 +229,14 @@ def recommend(rated: DataFrame, pairs: DataFrame, k: int = 10, decimals: int = 6
     """
     checkpoint_root(rated.sparkSession)
     edges = both_directions(pairs).select("src", "dst", "cosine").checkpoint()
+    edge_blocks = blocks_of(edges.count(), BLOCK_EDGES, 4)
+    user_blocks = blocks_of(rated.select("user_id").distinct().count(), BLOCK_RATERS, 8)
     # Numbered in the order of the ids, so that ties can be broken by number.
-    items = edges.select(F.col("src").alias("business_id")).distinct().sort("business_id").withColumn(
-        "item", F.monotonically_increasing_id()).checkpoint()
-    of_pairs = rated.where(F.col("user_id").isNotNull()).join(items, "business_id").select("user_id", "item", "stars")
+    items = numbered_items(edges.select(F.col("src").alias("business_id")), "business_id")
+    of_pairs = rated.where(F.col("user_id").isNotNull()).join(items, "business_id").select(
+        "user_id", F.col("number").alias("item"), "stars")
     for end in ("src", "dst"):
-        edges = edges.join(items.select(F.col("business_id").alias(end), F.col("item").alias(f"_{end}")), end)
-    user_blocks = blocks_of(rated.select("user_id").distinct().count(), BLOCK_RATERS, 8)
-    edge_blocks = blocks_of(edges.count(), BLOCK_EDGES, 4)
+        edges = edges.join(items.select(F.col("business_id").alias(end), F.col("number").alias(f"_{end}")), end)
     # Lists keep the copies small that every block of the other side gets.
     users = of_pairs.groupBy("user_id").agg(F.collect_list(F.struct("item", "stars")).alias("rated")).select(
         "user_id", "rated.item", "rated.stars", block_of("user_id", user_blocks).alias("i"), every_block(edge_blocks).alias("j"))
@@ -239,9 +251,9 @@ def recommend(rated: DataFrame, pairs: DataFrame, k: int = 10, decimals: int = 6
     best = users.repartition(blocks, "i", "j").groupBy("i", "j").cogroup(
         ends.repartition(blocks, "i", "j").groupBy("i", "j")).applyInArrow(
         score, "user_id string, candidate long, _num double, _den double, n_neighbors long")
-    scored = best.join(items.withColumnRenamed("item", "candidate"), "candidate").select(
-        "user_id", "business_id", F.round(F.col("_num") / F.col("_den"), decimals).alias("score"), "n_neighbors")
-    order = [F.col("score").desc(), F.col("n_neighbors").desc(), F.col("business_id").asc()]
-    return top_k_per_group(scored, "user_id", k, order).select(
+    scored = best.select("user_id", "candidate", F.round(F.col("_num") / F.col("_den"), decimals).alias("score"), "n_neighbors")
+    order = [F.col("score").desc(), F.col("n_neighbors").desc(), F.col("candidate").asc()]
+    # Only the winners get their ids back.
+    return top_k_per_group(scored, "user_id", k, order).join(items.withColumnRenamed("number", "candidate"), "candidate").select(
         "user_id", F.col("rank").cast("int").alias("rank"), "business_id", "score", "n_neighbors"
     )

@@ -108,6 +108,17 @@ def test_raters_of_a_business_meet_its_neighbors_block_by_block(spark, monkeypat
     assert got == want
 
 
+def test_recommendations_look_up_numbers_without_shuffling_ratings(spark):
+    rated = spark.createDataFrame([("u", "a", 4.0), ("u", None, 1.0), (None, "a", 2.0), ("v", "z", 3.0)],
+                                  "user_id string, business_id string, stars double").checkpoint()
+    pairs = spark.createDataFrame([("a", b, 10, 0.5) for b in "ecdb"],
+                                  "item_a string, item_b string, support long, cosine double").checkpoint()
+    found = sim.recommend(rated, pairs, 3)
+    assert sorted(map(tuple, found.collect())) == [("u", 1, "b", 4.0, 1), ("u", 2, "c", 4.0, 1), ("u", 3, "d", 4.0, 1)]
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sim.recommend(rated, pairs.limit(0)).collect() == []
+
+
 def test_supported_pairs_across_blocks_of_items(spark, monkeypatch):
     monkeypatch.setattr(sim, "BLOCK_RATINGS", 40)
     monkeypatch.setattr(blocks, "CELLS", 7)
