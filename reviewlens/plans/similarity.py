Backtest: set hidden ratings apart in one pass

Symptom: recommendation_backtest shuffled 178 MB for 0.08 GB of input.
Evidence: All ratings were shuffled twice by user and business, once to find each user's hidden rating and once to remove it from the rest, after a third shuffle had counted the ratings of each user.
Fix: The latest business of each user is joined to the ratings by user; the same pass counts the user's ratings and marks the hidden one. What was recommended is then joined once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1445 -> 1537 s, shuffle 2.53 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.36 GB, longest task 96 -> 118 s, peak JVM execution memory of a task 376 -> 342 MB; at 6 GB of input CPU 10131 -> 9630 s, shuffle 16.53 -> 11.18 GB, spill 0.16 -> 0.00 GB, read 1.74 -> 2.11 GB, longest task 684 -> 596 s, peak JVM execution memory of a task 1195 -> 1059 MB; with hot keys, at 1 GB of input CPU 1291 -> 1153 s, shuffle 1.97 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.21 GB, longest task 68 -> 69 s, peak JVM execution memory of a task 308 -> 274 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import is_valid_id
@@ -106,16 +106,16 @@ def recommendation_backtest(spark: SparkSession, base_dir: str, k: int = 10) ->
     rated = inputs.user_ratings(spark, base_dir).checkpoint()
     dated = inputs.current_facts(spark, base_dir).where(is_valid_id("business_id") & F.col("review_date").isNotNull())
     latest = dated.groupBy("user_id").agg(
-        F.max(F.struct("review_date", "ingested_at", "review_id", "business_id"))["business_id"].alias("business_id"))
-    several = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("user_id")
-    hidden = latest.join(several, "user_id").join(rated, ["user_id", "business_id"]).checkpoint()
-    rest = rated.join(hidden, ["user_id", "business_id"], "left_anti").checkpoint()
+        F.max(F.struct("review_date", "ingested_at", "review_id", "business_id"))["business_id"].alias("_latest"))
+    # One pass over the ratings of each user tells the hidden one from the rest.
+    several = F.count(F.lit(1)).over(Window.partitionBy("user_id")) >= 2
+    is_latest = F.col("business_id").eqNullSafe(F.col("_latest"))
+    split = rated.join(latest, "user_id", "left").select(*rated.columns, (is_latest & several).alias("_hidden")).checkpoint()
+    hidden, rest = (split.where(side).select(*rated.columns) for side in ("_hidden", "NOT _hidden"))
     made = sim.recommend(rest, sim.pair_cosine(rest), k).withColumnRenamed("business_id", "_recommended")
-    found = hidden.join(made, "user_id").groupBy("user_id").agg(
+    return hidden.join(made, "user_id", "left").groupBy("user_id", "business_id", "stars").agg(
         F.max(F.when(F.col("_recommended") == F.col("business_id"), F.col("rank"))).alias("rank"),
-        F.count(F.lit(1)).cast("int").alias("n_recommended"))
-    return hidden.join(found, "user_id", "left").select(
-        "user_id", "business_id", "stars", "rank", F.coalesce("n_recommended", F.lit(0)).alias("n_recommended"))
+        F.count("_recommended").cast("int").alias("n_recommended"))
 
 
 RATING_BASKETS_SQL = f"""WITH {RATINGS}

@@ -93,6 +93,30 @@ def test_backtest_finds_the_hidden_business(spark, tmp_out):
     assert got == {"t": ("b2", 1, 1), **{f"v{i}": ("b3", None, 0) for i in range(10)}}
 
 
+def test_backtest_sets_the_hidden_ratings_apart_in_one_pass(spark, tmp_out, monkeypatch):
+    # Made-up reviews: one without a date, one business rated twice, users without a usable id.
+    rows = [("r1", "u", "b1", "4", "1/1/2012"), ("r2", "u", "b1", "2", "1/3/2012"), ("r3", "u", "b2", "5", "1/2/2012"),
+            ("r4", "undated", "b1", "3", None), ("r5", "undated", "b2", "3", "no date"), ("r6", "once", "b1", "1", "1/1/2012"),
+            ("r7", None, "b1", "1", "1/1/2012"), ("r8", None, "b2", "1", "1/2/2012"), ("r9", "", "b1", "1", "1/1/2012")]
+    full = [(r, u, b, stars, day, 0, 0, 0, None, datetime.datetime(2012, 2, 1)) for r, u, b, stars, day in rows]
+    spark.createDataFrame(full, SCHEMAS["reviews"]).write.parquet(f"{tmp_out}/reviews.parquet")
+    rest, made, recommend = [], [], sim.recommend
+
+    def watched(rated, pairs, k):
+        rest.append(rated)
+        made.append(recommend(rated, pairs, k))
+        return made[0]
+
+    monkeypatch.setattr(sim, "recommend", watched)
+    found = similarity.recommendation_backtest(spark, tmp_out)
+    assert [tuple(r) for r in found.collect()] == [("u", "b1", 3.0, None, 0)]
+    assert sorted((r.user_id, r.business_id) for r in rest[0].collect()) == [
+        ("once", "b1"), ("u", "b2"), ("undated", "b1"), ("undated", "b2")]
+    # The hidden ratings are joined once with what was recommended.
+    joins = [df._jdf.queryExecution().optimizedPlan().toString().count("Join ") for df in (found, made[0])]
+    assert joins[0] == joins[1] + 1
+
+
 def test_raters_of_a_business_meet_its_neighbors_block_by_block(spark, monkeypatch):
     monkeypatch.setattr(sim, "BLOCK_RATERS", 3)
     rated = spark.createDataFrame(
