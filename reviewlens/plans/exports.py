Export analyses: read and split each export file once

Symptom: analyses_from_exports read 1,093,950 rows for 0.09 GB of tables.
Fix: Each file is loaded once. What two analyses share is saved without the texts: the tips' ids and dates, and the reviews' ids, stars, dates and sentiment. Each analysis takes these rows instead of the file if they are given.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 693 -> 663 s, shuffle 0.83 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 3.05 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 2631 -> 2299 s, shuffle 5.18 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 30.95 -> 18.07 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 702 -> 639 s, shuffle 0.60 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 3.04 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -41,10 +41,13 @@ from reviewlens.sources.text import basket_lines, tsv_line, write_lines
 
 def top_cities_from_exports(spark: SparkSession, businesses_path: str, tips_path: str, k: int | None = 25,
                             first_word: bool = False, match: str = "field",
-                            invalid: tuple[str, ...] = DEFAULT_INVALID) -> DataFrame:
-    """(city, n): tips per business city through the business-tip join, largest first; all cities for k=None."""
+                            invalid: tuple[str, ...] = DEFAULT_INVALID, loaded: DataFrame | None = None) -> DataFrame:
+    """(city, n): tips per business city through the business-tip join, largest first; all cities for k=None.
+
+    Tips given as `loaded` are not read again.
+    """
     businesses = load_businesses_text(spark, businesses_path, match)
-    tips = load_tips_text(spark, tips_path, match)
+    tips = load_tips_text(spark, tips_path, match) if loaded is None else loaded
     count = rel.first_word_tip_counts if first_word else rel.city_tip_counts
     counts = count(businesses, tips, invalid=invalid)
     return counts.orderBy(F.desc("n"), "city") if k is None else rel.top_k_by_count(counts, k)
@@ -52,9 +55,13 @@ def top_cities_from_exports(spark: SparkSession, businesses_path: str, tips_path
 
 def similar_businesses_from_exports(spark: SparkSession, reviews_path: str, min_support: int = 10,
                                     k: int | None = 25, repeats: str = "mean", match: str = "field",
-                                    invalid: tuple[str, ...] = DEFAULT_INVALID) -> DataFrame:
-    """(item_a, item_b, support, cosine) of supported pairs; the k most similar, or all for k=None."""
-    reviews = load_reviews_text(spark, reviews_path, match)
+                                    invalid: tuple[str, ...] = DEFAULT_INVALID,
+                                    loaded: DataFrame | None = None) -> DataFrame:
+    """(item_a, item_b, support, cosine) of supported pairs; the k most similar, or all for k=None.
+
+    Reviews given as `loaded` are not read again.
+    """
+    reviews = load_reviews_text(spark, reviews_path, match) if loaded is None else loaded
     if repeats == "mean":
         checkpoint_root(spark)  # saved, so that the lines are read once
         pairs = sim.pair_cosine(sim.ratings(reviews, invalid=invalid).checkpoint(), min_support)
@@ -84,17 +91,23 @@ def sentiment_from_exports(spark: SparkSession, reviews_path: str, positive_path
 
 
 def monthly_sentiment_from_exports(spark: SparkSession, reviews_path: str, positive_path: str, negative_path: str,
-                                   match: str = "field", lenient: bool = False) -> DataFrame:
-    """(month, avg_sentiment, avg_stars) per month name, all years pooled."""
+                                   match: str = "field", lenient: bool = False,
+                                   scored: DataFrame | None = None) -> DataFrame:
+    """(month, avg_sentiment, avg_stars) per month name, all years pooled.
+
+    Reviews given as `scored`, with their sentiment, are neither read nor scored again.
+    """
+    if scored is not None:
+        return monthly_sentiment_from(scored)
     reviews = load_reviews_text(spark, reviews_path, match, lenient)
     return monthly_sentiment_from(reviews, lexicon_from_files(spark, positive_path, negative_path))
 
 
 def user_activity_from_exports(spark: SparkSession, tips_path: str, match: str = "field", lenient: bool = False,
-                               invalid: tuple[str, ...] = DEFAULT_INVALID) -> DataFrame:
-    """(user_id, first_date, last_date, n) per tipping user."""
-    tips = load_tips_text(spark, tips_path, match, lenient).where(is_valid_id("user_id", invalid))
-    return first_last_count(tips, "user_id", "tip_date")
+                               invalid: tuple[str, ...] = DEFAULT_INVALID, loaded: DataFrame | None = None) -> DataFrame:
+    """(user_id, first_date, last_date, n) per tipping user. Tips given as `loaded` are not read again."""
+    tips = load_tips_text(spark, tips_path, match, lenient) if loaded is None else loaded
+    return first_last_count(tips.where(is_valid_id("user_id", invalid)), "user_id", "tip_date")
 
 
 def all_from_exports(spark: SparkSession, reviews_path: str, businesses_path: str, tips_path: str,
@@ -102,14 +115,19 @@ def all_from_exports(spark: SparkSession, reviews_path: str, businesses_path: st
     """Results of the city, pair, sentiment and user analyses in one table.
 
     One row per `analysis` (cities, pairs, sentiment, users) and `key`;
-    columns that an analysis lacks are NULL.
+    columns that an analysis lacks are NULL. Reviews and tips serve two analyses
+    each; their lines are read once, and what both need is saved without the texts.
     """
-    cities = top_cities_from_exports(spark, businesses_path, tips_path, k=None)
+    checkpoint_root(spark)
+    tips = load_tips_text(spark, tips_path).select("user_id", "business_id", "tip_date").checkpoint()
+    reviews = sentiment_from_exports(spark, reviews_path, positive_path, negative_path).select(
+        "user_id", "business_id", "stars", "review_date", "sentiment").checkpoint()
+    cities = top_cities_from_exports(spark, businesses_path, tips_path, k=None, loaded=tips)
     # Numbers the cities, of which there are few however many tips arrive.
     cities = cities.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), "city")))
-    pairs = rel.ranked(similar_businesses_from_exports(spark, reviews_path, k=None), sim.similarity_order(), 25)
-    months = monthly_sentiment_from_exports(spark, reviews_path, positive_path, negative_path)
-    users = user_activity_from_exports(spark, tips_path)
+    pairs = rel.ranked(similar_businesses_from_exports(spark, reviews_path, k=None, loaded=reviews), sim.similarity_order(), 25)
+    months = monthly_sentiment_from_exports(spark, reviews_path, positive_path, negative_path, scored=reviews)
+    users = user_activity_from_exports(spark, tips_path, loaded=tips)
     parts = [
         cities.select(F.lit("cities").alias("analysis"), F.col("city").alias("key"), "rank", "n"),
         pairs.select(F.lit("pairs").alias("analysis"), F.concat_ws(",", "item_a", "item_b").alias("key"), "rank",

@@ -23,9 +23,12 @@ def review_sentiment_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored_current(spark, base_dir).select("review_id", "n_tokens", "n_positive", "n_negative", "sentiment")
 
 
-def monthly_sentiment_from(loaded: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Mean sentiment and mean stars per month name of typed review rows, all years pooled."""
-    rows = with_sentiment(loaded.select("stars", "review_date", "text"), lexicon)
+def monthly_sentiment_from(loaded: DataFrame, lexicon: DataFrame | None = None) -> DataFrame:
+    """Mean sentiment and mean stars per month name of typed review rows, all years pooled.
+
+    Without a lexicon the rows must have their `sentiment` already.
+    """
+    rows = loaded if lexicon is None else with_sentiment(loaded.select("stars", "review_date", "text"), lexicon)
     return (
         rows.groupBy(month_name("review_date").alias("month"))
         .agg(F.avg("sentiment").alias("avg_sentiment"), F.avg("stars").alias("avg_stars"))

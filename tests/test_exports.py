@@ -185,6 +185,26 @@ def test_all_analyses_in_one_table(spark, files):
     assert next(r.n for r in rows if r.analysis == "users" and r.key == "u1") == 3
 
 
+def test_all_analyses_read_each_file_once(spark, files, monkeypatch):
+    read = []
+
+    def watched(load):
+        return lambda spark, path, *options: read.append(path) or load(spark, path, *options)
+
+    for name in ("load_reviews_text", "load_tips_text", "load_businesses_text"):
+        monkeypatch.setattr(ex, name, watched(getattr(ex, name)))
+    found = ex.all_from_exports(spark, *(files[n] for n in ("reviews", "businesses", "tips", "positive", "negative")))
+    assert sorted(read) == sorted(files[n] for n in ("reviews", "businesses", "tips"))
+    rows = {(r.analysis, r.key): r for r in found.collect()}
+    # A text without words counts for the stars of its month only; an unusable id counts for no user or business.
+    months = ex.monthly_sentiment_from_exports(spark, files["reviews"], files["positive"], files["negative"]).collect()
+    assert {k: (r.score, r.avg_stars) for (a, k), r in rows.items() if a == "sentiment"} == {
+        r.month: (pytest.approx(r.avg_sentiment), pytest.approx(r.avg_stars)) for r in months}
+    users = ex.user_activity_from_exports(spark, files["tips"]).collect()
+    assert {k: (r.first_date, r.last_date, r.n) for (a, k), r in rows.items() if a == "users"} == {
+        r.user_id: (r.first_date, r.last_date, r.n) for r in users}
+
+
 def test_sample_keeps_lines_unchanged(spark, files):
     body = "".join(f"line {i},x\n" for i in range(2000))
     src = os.path.join(files["out"], "lines.txt")
