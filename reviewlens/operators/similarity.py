@@ -143,12 +143,13 @@ def prune_rare_items(rated: DataFrame, min_support: int, item: str = "business_i
     """Keep ratings of items with at least `min_support` rating rows.
 
     A pair's support never exceeds the rating rows of either item, so this
-    removes only pairs that would fail the threshold anyway.
+    removes only pairs that would fail the threshold anyway. The items to keep
+    are saved first: if they are few, the ratings need no shuffle to meet them.
     """
     if min_support <= 1:
         return rated
     frequent = rated.groupBy(item).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_support)
-    return rated.join(frequent.select(item), item, "left_semi")
+    return rated.join(numbered_items(frequent, item).select(item), item, "left_semi")
 
 
 def pair_cosine(

@@ -43,6 +43,17 @@ def test_pair_cosine_edge_cases(spark):
     assert {(r.item_a, r.item_b) for r in sim.pair_cosine(rated, 9).collect()} == {("a", "b"), ("a", "c"), ("b", "c")}
 
 
+def test_rare_items_are_pruned_without_shuffling_ratings(spark):
+    rated = spark.createDataFrame([("u", "a", 4.0), ("v", "a", 1.0), ("v", "b", 2.0), (None, "b", None), ("w", "c", 3.0),
+                                   ("u", None, 1.0), ("v", None, 1.0)],
+                                  "user_id string, business_id string, stars double").checkpoint()
+    kept = sim.prune_rare_items(rated, 2).select("user_id", "business_id", "stars")
+    assert sorted(map(str, map(tuple, kept.collect()))) == [
+        "('u', 'a', 4.0)", "('v', 'a', 1.0)", "('v', 'b', 2.0)", "(None, 'b', None)"]
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sim.prune_rare_items(rated, 3).collect() == []
+
+
 def test_basket_of_k_gives_k_choose_2_pairs(spark):
     rows = [("u", f"b{i}", 1.0 + i % 5) for i in range(7)]
     rated = spark.createDataFrame(rows, "user_id string, business_id string, stars double")
