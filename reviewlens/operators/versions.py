Current reviews: work out the versions once

Symptom: recommendation_backtest shuffled 157 MB for 0.08 GB of input.
Evidence: Finding each review's current version without its text read and shuffled all reviews twice: once for the reviews whose text has to decide, once for the others.
Fix: The versions are saved without texts after one shuffle, and both parts are read from there. All queries that use current reviews without their text gain from it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1445 -> 1537 s, shuffle 2.53 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.36 GB, longest task 96 -> 118 s, peak JVM execution memory of a task 376 -> 342 MB; at 6 GB of input CPU 10131 -> 9630 s, shuffle 16.53 -> 11.18 GB, spill 0.16 -> 0.00 GB, read 1.74 -> 2.11 GB, longest task 684 -> 596 s, peak JVM execution memory of a task 1195 -> 1059 MB; with hot keys, at 1 GB of input CPU 1291 -> 1153 s, shuffle 1.97 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.21 GB, longest task 68 -> 69 s, peak JVM execution memory of a task 308 -> 274 MB.

@@ -36,8 +36,9 @@ def latest_facts(typed: DataFrame, key: str = "review_id", order: tuple[str, ...
     """`latest_versions` without the column `wide`, which is shuffled only where it can decide.
 
     Columns after `wide` in `order` can depend on it only for keys whose
-    versions differ in them. Those keys are saved first, so the planner knows
-    how many there are when it fetches their rows in full.
+    versions differ in them. All versions are saved, so that they are worked out
+    once, and then those keys, so that the planner knows how many there are when
+    it fetches their rows in full.
     """
     at = order.index(wide)
     kept = [c for c in typed.columns if c not in (key, wide)]
@@ -47,6 +48,9 @@ def latest_facts(typed: DataFrame, key: str = "review_id", order: tuple[str, ...
         (~F.max(after).eqNullSafe(F.min(after))).alias("_open"),
     )
     spark = typed.sparkSession
+    path = scratch_path(spark, "versions")
+    versions.write.parquet(path)
+    versions = spark.read.schema(versions.schema).parquet(path)
     path = scratch_path(spark, "open_versions")
     versions.where("_open").select(F.col(key).alias("_key")).write.parquet(path)
     undecided = spark.read.schema(typed.select(F.col(key).alias("_key")).schema).parquet(path)

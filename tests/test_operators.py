@@ -69,3 +69,17 @@ def test_top_k_per_group_numbers_each_group(spark):
     order = [F.col("n").desc(), F.col("business_id").asc()]
     got = sorted((r.city, r.rank, r.business_id) for r in top_k_per_group(df, "city", 2, order).collect())
     assert got == [("x", 1, "b1"), ("x", 2, "b2"), ("y", 1, "b4")]
+
+
+def test_versions_are_worked_out_once(spark, tmp_out):
+    # Made-up deliveries: r2 comes twice the same, r3 with two businesses of which the greater text decides, r4 without values.
+    day = datetime.datetime(2012, 1, 1)
+    rows = [("r1", "u", "b1", 4.0, "x", day), ("r2", "u", "b2", 3.0, None, day), ("r2", "u", "b2", 3.0, None, day),
+            ("r3", "u", "b3", 2.0, "z", day), ("r3", "u", "b4", 2.0, "a", day), ("r4", None, None, None, None, None)]
+    spark.createDataFrame([(*r[:4], None, *r[4:]) for r in rows], "review_id string, user_id string, business_id string, "
+                          "stars double, review_date date, text string, ingested_at timestamp").write.parquet(f"{tmp_out}/typed")
+    found = latest_facts(spark.read.parquet(f"{tmp_out}/typed"))
+    assert {(r.review_id, r.business_id) for r in found.collect()} == {("r1", "b1"), ("r2", "b2"), ("r3", "b3"), ("r4", None)}
+    assert found.count() == 4
+    # Only the reviews whose text decides are looked up in the input again.
+    assert found._jdf.queryExecution().sparkPlan().toString().count(f"{tmp_out}/typed") == 1
